@@ -25,7 +25,7 @@ FROM {_PER_CLASS} GROUP BY banned, feature WINDOW own AS (PARTITION BY feature)"
 FEATURE_CORRELATION = f"""
 WITH cells AS ({melted("population", "row_id", (*STATISTICS, "banned"))})
 SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.value + b.value) AS pair_rows,
-       nullif(corr(a.value, b.value), 'nan'::double) AS correlation
+       if(isnan(corr(a.value, b.value)), NULL, corr(a.value, b.value)) AS correlation
 FROM cells a JOIN cells b USING (row_id) WHERE a.feature < b.feature GROUP BY ALL"""
 
 FEATURE_HISTOGRAM = f"""{STEPS},
@@ -57,7 +57,7 @@ WHERE {each("# BETWEEN #_1 - 1.5 * (#_3 - #_1) AND #_3 + 1.5 * (#_3 - #_1)", ANO
 
 PLAYER_ANOMALY_FLAGS = f"""
 WITH known AS (
-    SELECT row_id, playerId, {each("nullif(#::double, 'nan'::double) AS #", ANOMALY_FEATURES)} FROM population),
+    SELECT row_id, playerId, {each("if(isnan(#::double), NULL, #::double) AS #", ANOMALY_FEATURES)} FROM population),
 limits AS (SELECT playerId, {each("quantile_cont(#, 0.99) AS #_p99", ANOMALY_FEATURES)} FROM known GROUP BY ALL)
 SELECT row_id, limits.*, {each("coalesce(# >= #_p99, false) AS #_anomaly", ANOMALY_FEATURES)}
 FROM known JOIN limits USING (playerId)"""

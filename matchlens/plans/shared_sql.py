@@ -23,7 +23,7 @@ def unnested(array: str, item: str = "item", place: str = "item_pos") -> str:
 
 def melted(table: str, keep: str, features: Iterable[str] = STATISTICS) -> str:
     """One row of (keep, feature, value) per row and feature; a missing value is null."""
-    template = f"SELECT {keep}, '#' AS feature, nullif(#::double, 'nan'::double) AS value FROM {table}"
+    template = f"SELECT {keep}, '#' AS feature, if(isnan(#::double), NULL, #::double) AS value FROM {table}"
     return each(template, features, " UNION ALL ")
 
 
