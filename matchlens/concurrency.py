@@ -1,0 +1,35 @@
+"""Submit the Spark jobs of independent steps side by side."""
+
+import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+CONCURRENT_STEPS = 12
+
+
+def concurrently[T, R](
+    spark: SparkSession, step: Callable[[T], R], items: Iterable[T], limit: int = CONCURRENT_STEPS
+) -> list[R]:
+    """Run ``step`` for each item, ``limit`` at a time. One tree fit alone leaves cores idle between its levels.
+
+    The first failure or interruption cancels all the others, so that no fit goes on with nobody waiting for it.
+    """
+    context, tag = spark.sparkContext, f"matchlens-{uuid.uuid4().hex}"
+
+    def tagged(item: T) -> R:
+        context.addJobTag(tag)
+        return step(item)
+
+    with ThreadPoolExecutor(limit) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
+        try:
+            for future in wait(futures, return_when=FIRST_EXCEPTION).done:
+                future.result()
+            return [future.result() for future in futures]
+        finally:
+            running = [future for future in futures if not future.cancel()]
+            while wait(running, timeout=0.01).not_done:
+                context.cancelJobsWithTag(tag)

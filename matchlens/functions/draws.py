@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.values import count_below, double_array
 
+MAX_TABULATED_MEAN = 10_000
+
 
 def random_bits(keys: Sequence[str | Column], purpose: str, seed: int) -> Column:
     """64 random bits per key. Draws for different purposes are independent."""
@@ -30,8 +32,16 @@ def integer_below(bound: int, keys: Sequence[str | Column], purpose: str, seed:
 
 
 def poisson(mean: float, keys: Sequence[str | Column], purpose: str, seed: int) -> Column:
-    """A Poisson count, found by looking a uniform draw up in the cumulative distribution."""
-    counts = range(math.ceil(mean + 10 * math.sqrt(mean)) + 10)
+    """A Poisson count, found by looking a uniform draw up in the cumulative distribution.
+
+    For a very large mean that table would bloat the plan, and the rounded normal distribution takes its place.
+    """
+    if mean > MAX_TABULATED_MEAN:
+        length = F.sqrt(-2 * F.log1p(-uniform(keys, purpose, seed)))
+        deviation = length * F.cos(2 * math.pi * uniform(keys, f"{purpose} angle", seed))
+        return F.rint(mean + math.sqrt(mean) * deviation).cast("int")
+    reach = math.ceil(8 * math.sqrt(mean)) + 10
+    counts = range(max(0, int(mean) - reach), int(mean) + reach)
     chances = (math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in counts)
     cumulative = double_array(accumulate(chances))
-    return count_below(cumulative, uniform(keys, purpose, seed), len(counts), inclusive=True)
+    return counts.start + count_below(cumulative, uniform(keys, purpose, seed), len(counts), inclusive=True)

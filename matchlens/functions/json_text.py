@@ -5,25 +5,28 @@ keeps the intact beginning of a damaged one. Here the text is parsed inside an e
 field is reached only if the text was exactly one value.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\r\n"
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
-def _parse_enveloped(text: Column, ddl: str) -> Column:
-    enveloped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    return F.from_json(enveloped, f"items array<{ddl}>, closed boolean, damaged string", _OPTIONS)
-
-
 def _unwrap(envelope: Column) -> Column:
     whole = envelope["closed"] & envelope["damaged"].isNull() & (F.size(envelope["items"]) == 1)
-    return F.when(whole, F.get(envelope["items"], 0))
+    return F.when(whole, envelope["items"])
+
+
+def parse_as_list(text: Column, ddl: str) -> Column:
+    """An array of the one value in ``text``, or null unless it is one whole JSON value of type ``ddl``."""
+    enveloped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    envelope = F.from_json(enveloped, f"items array<{ddl}>, closed boolean, damaged string", _OPTIONS)
+    return F.transform(F.array(envelope), _unwrap)[0]
 
 
 def parse_whole(text: Column, ddl: str) -> Column:
     """``text`` as a value of type ``ddl``, or null unless it is one whole JSON value of that type."""
-    return F.transform(F.array(_parse_enveloped(text, ddl)), _unwrap)[0]
+    return F.get(parse_as_list(text, ddl), 0)
 
 
 def is_json_object(text: Column) -> Column:
@@ -31,13 +34,10 @@ def is_json_object(text: Column) -> Column:
     return parse_whole(text, "struct<>").isNotNull()
 
 
-def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a parsed column that is evaluated once per row.
-
-    After a plain ``withColumn``, every filter on the result would be pushed down with its own copy of the
-    parse. Filters cannot pass a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(parsed)))
+def append_key(document: Column, key: str, json_value: Column) -> Column:
+    """The text of a non-empty JSON object with one more top-level key."""
+    text = F.btrim(document, F.lit(WHITE_SPACE))
+    return F.concat(F.left(text, F.length(text) - 1), F.lit(f',"{key}":'), json_value, F.lit("}"))
 
 
 def set_key(document: Column, key: str, value: Column) -> Column:
@@ -47,5 +47,4 @@ def set_key(document: Column, key: str, value: Column) -> Column:
     """
     others = F.map_filter(F.from_json(document, "map<string, variant>"), lambda name, _: name != key)
     has_key = document.contains(key) & F.array_contains(F.json_object_keys(document), key)
-    text = F.btrim(F.when(has_key, F.to_json(others)).otherwise(document), F.lit(" \t\r\n"))
-    return F.concat(F.left(text, F.length(text) - 1), F.lit(f',"{key}":'), F.to_json(value), F.lit("}"))
+    return append_key(F.when(has_key, F.to_json(others)).otherwise(document), key, F.to_json(value))

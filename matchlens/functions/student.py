@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTERVALS = 2000
+_INTERVALS = 4000
 
 
 def two_sided_p_value(t: Column, degrees: Column) -> Column:

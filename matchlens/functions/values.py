@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The modes that are analysed, and how long a player must survive to count as having played.
@@ -45,3 +45,12 @@ def count_below(ascending: Column, value: Column, max_size: int, inclusive: bool
 def double_array(values: Iterable[float]) -> Column:
     """An array literal, sent to Spark in one piece rather than element by element."""
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is evaluated only once per row, such as a parsed document or a model's score.
+
+    After a plain ``withColumn``, every filter on the result is pushed down with its own copy of the expression.
+    Filters cannot pass a generator.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -24,6 +24,9 @@ class Cells:
                 self._splits[node] = (axis, cut, left, right)
                 pending += [(left, inside[inside[:, axis] < cut]), (right, inside[inside[:, axis] >= cut])]
 
+    def __len__(self) -> int:
+        return len(self._splits) + 1
+
     def holding(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each occupied cell, with the indices of the points in it."""
         pending = [(0, np.arange(len(points)))]

@@ -1,13 +1,9 @@
-"""From leaderboards through players to the matches that the archive lacks.
-
-All choices are made on ids. Match bodies, which are most of the bytes, are fetched last.
-"""
+"""From leaderboards through players to the matches that the archive lacks."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.operators.history import list_entries
-from matchlens.operators.joins import prefilter
 from matchlens.schema import LEADERBOARD, PLAYER
 from matchlens.sources.responses import is_usable
 
@@ -42,7 +38,7 @@ def first_reaching_run(members: DataFrame) -> DataFrame:
 
 def with_fetch_state(matches: DataFrame, fetches: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``fetch_state``: ``stored``, ``ready`` (has a usable response), ``failed`` or ``unfetched``."""
-    evidence = fetches.select("match_id", is_usable().alias("usable")).unionByName(
+    evidence = fetches.select("match_id", is_usable()).unionByName(
         stored.select("match_id", F.lit(True).alias("stored")), allowMissingColumns=True
     )
     state = F.when(F.bool_or("stored"), "stored").when(F.bool_or("usable"), "ready").otherwise("failed")
@@ -79,9 +75,3 @@ def funnel(boards: DataFrame, listed: DataFrame, members: DataFrame, matches: Da
         .fillna(0)
         .withColumn("matches_to_store", F.least("new_matches", F.lit(cap)))
     )
-
-
-def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add the ``platform`` and ``body`` of each chosen ``response_id``."""
-    bodies = prefilter(responses, chosen, "response_id").select("response_id", "platform", "body")
-    return chosen.join(bodies.dropDuplicates(["response_id"]), "response_id")

@@ -32,9 +32,17 @@ def _one_per_key(rows, keys, order, columns, choose) -> DataFrame:
 
 
 def feature_values(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One row of (``keep``, feature, value) per value that is neither null nor NaN."""
-    values = [present(name).alias(name) for name in features]
-    return rows.unpivot(list(keep), values, "feature", "value").where(F.col("value").isNotNull())
+    """One row of (``keep``, feature_no, value) per row and feature; a missing value is null.
+
+    Numbers make cheaper grouping keys than names, which :func:`name_features` puts back afterwards.
+    """
+    return rows.select(*keep, F.posexplode(F.array(*map(present, features))).alias("feature_no", "value"))
+
+
+def name_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace ``feature_no`` by the ``feature`` that it stands for."""
+    named = rows.withColumn("feature_no", F.lit(list(features))[F.col("feature_no")])
+    return named.withColumnRenamed("feature_no", "feature")
 
 
 def all_groups(spark: SparkSession, **groups: Sequence) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.values import is_active, is_squad, present
-from matchlens.operators.grouping import feature_values
+from matchlens.operators.grouping import feature_values, name_features
 from matchlens.operators.joins import salted_join
 from matchlens.schema import HISTORY_KEY, PLAYER
 from matchlens.sources.matches import participant_rows
@@ -43,8 +43,8 @@ def feature_means(history: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def mean_rows(history: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row of (player, feature, player_mean) for each feature of which the player has a value."""
-    means = feature_values(feature_means(history, features), PLAYER, features)
-    return means.withColumnRenamed("value", "player_mean")
+    means = feature_values(feature_means(history, features), PLAYER, features).dropna(subset="value")
+    return name_features(means, features).withColumnRenamed("value", "player_mean")
 
 
 def attrition(players: DataFrame, matches: DataFrame, recent: int = RECENT_MATCHES) -> DataFrame:

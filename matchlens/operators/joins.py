@@ -44,13 +44,13 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Drop wide ``rows`` early, without shuffling them, if few keys are ``wanted``.
+def prefilter(rows: DataFrame, wanted: DataFrame, *keys: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Drop ``rows`` early, without shuffling them, if few keys are ``wanted``.
 
     Up to ``max_keys`` eight-byte hashes are broadcast; beyond that, all rows pass. Either way the result holds
     every wanted row, and the caller's own join decides exactly.
     """
     if wanted.count() > max_keys:
         return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

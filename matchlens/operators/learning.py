@@ -1,22 +1,19 @@
 """Fit, save, load and apply cheater detectors with MLlib."""
 
 import math
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.errors import ModelError
-from matchlens.functions.values import is_complete
+from matchlens.functions.values import is_complete, with_costly_column
 from matchlens.operators.features import count_classes
 from matchlens.schema import RANKS, SEED, SERVE_FEATURES, TRAIN_FEATURES
 from matchlens.workspace import checkpoint
@@ -24,7 +21,6 @@ from matchlens.workspace import checkpoint
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 1_000_000
 MIN_LEAF_ROWS = 20
-CONCURRENT_FITS = 12
 
 _INVERSE = "_inverse"
 _COLUMNS = {
@@ -149,7 +145,7 @@ class Detector:
 
     def _with_probability(self, classified: DataFrame, columns: list[str], output: str) -> DataFrame:
         probability = F.when(is_complete(self._inputs), vector_to_array(F.col(_COLUMNS["probabilityCol"]))[1])
-        return classified.select(*columns, probability.alias(output))
+        return with_costly_column(classified, output, probability).select(*columns, output)
 
 
 class TrainingSet:
@@ -175,12 +171,3 @@ class TrainingSet:
             estimator.set(estimator.getParam(name), column)
         stages = [self.features.inverter(), self.features.assembler(), estimator.fit(self._examples)]
         return Detector(PipelineModel(stages))
-
-
-def concurrently[T, R](
-    spark: SparkSession, work: Callable[[T], R], items: Iterable[T], limit: int = CONCURRENT_FITS
-) -> list[R]:
-    """Submit the Spark jobs of several fits at once; one fit alone leaves cores idle between tree levels."""
-    with ThreadPoolExecutor(limit) as pool:
-        tasks = [(inheritable_thread_target(spark)(work), item) for item in items]
-        return list(pool.map(lambda task: task[0](task[1]), tasks))

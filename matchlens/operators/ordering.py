@@ -13,41 +13,51 @@ from matchlens.workspace import checkpoint
 
 
 def running_totals(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str | Column],
-    weights: Sequence[str],
-    slices_where: Column | None = None,
+    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], weights: Sequence[str]
 ) -> DataFrame:
     """Add ``<weight>_running``, which includes the row itself, and the group's ``<weight>_total``.
 
-    The ``group`` columns must not be null, and ``order`` must leave no ties within a group. A caller who needs
-    only some of the rows can skip whole slices with ``slices_where``, a condition on ``<weight>_before``,
-    ``<weight>_through`` and ``<weight>_total``.
+    The ``group`` columns must not be null, and ``order`` must leave no ties within a group.
     """
-    # Range borders are sampled, so the slices are pinned down before they are read twice.
-    sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = _slices(rows, [*group, *order])
     keys = ["_slice", *group]
     sums = sliced.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in weights))
-
-    whole_group = Window.partitionBy(*group)
-    in_slice = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets, running = {}, {}
-    for name in weights:
-        through = F.sum(name).over(whole_group.orderBy("_slice"))
-        offsets[f"{name}_before"] = through - F.col(name)
-        offsets[f"{name}_through"] = through
-        offsets[f"{name}_total"] = F.sum(name).over(whole_group)
-        running[f"{name}_running"] = F.col(f"{name}_before") + F.sum(name).over(in_slice)
-
-    slices = sums.withColumns(offsets).drop(*weights)
-    if slices_where is not None:
-        slices = slices.where(slices_where)
-    totals = [f"{name}_total" for name in weights]
-    return sliced.join(slices, keys).withColumns(running).select(*rows.columns, *running, *totals)
+    offsets = sums.select(
+        *keys,
+        *(_sum_before(name, group).alias(f"_{name}_before") for name in weights),
+        *(F.sum(name).over(Window.partitionBy(*group)).alias(f"{name}_total") for name in weights),
+    )
+    in_slice = Window.partitionBy(*keys).orderBy("_seat").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        # Hashing would put several slices into some tasks and none into others.
+        sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+        .join(offsets, keys)
+        .select(
+            *rows.columns,
+            *((F.col(f"_{name}_before") + F.sum(name).over(in_slice)).alias(f"{name}_running") for name in weights),
+            *(f"{name}_total" for name in weights),
+        )
+    )
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """Number the rows of each group from 0, without gaps."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), group, order, ["_one"])
-    return counted.select(*rows.columns, (F.col("_one_running") - 1).alias(name))
+    sliced = _slices(rows, [*group, *order])
+    keys = ["_slice", *group]
+    sizes = sliced.groupBy(*keys).agg(F.count("*").alias("_size"), F.min("_seat").alias("_first_seat"))
+    offsets = sizes.select(*keys, (_sum_before("_size", group) - F.col("_first_seat")).alias("_offset"))
+    return sliced.join(offsets, keys).select(*rows.columns, (F.col("_seat") + F.col("_offset")).alias(name))
+
+
+def _slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """The sorted rows with their ``_slice``, and a ``_seat`` that counts up by one within it.
+
+    The borders of the slices are sampled, so they are pinned down before anything reads them twice.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(ordered.withColumns({"_slice": F.spark_partition_id(), "_seat": F.monotonically_increasing_id()}))
+
+
+def _sum_before(name: str, group: Sequence[str]) -> Column:
+    """The sum over the group's earlier slices. This window sees one row per slice."""
+    return F.sum(name).over(Window.partitionBy(*group).orderBy("_slice")) - F.col(name)

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.functions.values import count_below
+from matchlens.operators.grouping import feature_values
+from matchlens.operators.joins import salted_join
 from matchlens.operators.ordering import running_totals
-from matchlens.operators.quantiles import sketched_quantiles, value_counts
+from matchlens.operators.quantiles import sketched_quantiles
 from matchlens.schema import PLAYER
+from matchlens.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -23,24 +26,26 @@ GRID_POINTS = 511
 def percentile_ranks(means: DataFrame, population: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the exact ``percentile`` to rows of (player, feature, player_mean).
 
-    The means are sorted in among the population's value counts, each of which is entered once just before
-    equal means and once just after them. Two running totals then give R and L without a join, and a mean that
-    many players share is spread over tasks like any other. Features without population values give no rows.
+    The distinct means are sorted in among the population's distinct values with a count of 0, and a running total
+    gives R for all of them at once. Features without population values give no rows.
     """
-    sides = F.expr("stack(2, -1, n, 0L, 1, 0L, n) AS (side, at_or_below, below)")
-    steps = value_counts(population, [], _available(population, features)).select(
-        "feature", F.col("value").alias("player_mean"), sides
+    features = _available(population, features)
+    numbered = means.withColumn("feature_no", (F.array_position(F.lit(features), F.col("feature")) - 1).cast("int"))
+    probes = checkpoint(numbered.withColumn("value", F.col("player_mean")))
+    keys = ["feature_no", "value"]
+    steps = (
+        feature_values(population, [], features)
+        .dropna()
+        .withColumn("is_probe", F.lit(False))
+        .union(probes.select(*keys, F.lit(True)))
+        .groupBy(*keys)
+        .agg(F.count_if(~F.col("is_probe")).alias("n"), F.bool_or("is_probe").alias("is_probe"))
     )
-    probes = means.withColumns({"side": F.lit(0), "at_or_below": F.lit(0), "below": F.lit(0)})
-    ranked = running_totals(
-        probes.unionByName(steps, allowMissingColumns=True),
-        ["feature"],
-        ["player_mean", "side", *PLAYER],
-        ["at_or_below", "below"],
-    )
-    below, at_or_below, total = F.col("below_running"), F.col("at_or_below_running"), F.col("below_total")
-    percentile = (below + at_or_below + (at_or_below > below).cast("int")) * 50.0 / total
-    return ranked.where((F.col("side") == 0) & (total > 0)).select(*means.columns, percentile.alias("percentile"))
+    ties, at_or_below, total = F.col("n"), F.col("n_running"), F.col("n_total")
+    percentile = (2 * at_or_below - ties + (ties > 0).cast("int")) * 50.0 / total
+    ranks = running_totals(steps, ["feature_no"], ["value"], ["n"]).where(F.col("is_probe") & (total > 0))
+    ranked = salted_join(probes, ranks.select(*keys, percentile.alias("percentile")), keys, spread_by=PLAYER)
+    return ranked.select(*means.columns, "percentile")
 
 
 def approximate_percentile_ranks(
@@ -48,7 +53,7 @@ def approximate_percentile_ranks(
 ) -> DataFrame:
     """As :func:`percentile_ranks`, but against a broadcast grid of quantiles, so that nothing is sorted.
 
-    With the default grid the result is off by at most 0.15 + 50 / n points.
+    With the default grid the result is off by about 0.12 + 50 / n points at most.
     """
     shares = [(point + 0.5) / grid_points for point in range(grid_points)]
     grids = sketched_quantiles(population, [], _available(population, features), shares)

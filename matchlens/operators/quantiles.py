@@ -4,19 +4,18 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.values import double_array, present
-from matchlens.operators.grouping import feature_values
+from matchlens.operators.grouping import feature_values, name_features
+from matchlens.operators.joins import prefilter
 from matchlens.operators.ordering import running_totals
+from matchlens.workspace import checkpoint
 
-SKETCH_ACCURACY = 4000
-
-
-def value_counts(rows: DataFrame, group: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """How often (``n``) each value of each feature occurs in each group."""
-    return feature_values(rows, group, features).groupBy(*group, "feature", "value").agg(F.count("*").alias("n"))
+BANDS_PER_E_FOLD = 256
+SKETCH_SIZE = 16_384
+SKETCH_FAN_IN = 256
 
 
 def exact_quantiles(
@@ -25,54 +24,56 @@ def exact_quantiles(
     """One row per group and feature that has values, with a column for each named share.
 
     The quantile for share q is interpolated linearly at place q * (n - 1) among the n sorted values. Spark's
-    ``percentile`` gives the same, but holds all distinct values of a group in one task's memory.
+    ``percentile`` gives the same, but holds all distinct values of a group in one task's memory. Here a first scan
+    counts the values in narrow logarithmic bands, of which all doubles fill under 400,000. A second scan sorts
+    just the bands that hold a wanted place, across tasks, however crowded they are.
     """
-    keys = [*group, "feature"]
-    places = {name: share * (F.col("n_total") - 1) for name, share in shares.items()}
-
-    def touches_a_place(before: Column, through: Column) -> Column:
-        return reduce(or_, ((before <= F.ceil(at)) & (F.floor(at) < through) for at in places.values()))
-
-    ranked = running_totals(
-        value_counts(rows, group, features),
-        keys,
-        ["value"],
-        ["n"],
-        slices_where=touches_a_place(F.col("n_before"), F.col("n_through")),
+    keys = [*group, "feature_no"]
+    places = {name: share * (F.col("total") - 1) for name, share in shares.items()}
+    through, before = F.col("through"), F.col("through") - F.col("n")
+    holds_a_place = reduce(or_, ((before <= F.ceil(at)) & (F.floor(at) < through) for at in places.values()))
+
+    value = F.col("value")
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_E_FOLD)
+    values = feature_values(rows, group, features).dropna(subset="value").withColumn("band", band)
+    whole, in_band = Window.partitionBy(*keys), [*keys, "band"]
+    bands = checkpoint(
+        values.groupBy(*in_band)
+        .agg(F.count("*").alias("n"))
+        .withColumns({"through": F.sum("n").over(whole.orderBy("band")), "total": F.sum("n").over(whole)})
+        .where(holds_a_place)
+        .select(*in_band, "total", before.alias("below_band"))
     )
-    near = ranked.where(touches_a_place(F.col("n_running") - F.col("n"), F.col("n_running")))
+
+    counts = prefilter(values, bands, *in_band).groupBy(*in_band, "value").agg(F.count("*").alias("n"))
+    ranked = running_totals(counts.join(bands, in_band), in_band, ["value"], ["n"])
+    near = ranked.withColumn("through", F.col("below_band") + F.col("n_running")).where(holds_a_place)
 
     def interpolate(at: Column) -> Column:
-        lower = F.min(F.when(F.col("n_running") > F.floor(at), F.col("value")))
-        upper = F.min(F.when(F.col("n_running") > F.ceil(at), F.col("value")))
+        lower, upper = (F.min(F.when(through > place, value)) for place in (F.floor(at), F.ceil(at)))
         return F.least(lower + (upper - lower) * F.min(at - F.floor(at)), upper)
 
-    return near.groupBy(*keys).agg(*(interpolate(at).alias(name) for name, at in places.items()))
+    return name_features(near.groupBy(*keys).agg(*(interpolate(at).alias(name) for name, at in places.items())), features)
 
 
 def sketched_quantiles(
-    rows: DataFrame,
-    group: Sequence[str],
-    features: Sequence[str],
-    shares: Sequence[float],
-    accuracy: int = SKETCH_ACCURACY,
+    rows: DataFrame, group: Sequence[str], features: Sequence[str], shares: Sequence[float], size: int = SKETCH_SIZE
 ) -> DataFrame:
     """One row per group and feature that has values: ``value_count``, and ``estimates`` for the shares.
 
-    One scan, and only sketches are shuffled. Ranks are off by at most ``value_count / accuracy``.
+    One scan fills KLL sketches (Karnin, Lang and Liberty, 2016), whose ranks are off by about 0.02% at the default
+    size. They are merged in two steps, so that no task receives a sketch from every other.
     """
-    wanted = double_array(shares)
-    sketches = (
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(present(name)).alias("value_count"),
-            F.percentile_approx(present(name), wanted, accuracy).alias("estimates"),
-        )
-        for name in features
+    partial = rows.groupBy(*group, (F.spark_partition_id() / SKETCH_FAN_IN).cast("int").alias("lot")).agg(
+        F.array(*(F.count(present(name)) for name in features)).alias("counts"),
+        F.array(*(F.kll_sketch_agg_double(present(name), size) for name in features)).alias("sketches"),
     )
-    return (
-        rows.groupBy(*group)
-        .agg(F.array(*sketches).alias("sketches"))
-        .select(*group, F.inline_outer("sketches"))
-        .where(F.col("value_count") > 0)
+    merged = (
+        partial.select(*group, "counts", F.posexplode_outer("sketches").alias("feature_no", "sketch"))
+        .withColumn("n", F.col("counts")[F.col("feature_no")])
+        .where(F.col("n") > 0)
+        .groupBy(*group, "feature_no")
+        .agg(F.sum("n").alias("value_count"), F.kll_merge_agg_double("sketch", size).alias("sketch"))
     )
+    estimates = F.kll_sketch_get_quantile_double("sketch", double_array(shares))
+    return name_features(merged.withColumn("estimates", estimates).drop("sketch"), features)

@@ -8,37 +8,31 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.student import two_sided_p_value
 from matchlens.functions.values import present
-from matchlens.operators.grouping import feature_values, with_all_groups
+from matchlens.operators.grouping import feature_values, name_features, with_all_groups
 from matchlens.operators.quantiles import exact_quantiles
 from matchlens.schema import CLASSES
 
 SIGNIFICANCE = 0.001
 HISTOGRAM_BINS = 20
 
-_MEASURES = {
-    "value_count": "count({x})",
-    "missing_count": "count(*) - count({x})",
-    "mean": "avg({x})",
-    # Merging partial variances can leave a constant feature a rounding error away from 0.
-    "variance": "var_samp({x}) * if(min({x}) = max({x}), 0, 1)",
-    "min_value": "min({x})",
-    "max_value": "max({x})",
-}
-
-
-def describe(rows: DataFrame, group: Sequence[str], features: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per group and feature with the named measures. Rows are aggregated first and reshaped after."""
 
-    def measured(feature: str) -> Column:
-        fields = ", ".join(f"{_MEASURES[name].format(x=f'`{feature}`')} AS {name}" for name in measures)
-        return F.expr(f"struct('{feature}' AS feature, {fields})")
-
-    return (
-        rows.select(*group, *(present(name).alias(name) for name in features))
-        .groupBy(*group)
-        .agg(F.array(*map(measured, features)).alias("features"))
-        .select(*group, F.inline_outer("features"))
+def describe(rows: DataFrame, group: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Counts, mean, sample variance and extremes per group and feature. Spark prunes those that go unused."""
+    # Merging partial variances can leave a constant feature a rounding error away from 0.
+    varies = (F.min("value") < F.max("value")).cast("int")
+    moments = (
+        feature_values(rows, group, features)
+        .groupBy(*group, "feature_no")
+        .agg(
+            F.count("value").alias("value_count"),
+            (F.count("*") - F.count("value")).alias("missing_count"),
+            F.avg("value").alias("mean"),
+            (F.var_samp("value") * varies).alias("variance"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
     )
+    return name_features(moments, features)
 
 
 def welch_test(rows: DataFrame, features: Sequence[str], significance: float = SIGNIFICANCE) -> DataFrame:
@@ -47,7 +41,7 @@ def welch_test(rows: DataFrame, features: Sequence[str], significance: float = S
     def of_class(label: int, value: Column) -> Column:
         return F.max(F.when(F.col("banned") == label, value))
 
-    moments = describe(rows, ["banned"], features, ["value_count", "mean", "variance"])
+    moments = describe(rows, ["banned"], features)
     count, mean, noise = F.col("value_count"), F.col("mean"), F.try_divide("variance", "value_count")
     total_noise = of_class(0, noise) + of_class(1, noise)
     tests = moments.groupBy("feature").agg(
@@ -67,17 +61,18 @@ def welch_test(rows: DataFrame, features: Sequence[str], significance: float = S
 
 def class_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each class's mean of each feature, also scaled to the feature's range over both classes."""
-    means = describe(rows, ["banned"], features, ["value_count", "mean", "min_value", "max_value"])
+    means = describe(rows, ["banned"], features)
     both_classes = Window.partitionBy("feature")
     lowest, highest = F.min("min_value").over(both_classes), F.max("max_value").over(both_classes)
     in_range = F.when(F.col("mean").isNotNull(), F.least(F.greatest("mean", "min_value"), "max_value"))
-    scaled = means.withColumn("scaled_mean", F.try_divide(in_range - lowest, highest - lowest))
-    return with_all_groups(scaled.drop("min_value", "max_value"), ["value_count"], banned=CLASSES, feature=features)
+    scaled = F.try_divide(in_range - lowest, highest - lowest)
+    profile = means.select("banned", "feature", "value_count", "mean", scaled.alias("scaled_mean"))
+    return with_all_groups(profile, ["value_count"], banned=CLASSES, feature=features)
 
 
 def class_summary(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Counts, mean, standard deviation, extremes and exact quartiles per class and feature."""
-    moments = describe(rows, ["banned"], features, list(_MEASURES)).withColumn("stddev", F.sqrt("variance"))
+    moments = describe(rows, ["banned"], features).withColumn("stddev", F.sqrt("variance"))
     quartiles = exact_quantiles(rows, ["banned"], features, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     counts = ["value_count", "missing_count"]
     summary = moments.join(quartiles, ["banned", "feature"], "left").select(
@@ -87,39 +82,79 @@ def class_summary(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def correlations(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for each pair of variables, over the rows that have both."""
+    """Pearson's coefficient for each pair of variables, over the rows that have both; null if one is constant."""
     names = sorted(variables)
-    pairs = [a * len(names) + b for a, b in combinations(range(len(names)), 2)]
-    first, second = F.expr(f"int(pair div {len(names)})"), F.col("pair") % len(names)
-    values = (
-        rows.select(F.array(*map(present, names)).alias("values"))
-        .withColumn("pair", F.explode(F.lit(pairs)))
-        .select("pair", F.col("values")[first].alias("x"), F.col("values")[second].alias("y"))
-        .dropna()
-    )
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    found = values.groupBy("pair").agg(
-        F.count("*").alias("pair_rows"), F.when(varies, F.corr("x", "y")).alias("correlation")
+    size = len(names)
+    own, other = F.col("own"), F.col("other")
+    count = F.min("n")
+    spread = F.when(F.col("varies"), F.sqrt(F.col("squares") - F.col("total") ** 2 / F.col("n")))
+    covariation = F.min("product") - F.product("total") / count
+    found = (
+        _pair_sums(rows, names)
+        .groupBy((F.least(own, other) * size + F.greatest(own, other)).alias("pair"))
+        .agg(
+            count.alias("pair_rows"),
+            F.when(F.bool_and("varies"), F.try_divide(covariation, F.product(spread))).alias("correlation"),
+        )
     )
+    pairs = [a * size + b for a, b in combinations(range(size), 2)]
     return with_all_groups(found, ["pair_rows"], pair=pairs).select(
-        F.lit(names)[first].alias("feature_a"), F.lit(names)[second].alias("feature_b"), "pair_rows", "correlation"
+        F.lit(names)[(F.col("pair") / size).cast("int")].alias("feature_a"),
+        F.lit(names)[F.col("pair") % size].alias("feature_b"),
+        "pair_rows",
+        present("correlation").alias("correlation"),
+    )
+
+
+def _pair_sums(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Sums of each centred variable (``own``) over the rows that also have an ``other``.
+
+    Rows with the same gaps are summed together first, so a row is unnested once per variable and not per pair.
+    """
+    means = rows.agg(*(F.avg(present(name)) for name in names)).first()
+    values = F.array(*(present(name) - (mean or 0.0) for name, mean in zip(names, means)))
+    gaps = F.expr(" + ".join(f"if(values[{place}] IS NULL, {1 << place}, 0)" for place in range(len(names))))
+    products = F.expr(f"array({', '.join(f'sum(x * values[{place}])' for place in range(len(names)))})")
+    by_gaps = (
+        rows.select(values.alias("values"))
+        .withColumn("gaps", gaps)
+        .select("*", F.posexplode_outer("values").alias("own", "x"))
+        .groupBy("gaps", "own")
+        .agg(
+            F.count("x").alias("n"),
+            F.sum("x").alias("total"),
+            F.min("x").alias("low"),
+            F.max("x").alias("high"),
+            products.alias("products"),
+        )
+    )
+    return (
+        by_gaps.select("*", F.posexplode_outer("products").alias("other", "product"))
+        .where(F.col("product").isNotNull() & (F.col("own") != F.col("other")))
+        .groupBy("own", "other")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n", "total", "product")),
+            F.sum(F.col("products")[F.col("own")]).alias("squares"),
+            (F.min("low") < F.max("high")).alias("varies"),
+        )
     )
 
 
 def histograms(rows: DataFrame, features: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histograms with the same bins for both classes, empty bins included."""
-    ranges = F.broadcast(describe(rows, [], features, ["min_value", "max_value"]).dropna())
-    low, span = F.col("min_value"), F.col("max_value") - F.col("min_value")
+    values = feature_values(rows, ["banned"], features).dropna()
+    ranges = values.groupBy("feature_no").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    low, span = F.col("low"), F.col("high") - F.col("low")
     place = F.coalesce(F.floor(F.try_divide(bins * (F.col("value") - low), span)), F.lit(0))
     counts = (
-        feature_values(rows, ["banned"], features)
-        .join(ranges, "feature")
-        .groupBy("feature", "min_value", "max_value", "banned", F.least(place, F.lit(bins - 1)).cast("int").alias("bin_no"))
+        values.join(F.broadcast(ranges), "feature_no")
+        .groupBy(*ranges.columns, "banned", F.least(place, F.lit(bins - 1)).cast("int").alias("bin_no"))
         .agg(F.count("*").alias("row_count"))
     )
     cell = F.struct("banned", "bin_no")
     return (
-        counts.groupBy("feature", "min_value", "max_value")
+        name_features(counts, features)
+        .groupBy("feature", "low", "high")
         .agg(F.map_from_entries(F.collect_list(F.struct(cell, "row_count"))).alias("cells"))
         .withColumn("banned", F.explode(F.lit(list(CLASSES))))
         .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
@@ -137,8 +172,10 @@ def histograms(rows: DataFrame, features: Sequence[str], bins: int = HISTOGRAM_B
 def banned_z_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """How many standard deviations of the normal rows each banned player's means lie from the normal mean."""
     banned = rows.where((F.col("banned") == 1) & F.col("playerId").isNotNull())
-    players = describe(banned, ["playerId"], features, ["value_count", "mean"]).withColumnRenamed("mean", "player_mean")
-    normal = describe(rows.where(F.col("banned") == 0), [], features, ["mean", "variance"])
+    players = describe(banned, ["playerId"], features).select(
+        "playerId", "feature", "value_count", F.col("mean").alias("player_mean")
+    )
+    normal = describe(rows.where(F.col("banned") == 0), [], features).select("feature", "mean", "variance")
     z_score = F.try_divide(F.col("player_mean") - F.col("mean"), F.sqrt("variance"))
     return players.join(F.broadcast(normal), "feature").select(*players.columns, z_score.alias("z_score"))
 

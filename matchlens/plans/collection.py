@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from matchlens.operators import collection
 from matchlens.operators.history import list_entries
-from matchlens.operators.joins import prefilter
+from matchlens.operators.joins import MAX_BROADCAST_KEYS
 from matchlens.schema import LEADERBOARD
 from matchlens.sources.archive import MatchArchive
 from matchlens.sources.leaderboards import listed_players, parse_leaderboards
-from matchlens.sources.matches import earliest_documents, parse_matches
+from matchlens.sources.matches import documents_and_rejects, earliest_documents, parse_matches
 from matchlens.sources.players import current_documents, parse_players
-from matchlens.sources.responses import report_unusable
+from matchlens.sources.responses import is_usable, report_unusable
 from matchlens.sources.tables import Tables
 from matchlens.workspace import checkpoint, new_folder
 
@@ -27,6 +27,7 @@ CHOICES = {
     "user_type": collection.USER_TYPES,
 }
 MATCHES_PER_RUN = 50
+LOOK_AHEAD = 4
 
 
 @dataclass(frozen=True)
@@ -56,17 +57,26 @@ class CollectorRun:
         self._archive = archive
         self._options = options
         self._responses = tables["match_responses"]
-        self._ready = self._find_ready_matches(tables)
+        self._unexamined = archive.lacking(self._cohort_matches(tables))
 
     def store(self, count: int) -> None:
-        """Store up to ``count`` more matches, smallest id first, in one commit."""
-        count = min(count, self._options.num_matches - self.stored)
-        chosen = checkpoint(self._archive.lacking(self._ready).orderBy("match_id").limit(count))
-        if found := chosen.count():
-            settings = F.struct(*(F.lit(getattr(self._options, name)).alias(name) for name in CHOICES))
-            documents = collection.with_bodies(chosen, self._responses)
-            self._archive.add(documents.withColumn("settings", settings), self.run_no)
-            self.stored += found
+        """Store up to ``count`` more matches, smallest id first.
+
+        Only the responses of the next few ids are parsed. If too few of those are usable, the run looks further
+        ahead, in growing strides, until it has enough or no id is left.
+        """
+        target = min(self.stored + count, self._options.num_matches)
+        stride = min(LOOK_AHEAD * count, MAX_BROADCAST_KEYS)
+        while self.stored < target:
+            ahead = checkpoint(self._unexamined.orderBy("match_id").limit(stride))
+            examined, last_id = ahead.agg(F.count("*"), F.max("match_id")).first()
+            if examined:
+                self._store_first(ahead, min(target - self.stored, examined))
+            if examined < stride or self.stored == target:
+                self._unexamined = self._archive.lacking(self._unexamined)
+                break
+            self._unexamined = self._unexamined.where(F.col("match_id") > last_id)
+            stride = min(LOOK_AHEAD * stride, MAX_BROADCAST_KEYS)
         log.info("Run %d has stored %d matches", self.run_no, self.stored)
 
     def finish(self) -> DataFrame:
@@ -74,20 +84,27 @@ class CollectorRun:
         self.store(self._options.num_matches)
         return _stamps(self._archive.read().where(F.col("run_no") == self.run_no))
 
-    def _find_ready_matches(self, tables: Tables) -> DataFrame:
-        """(match_id, response_id) of the cohort's unstored matches that have a usable response."""
+    def _cohort_matches(self, tables: Tables) -> DataFrame:
+        """The distinct ids in the match lists of the run's players."""
         options = self._options
         boards = parse_leaderboards(tables["leaderboard_responses"], options.platform, options.season, options.game_mode)
         players = parse_players(tables["player_responses"].where(F.col("platform") == options.platform))
+        report_unusable(leaderboard=boards, player=players)
         members = collection.cohorts(listed_players(boards), current_documents(players, ["is_banned", "match_ids"]))
         cohort = checkpoint(members.where(F.col("user_type") == options.user_type).select("match_ids"))
-        wanted = checkpoint(list_entries(cohort).select("match_id").distinct())
-        log.info("Found %d %s players with %d distinct matches", cohort.count(), options.user_type, wanted.count())
-
-        fetches = parse_matches(prefilter(self._responses, wanted, "match_id"), statistics=())
-        fetches = checkpoint(fetches.select("match_id", "response_id", "fetched_at", "reason"))
-        report_unusable(leaderboard=boards, player=players, match=fetches)
-        return earliest_documents(fetches, ["response_id"]).join(wanted, "match_id")
+        matches = checkpoint(list_entries(cohort).select("match_id").distinct())
+        log.info("Found %d %s players with %d distinct matches", cohort.count(), options.user_type, matches.count())
+        return matches
+
+    def _store_first(self, match_ids: DataFrame, count: int) -> None:
+        """Store the first ``count`` of these matches that have a usable response, in one commit."""
+        fetches = parse_matches(self._responses.join(F.broadcast(match_ids), "match_id", "left_semi"), statistics=())
+        fetches = checkpoint(documents_and_rejects(fetches))
+        report_unusable(match=fetches)
+        documents = fetches.where(is_usable())
+        documents = documents.join(F.broadcast(documents.select("match_id").orderBy("match_id").limit(count)), "match_id")
+        settings = F.struct(*(F.lit(getattr(self._options, name)).alias(name) for name in CHOICES))
+        self.stored += self._archive.add(documents.withColumn("settings", settings), self.run_no).count()
 
 
 def _stamps(stored: DataFrame) -> DataFrame:

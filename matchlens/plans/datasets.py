@@ -36,9 +36,9 @@ def labelled_archive_rows(archive: DataFrame, player_responses: DataFrame) -> Da
     return rows.select("match_id", "item_pos", "playerId", F.col("is_banned").cast("int").alias("banned"), *STATISTICS)
 
 
-def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared_rows(tables: Tables) -> DataFrame:
     """The complete rows of both classes, with inverted ranks."""
-    return features.prepare(label_and_union(spark, data_dir))
+    return features.prepare(features.labelled_rows(tables["normal_documents"], tables["banned_documents"]))
 
 
 def build_training_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def label_and_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the rows that the trainer learns from: labelled, complete, and with both ranks inverted."""
-    prepared = write_table(prepared_rows(spark, data_dir), output or new_folder(spark, "prepared"))
+    prepared = write_table(prepared_rows(Tables(spark, data_dir)), output or new_folder(spark, "prepared"))
     features.count_classes(prepared).report("Prepared")
     return prepared
 
@@ -74,7 +74,7 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_training_set(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Keep all normal rows, and oversample the banned rows to about the same number."""
-    prepared = prepared_rows(spark, data_dir)
+    prepared = prepared_rows(Tables(spark, data_dir))
     counts = features.count_classes(prepared).report("Before balancing")
     balanced = sampling.balance_classes(prepared, seed=seed, counts=counts)
     counts._replace(banned=balanced.where(F.col("banned") == 1).count()).report("After balancing")
@@ -83,17 +83,17 @@ def balance_training_set(spark: SparkSession, data_dir: str, seed: int = SEED) -
 
 def split_by_row(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Hold out a random 30% of the prepared rows."""
-    return sampling.split_rows(prepared_rows(spark, data_dir).select(*TRAINING_KEY), seed=seed)
+    return sampling.split_rows(prepared_rows(Tables(spark, data_dir)).select(*TRAINING_KEY), seed=seed)
 
 
 def split_by_player(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Hold out a random 30% of the players, so that a model is tested on players it never saw."""
-    return sampling.split_players(prepared_rows(spark, data_dir).select(*TRAINING_KEY, "playerId"), seed=seed)
+    return sampling.split_players(prepared_rows(Tables(spark, data_dir)).select(*TRAINING_KEY, "playerId"), seed=seed)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Assign the prepared rows to three folds that each keep the class ratio."""
-    return sampling.assign_folds(prepared_rows(spark, data_dir).select(*TRAINING_KEY), seed=seed)
+    return sampling.assign_folds(prepared_rows(Tables(spark, data_dir)).select(*TRAINING_KEY), seed=seed)
 
 
 def minority_neighbours(spark: SparkSession, data_dir: str, reach: float = 1.0) -> DataFrame:
@@ -110,12 +110,12 @@ def minority_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Make synthetic rows between near neighbours of the smaller class until it equals the larger."""
-    return synthetic_rows(prepared_rows(spark, data_dir), seed=seed)
+    return synthetic_rows(prepared_rows(Tables(spark, data_dir)), seed=seed)
 
 
 def split_leakage_audit(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Measure how many test rows were also trained on, with oversampling before the split and after it."""
-    rows = stage(prepared_rows(spark, data_dir).select(*TRAINING_KEY), "keys")
+    rows = stage(prepared_rows(Tables(spark, data_dir)).select(*TRAINING_KEY), "keys")
     counts = features.count_classes(rows)
     copies = sampling.balance_classes(rows, seed=seed, counts=counts)
     split = sampling.split_rows(rows, seed=seed)

@@ -10,6 +10,7 @@ from matchlens.functions.values import is_complete
 from matchlens.operators import risk
 from matchlens.operators.anomalies import flag_against
 from matchlens.operators.history import attrition, feature_means, mean_rows, own_rows
+from matchlens.operators.learning import Detector
 from matchlens.operators.percentiles import approximate_percentile_ranks, percentile_ranks
 from matchlens.operators.scoring import score_rows
 from matchlens.schema import ANOMALY_FEATURES, HISTORY_KEY, MODELS, PLAYER, SERVE_FEATURES
@@ -61,9 +62,15 @@ def player_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.withColumnsRenamed({name: f"{name}_mean" for name in SERVE_FEATURES})
 
 
-def player_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the verdict on every player: mean cheating probability and share of positive matches per model."""
-    return risk.player_summary(_scored_history(spark, data_dir))
+def player_risk_summary(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Give the verdict on every player: mean cheating probability and share of positive matches per model.
+
+    The models are those of the ``model_nodes`` table, or else the two detectors saved under ``model_dir``.
+    """
+    if model_dir is None:
+        return risk.player_summary(_scored_history(spark, data_dir))
+    detectors = {name: Detector.load(f"{model_dir}/{name}") for name in MODELS}
+    return risk.player_summary(score_rows(player_history(spark, data_dir), detectors))
 
 
 def detailed_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

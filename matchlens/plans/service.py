@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.functions.json_text import append_key
 from matchlens.operators import risk
 from matchlens.operators.history import RECENT_MATCHES, list_entries, mean_rows, own_rows
 from matchlens.operators.joins import prefilter
@@ -33,7 +34,7 @@ class _Route:
 
     def __init__(self, spark: SparkSession, data_dir: str, route: str):
         self.tables = Tables(spark, data_dir)
-        self.requests = distinct_requests(self.tables["lookup_requests"], route)
+        self.requests = stage(distinct_requests(self.tables["lookup_requests"], route), "requests")
         players = known_players(self.tables, "name", "item_pos")
         self.accounts = stage(requested_accounts(self.requests, players), "accounts")
         lists = self.accounts.select(*PLAYER, "match_ids")
@@ -81,17 +82,20 @@ def answer_detail_requests(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def _write_replies(answers: DataFrame, output: str | None) -> DataFrame:
-    """Write one line of ``{"request_id": ..., "reply": {...}}`` per answer."""
-    answers = stage(answers, "answers")
-    lines = answers.select(F.format_string('{"request_id":%d,"reply":%s}', "request_id", "reply"))
-    lines.write.text(output or new_folder(answers.sparkSession, "replies"))
-    return answers
+    """Write one JSON record per answer, with the reply nested in it, and return the answers as read from there."""
+    spark = answers.sparkSession
+    output = output or new_folder(spark, "replies")
+    fields = F.to_json(F.struct(*answers.drop("reply").columns))
+    answers.select(append_key(fields, "reply", F.col("reply"))).write.text(output)
+    return spark.read.schema(answers.schema).json(output, mode="FAILFAST")
 
 
 def answer_percentile_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every percentile request: where the player's mean of one statistic ranks in the population."""
     route = _Route(spark, data_dir, "percentile")
-    ranks = percentile_ranks(mean_rows(route.history, STATISTICS), route.tables["population"], STATISTICS)
+    asked_for = route.requests.where(F.col("feature").isin(*STATISTICS)).select("feature").distinct()
+    features = sorted(row.feature for row in asked_for.collect()) or STATISTICS[:1]
+    ranks = percentile_ranks(mean_rows(route.history, features), route.tables["population"], features)
     by_feature = F.map_from_entries(F.collect_list(F.struct("feature", F.struct("player_mean", "percentile"))))
     answers = route.answer(ranks.groupBy(*PLAYER).agg(by_feature.alias("ranks")))
     return answers.withColumn("rank", F.col("ranks")[F.col("feature")]).select(

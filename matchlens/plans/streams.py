@@ -1,6 +1,8 @@
-"""Run the streaming jobs over saved tables, as when a new stream catches up on past traffic.
+"""The streaming jobs.
 
-The table is delivered in several parts. The job stops after each and resumes from its saved progress.
+Given a ``landing`` folder, a job processes the files that have arrived since it last ran with the same ``output``.
+Without one it catches up on the saved table, which is delivered in several parts; the job stops after each part
+and resumes from its saved progress.
 """
 
 from collections.abc import Callable
@@ -23,15 +25,19 @@ from matchlens.streaming.arrivals import drain, read_arrivals, replay
 from matchlens.streaming.players import track_players
 from matchlens.streaming.requests import ANSWER_SCHEMA, answer_summaries
 from matchlens.streaming.risk import RiskBook
-from matchlens.streaming.scoring import score_responses
+from matchlens.streaming.scoring import SCORE_SCHEMA, score_responses
 from matchlens.workspace import new_folder, stage
 
 
-def _catch_up(tables: Tables, table: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
-    folder = new_folder(tables.spark, "stream")
-    saved = tables[table]
-    for _ in replay(saved, f"{folder}/landing", arrival_id=saved.columns[0]):
-        drain(job(read_arrivals(tables.spark, f"{folder}/landing", table)), f"{folder}/progress")
+def _follow(
+    tables: Tables, table: str, job: Callable[[DataFrame], DataStreamWriter], output: str, landing: str | None
+) -> None:
+    if landing is not None:
+        drain(job(read_arrivals(tables.spark, landing, table)), f"{output}/progress")
+        return
+    saved, landing = tables[table], f"{output}/landing"
+    for _ in replay(saved, landing, arrival_id=saved.columns[0]):
+        _follow(tables, table, job, output, landing)
 
 
 def summaries_by_name(tables: Tables) -> DataFrame:
@@ -41,47 +47,62 @@ def summaries_by_name(tables: Tables) -> DataFrame:
     return stage(answers_by_name(accounts, player_summary(scored)), "summaries")
 
 
-def stream_archive_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each unseen match of the stream of match responses once, and list the final archive."""
+def stream_archive_matches(
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Store each unseen match of the stream of match responses once, and list the archive."""
     tables = Tables(spark, data_dir)
-    archive = open_archive(tables)
-    _catch_up(tables, "match_responses", lambda responses: archive_matches(responses, archive))
+    output = output or new_folder(spark, "stream")
+    archive = open_archive(tables, f"{output}/archive")
+    _follow(tables, "match_responses", lambda responses: archive_matches(responses, archive), output, landing)
     origin = F.when(F.col("run_no") > 0, "new").otherwise("stored")
     return archive.read().select("match_id", origin.alias("origin"), "response_id")
 
 
-def stream_score_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_matches(
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Score the active squad participants of each match response as it arrives."""
     tables = Tables(spark, data_dir)
+    output = output or new_folder(spark, "stream")
     models = load_ensembles(tables["model_nodes"])
-    scores = new_folder(spark, "scores")
 
     def append_scores(responses: DataFrame) -> DataStreamWriter:
-        return score_responses(responses, models).writeStream.format("parquet").option("path", scores)
+        return score_responses(responses, models).writeStream.format("parquet").option("path", f"{output}/scores")
 
-    _catch_up(tables, "match_responses", append_scores)
-    return spark.read.parquet(scores)
+    _follow(tables, "match_responses", append_scores, output, landing)
+    return spark.read.schema(SCORE_SCHEMA).parquet(f"{output}/scores")
 
 
-def stream_player_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_player_risk(
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Keep a running risk summary for every player in the stream of matches."""
     tables = Tables(spark, data_dir)
-    book = RiskBook(spark, new_folder(spark, "risk"), load_ensembles(tables["model_nodes"], ["boosted"])["boosted"])
-    _catch_up(tables, "match_responses", book.follow)
+    output = output or new_folder(spark, "stream")
+    book = RiskBook(spark, output, load_ensembles(tables["model_nodes"], ["boosted"])["boosted"])
+    _follow(tables, "match_responses", book.follow, output, landing)
     return book.summary()
 
 
-def stream_current_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_players(
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Keep names and ban status current from player responses that may arrive out of order."""
-    players = player_table(spark, new_folder(spark, "players"))
-    _catch_up(Tables(spark, data_dir), "player_responses", lambda responses: track_players(responses, players))
+    tables = Tables(spark, data_dir)
+    output = output or new_folder(spark, "stream")
+    players = player_table(spark, f"{output}/players")
+    _follow(tables, "player_responses", lambda responses: track_players(responses, players), output, landing)
     return players.read().select(*PLAYER, "response_id", "fetched_at", "name", "is_banned", "listed_matches")
 
 
-def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_answer_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, landing: str | None = None
+) -> DataFrame:
     """Answer summary requests as they arrive, from the stored players, matches and models."""
     tables = Tables(spark, data_dir)
+    output = output or new_folder(spark, "stream")
     summaries = summaries_by_name(tables)
-    answers = AppendTable(spark, new_folder(spark, "answers"), ANSWER_SCHEMA)
-    _catch_up(tables, "lookup_requests", lambda requests: answer_summaries(requests, summaries, answers))
+    answers = AppendTable(spark, f"{output}/answers", ANSWER_SCHEMA)
+    _follow(tables, "lookup_requests", lambda requests: answer_summaries(requests, summaries, answers), output, landing)
     return answers.read().drop("commit_no")

@@ -7,10 +7,11 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlens.concurrency import concurrently
 from matchlens.functions.scores import is_positive, probability_of
 from matchlens.functions.values import is_complete
 from matchlens.operators import features, metrics, risk, sampling, tuning
-from matchlens.operators.learning import SERVING, Boosting, Detector, Forest, TrainingSet, concurrently
+from matchlens.operators.learning import SERVING, Boosting, Detector, Forest, TrainingSet
 from matchlens.operators.scoring import by_model, score_rows
 from matchlens.operators.smote import synthetic_rows
 from matchlens.plans.datasets import label_and_union, labelled_archive_rows, prepared_rows
@@ -81,7 +82,7 @@ def train_detector_split_first(
     spark: SparkSession, data_dir: str, output: str | None = None, parameters: Boosting = Boosting()
 ) -> DataFrame:
     """Train without leakage: hold out whole players, rebalance only the rest, and test at the true class ratio."""
-    split = stage(sampling.split_players(prepared_rows(spark, data_dir)), "split")
+    split = stage(sampling.split_players(prepared_rows(Tables(spark, data_dir))), "split")
     training = split.where(~F.col("is_test"))
     features.count_classes(training).require().report("Training side")
     detector = TrainingSet(_with_synthetic(training, ["doc_id", "pos"])).fit(parameters)
@@ -95,7 +96,7 @@ def train_detector_split_first(
 
 def cross_validate_boosted(spark: SparkSession, data_dir: str, parameters: Boosting = Boosting()) -> DataFrame:
     """Give every prepared row a probability from a model that never saw it, and its fold's ROC AUC."""
-    scored = tuning.out_of_fold_scores(prepared_rows(spark, data_dir), parameters)
+    scored = tuning.out_of_fold_scores(prepared_rows(Tables(spark, data_dir)), parameters)
     scored = stage(scored.select(*TRAINING_KEY, "fold", "probability"), "scored")
     per_fold = metrics.exact_auc(scored, ["fold"]).select("fold", F.col("roc_auc").alias("fold_auc"))
     return scored.join(F.broadcast(per_fold), "fold").select(*scored.columns, "fold_auc")
@@ -103,7 +104,7 @@ def cross_validate_boosted(spark: SparkSession, data_dir: str, parameters: Boost
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str, parameters: Boosting = Boosting()) -> DataFrame:
     """Follow the log loss on training and held-out rows as trees are added, to see where overfitting starts."""
-    split = stage(sampling.split_rows(prepared_rows(spark, data_dir)), "split")
+    split = stage(sampling.split_rows(prepared_rows(Tables(spark, data_dir))), "split")
     training, test = split.where(~F.col("is_test")), split.where("is_test")
     detector = TrainingSet(training).fit(parameters)
     total = split.count()
@@ -118,7 +119,7 @@ def compare_models(
     spark: SparkSession, data_dir: str, models: Mapping[str, Boosting | Forest] = BOTH_MODELS
 ) -> DataFrame:
     """Train boosted trees and a forest on the same balanced rows, and put their test metrics side by side."""
-    split = stage(sampling.split_rows(prepared_rows(spark, data_dir)), "split")
+    split = stage(sampling.split_rows(prepared_rows(Tables(spark, data_dir))), "split")
     detectors = _fit_all(sampling.balance_classes(split.where(~F.col("is_test"))), models)
     test = split.where("is_test")
     for name, detector in detectors.items():
@@ -140,7 +141,7 @@ def model_save_reload(
     models: Mapping[str, Boosting | Forest] = SMALL_MODELS,
 ) -> DataFrame:
     """Save and reload both kinds of model, and score the raw population before and after the hand-over."""
-    fitted = _fit_all(prepared_rows(spark, data_dir), models)
+    fitted = _fit_all(prepared_rows(Tables(spark, data_dir)), models)
     loaded = _save_and_load(spark, fitted, output or new_folder(spark, "models"))
     rows = Tables(spark, data_dir)["population"].where(features.is_trainable())
     for name in models:
@@ -176,7 +177,7 @@ def retrain_and_rescore(
 
 def random_search(spark: SparkSession, data_dir: str, output: str | None = None, candidates: Sequence[Boosting] | None = None) -> DataFrame:
     """Judge 50 random boosted-tree candidates by three-fold ROC AUC, then refit and save the best."""
-    result = tuning.search(prepared_rows(spark, data_dir), candidates or tuning.draw_candidates())
+    result = tuning.search(prepared_rows(Tables(spark, data_dir)), candidates or tuning.draw_candidates())
     result.detector.save(output or new_folder(spark, "model"))
     return result.table(spark)
 

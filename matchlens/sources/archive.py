@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.functions.json_text import parse_whole, set_key, with_parsed
+from matchlens.functions.json_text import parse_whole, set_key
+from matchlens.functions.values import with_costly_column
 from matchlens.schema import STATISTICS
 from matchlens.sources.commits import AppendTable
 from matchlens.sources.matches import SETTINGS_KEY, SETTINGS_TYPE, match_type, with_match_fields
@@ -66,7 +67,7 @@ def read_match_files(spark: SparkSession, folder: str, platform: str) -> DataFra
 
 def parse_archive(archive: DataFrame, statistics: Sequence[str] = STATISTICS) -> DataFrame:
     """Add ``is_readable`` and, for readable bodies, ``gameMode``, ``participants`` and ``settings``."""
-    parsed = with_parsed(archive, "document", parse_whole(F.col("body"), match_type(statistics)))
+    parsed = with_costly_column(archive, "document", parse_whole(F.col("body"), match_type(statistics)))
     readable = F.col("document.included").isNotNull()
     parsed = parsed.withColumns({"is_readable": readable, "document": F.when(readable, F.col("document"))})
     return with_match_fields(parsed).withColumn("settings", F.col("document")[SETTINGS_KEY]).drop("document")

@@ -64,6 +64,15 @@ def earliest_documents(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return first_per_key(parsed.where(is_usable()), ["match_id"], fetch_order(), columns)
 
 
+def documents_and_rejects(parsed: DataFrame) -> DataFrame:
+    """Each match's earliest usable response with its raw body, and each rejected response without one."""
+    marked = parsed.withColumns(
+        {"rejected_id": F.when(~is_usable(), F.col("response_id")), "body": F.when(is_usable(), F.col("body"))}
+    )
+    columns = ["usable", "reason", "response_id", "platform", "body"]
+    return first_per_key(marked, ["match_id", "rejected_id"], fetch_order(), columns).drop("rejected_id")
+
+
 def participant_rows(matches: DataFrame, *columns: str) -> DataFrame:
     """One row per participant: the named match columns, ``item_pos``, ``playerId`` and the statistics."""
     rows = (

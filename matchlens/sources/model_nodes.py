@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from matchlens.errors import ModelError
+from matchlens.functions.values import with_costly_column
 from matchlens.schema import MODELS, SERVE_FEATURES
 
 MAX_NODES = 100_000
@@ -32,7 +33,7 @@ class TreeEnsemble:
         # The lambda keeps this projection out of whole-stage code generation. There, all trees would land in
         # one method too long for the JIT compiler; here, each is compiled and runs five times faster.
         complete = F.expr(f"forall(array({', '.join(SERVE_FEATURES)}), x -> x IS NOT NULL AND NOT isnan(x))")
-        return rows.withColumn(output, F.when(complete, probability))
+        return with_costly_column(rows, output, F.when(complete, probability))
 
 
 def load_ensembles(

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from matchlens.schema import MODELS, PLAYER
 from matchlens.sources.commits import UpsertTable
+from matchlens.workspace import task_count
 
 # Standard quoting, and no trimming, so that text reads back exactly.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -55,7 +56,7 @@ class ReportShelf:
         edition = f"{self._folder}/files/{uuid.uuid4().hex}"
         named = report.withColumn("player", _folder_name())
         for model in MODELS:
-            rows = _file_columns(named, model).repartition("player")
+            rows = _file_columns(named, model).repartition(task_count(report.sparkSession), "player")
             rows = rows.sortWithinPartitions("player", "match_pos", "item_pos")
             rows.write.partitionBy("player").csv(f"{edition}/{model}", **CSV_OPTIONS)
         location = F.concat(F.lit(f"{edition}/"), "model", F.lit("/player="), "player")

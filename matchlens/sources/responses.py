@@ -10,31 +10,32 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.functions.json_text import is_json_object, parse_whole, with_parsed
+from matchlens.functions.json_text import is_json_object, parse_whole
+from matchlens.functions.values import with_costly_column
 
 log = logging.getLogger(__name__)
 
 
 def parse_responses(responses: DataFrame, ddl: str, main_array: str) -> DataFrame:
-    """Add ``document``, the parsed body, and ``reason``, which is null for a usable response.
+    """Add ``document``, the parsed body, ``usable``, and the ``reason`` if the response is not.
 
     The reasons are ``http_error``, ``malformed`` and ``missing_field``. Only a body that does not fit
     ``ddl`` is parsed a second time, to tell the last two apart.
     """
     answered = F.col("http_status").eqNullSafe(200)
-    parsed = with_parsed(responses, "document", F.when(answered, parse_whole(F.col("body"), ddl)))
-    has_array = F.col("document")[main_array].isNotNull()
+    parsed = with_costly_column(responses, "document", F.when(answered, parse_whole(F.col("body"), ddl)))
+    usable = answered & F.col("document")[main_array].isNotNull()
     fault = (
         F.when(~answered, "http_error")
         .when(is_json_object(F.col("body")), "missing_field")
         .otherwise("malformed")
     )
-    return parsed.withColumn("reason", F.when(~has_array, fault))
+    return parsed.withColumns({"usable": usable, "reason": F.when(~usable, fault)})
 
 
 def is_usable() -> Column:
     """True for the rows of :func:`parse_responses` that were not rejected."""
-    return F.col("reason").isNull()
+    return F.col("usable")
 
 
 def report_unusable(**parsed: DataFrame) -> None:

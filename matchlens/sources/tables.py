@@ -26,6 +26,8 @@ SCHEMAS = {
     "population_files": "file_id bigint, content string",
     "model_nodes": "model string, tree_no int, node_no int, feature string, threshold double, leaf_value double",
 }
+# These compress so well that a table too small to occupy the cores is still worth spreading before it is parsed.
+_COSTLY_TO_PARSE = ("match_responses", "population_files")
 
 
 @dataclass(frozen=True)
@@ -36,4 +38,8 @@ class Tables:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        cores = self.spark.sparkContext.defaultParallelism
+        if name in _COSTLY_TO_PARSE and 2 * rows.rdd.getNumPartitions() <= cores:
+            return rows.repartition(cores)
+        return rows

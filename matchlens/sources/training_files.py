@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.functions.json_text import parse_whole, with_parsed
+from matchlens.functions.json_text import WHITE_SPACE, parse_as_list, parse_whole
+from matchlens.functions.values import with_costly_column
 from matchlens.schema import STATISTICS, participant_type
 from matchlens.workspace import stage
 
@@ -17,15 +18,10 @@ DOCUMENT_TYPE = f"struct<participants: array<{participant_type()}>>"
 def parse_training_files(files: DataFrame) -> DataFrame:
     """Replace ``content``, one document or an array of them, by ``documents``: null if it does not parse."""
     content = F.col("content")
-    lone = F.array_compact(F.array(parse_whole(content, DOCUMENT_TYPE)))
-    is_array = F.btrim(content, F.lit(" \t\r\n")).startswith("[")
-    parsed = with_parsed(
-        files.withColumn("is_array", is_array),
-        "documents",
-        F.when(F.col("is_array"), parse_whole(content, f"array<{DOCUMENT_TYPE}>")).otherwise(lone),
-    )
-    documents = F.when(F.col("is_array") | (F.size("documents") > 0), F.col("documents"))
-    return parsed.withColumn("documents", documents).drop("content", "is_array")
+    many = parse_whole(content, f"array<{DOCUMENT_TYPE}>")
+    is_array = F.btrim(content, F.lit(WHITE_SPACE)).startswith("[")
+    documents = F.when(is_array, many).otherwise(parse_as_list(content, DOCUMENT_TYPE))
+    return with_costly_column(files, "documents", documents).drop("content")
 
 
 def documents_in_files(files: DataFrame) -> DataFrame:

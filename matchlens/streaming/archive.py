@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from matchlens.sources.archive import MatchArchive
-from matchlens.sources.matches import earliest_documents, parse_matches
-from matchlens.sources.responses import report_unusable
+from matchlens.sources.matches import documents_and_rejects, parse_matches
+from matchlens.sources.responses import is_usable, report_unusable
 from matchlens.workspace import cached
 
 
@@ -15,12 +15,10 @@ def archive_matches(responses: DataFrame, archive: MatchArchive) -> DataStreamWr
     The archive itself is the record of what was seen, so a replayed batch finds nothing new.
     """
     run_no = archive.next_run_no()
-    stored = ["platform", "body", "response_id"]
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            report_unusable(match=batch)
-            archive.add(earliest_documents(batch, stored), run_no)
+        with cached(documents_and_rejects(parse_matches(batch, statistics=()))) as fetches:
+            report_unusable(match=fetches)
+            archive.add(fetches.where(is_usable()), run_no)
 
-    parsed = parse_matches(responses, statistics=()).select("match_id", "fetched_at", "reason", *stored)
-    return parsed.writeStream.foreachBatch(store)
+    return responses.writeStream.foreachBatch(store)

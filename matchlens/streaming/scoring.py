@@ -11,6 +11,11 @@ from matchlens.operators.scoring import Scorer, score_rows
 from matchlens.sources.matches import keep_active_squad, parse_matches, participant_rows
 from matchlens.sources.responses import is_usable
 
+SCORE_SCHEMA = (
+    "response_id bigint, item_pos int, match_id string, platform string, playerId string, "
+    "boosted_probability double, forest_probability double, boosted_tier string, forest_tier string"
+)
+
 
 def score_responses(responses: DataFrame, models: Mapping[str, Scorer]) -> DataFrame:
     """Probabilities and tiers for the active squad participants of each distinct usable response.
