@@ -4,16 +4,22 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 
 LEAF_POINTS = 128
 _ROUNDING_SLACK = 1 + 1e-9
 
 
 class Cells:
-    """Cuts all of space into boxes that each hold from ``min_points`` to about ``max_points`` of ``points``."""
+    """Boxes that together cover all of space. ``splits`` maps a node to (axis, cut, left node, right node)."""
 
-    def __init__(self, points: np.ndarray, min_points: int, max_points: int):
-        self._splits = {}
+    def __init__(self, splits: dict[int, tuple[int, float, int, int]]):
+        self.splits = splits
+
+    @classmethod
+    def around(cls, points: np.ndarray, min_points: int, max_points: int) -> "Cells":
+        """Cells that each hold from ``min_points`` to about ``max_points`` of the points."""
+        splits = {}
         numbers = count(1)
         pending = [(0, points)]
         while pending:
@@ -21,21 +27,22 @@ class Cells:
             if len(inside) > max_points and (split := _middle_split(inside, min_points)):
                 axis, cut = split
                 left, right = next(numbers), next(numbers)
-                self._splits[node] = (axis, cut, left, right)
+                splits[node] = (axis, cut, left, right)
                 pending += [(left, inside[inside[:, axis] < cut]), (right, inside[inside[:, axis] >= cut])]
+        return cls(splits)
 
     def __len__(self) -> int:
-        return len(self._splits) + 1
+        return len(self.splits) + 1
 
     def holding(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each occupied cell, with the indices of the points in it."""
         pending = [(0, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()
-            if node not in self._splits:
+            if node not in self.splits:
                 yield node, rows
                 continue
-            axis, cut, left, right = self._splits[node]
+            axis, cut, left, right = self.splits[node]
             below = points[rows, axis] < cut
             pending += [(child, rows[side]) for child, side in ((left, below), (right, ~below)) if side.any()]
 
@@ -44,10 +51,10 @@ class Cells:
         pending = [(0, np.arange(len(points)), np.zeros(points.shape))]
         while pending:
             node, rows, gaps = pending.pop()
-            if node not in self._splits:
+            if node not in self.splits:
                 yield node, rows
                 continue
-            axis, cut, left, right = self._splits[node]
+            axis, cut, left, right = self.splits[node]
             beyond = points[rows, axis] - cut
             for child, gap in ((left, beyond), (right, -beyond)):
                 child_gaps = gaps.copy()
@@ -57,6 +64,13 @@ class Cells:
                     pending.append((child, rows[near], child_gaps[near]))
 
 
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long arrays, with one row per point."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1) if len(vectors) else np.empty((0, 0))
+
+
 def _middle_split(points: np.ndarray, min_points: int) -> tuple[int, float] | None:
     """The most even cut along the widest axis that leaves ``min_points`` on both sides."""
     for axis in np.argsort(-points.var(axis=0), kind="stable"):
@@ -82,7 +96,7 @@ def _kth_least(distances: np.ndarray, k: int) -> np.ndarray | float:
 def enclosing_radius(points: np.ndarray, k: int) -> np.ndarray:
     """For each point, a radius that holds at least ``k`` of the points, itself included."""
     radius = np.empty(len(points))
-    for _, rows in Cells(points, k, LEAF_POINTS).holding(points):
+    for _, rows in Cells.around(points, k, LEAF_POINTS).holding(points):
         radius[rows] = _kth_least(_distances(points[rows], points[rows]), k)
     return radius
 
@@ -91,7 +105,7 @@ def nearest_within(
     queries: np.ndarray, radius: np.ndarray, candidates: np.ndarray, k: int, reach: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query, candidate, distance) of each query's ``k`` nearest within its radius; earlier candidates win ties."""
-    leaves = Cells(candidates, k, LEAF_POINTS)
+    leaves = Cells.around(candidates, k, LEAF_POINTS)
     members = dict(leaves.holding(candidates))
     bound = radius.copy()
     found = []

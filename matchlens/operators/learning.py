@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.param import Params
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.errors import ModelError
@@ -107,6 +108,12 @@ def _leaf_rows(row_count: int) -> int:
     return max(1, min(MIN_LEAF_ROWS, row_count // 200))
 
 
+def _with_columns[P: Params](classifier: P) -> P:
+    for name, column in _COLUMNS.items():
+        classifier.set(classifier.getParam(name), column)
+    return classifier
+
+
 class Detector:
     """A fitted pipeline: rank inversion, feature list and classifier, which are saved and loaded together."""
 
@@ -138,6 +145,18 @@ class Detector:
         classified = self.classifier.transform(self.features.assemble_prepared(rows))
         return self._with_probability(classified, rows.columns, output)
 
+    def first_trees(self, count: int) -> "Detector":
+        """The boosted model as it stood after ``count`` trees, which equals a fit of that many."""
+        if count == self.classifier.getNumTrees:
+            return self
+        # Only MLlib's Scala API can build an ensemble from given trees.
+        jvm, whole = SparkSession.active()._jvm, self.classifier._java_obj
+        trees, weights = (jvm.java.util.Arrays.copyOf(part, count) for part in (whole.trees(), whole.treeWeights()))
+        shorter = GBTClassificationModel(
+            jvm.org.apache.spark.ml.classification.GBTClassificationModel(whole.uid(), trees, weights)
+        )
+        return Detector(PipelineModel([*self.pipeline.stages[:-1], _with_columns(shorter)]))
+
     def loss_per_tree(self, prepared: DataFrame) -> list[float]:
         """The mean log loss of a boosted model's first 1, 2, ... trees, in one pass. MLlib reports twice that."""
         losses = self.classifier.evaluateEachIteration(self.features.assemble_prepared(prepared))
@@ -166,8 +185,6 @@ class TrainingSet:
 
     def fit(self, parameters: Boosting | Forest, seed: int = SEED) -> Detector:
         """Fit one model."""
-        estimator = parameters.estimator(sum(self.counts)).setSeed(seed)
-        for name, column in _COLUMNS.items():
-            estimator.set(estimator.getParam(name), column)
+        estimator = _with_columns(parameters.estimator(sum(self.counts))).setSeed(seed)
         stages = [self.features.inverter(), self.features.assembler(), estimator.fit(self._examples)]
         return Detector(PipelineModel(stages))

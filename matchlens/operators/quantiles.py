@@ -53,7 +53,8 @@ def exact_quantiles(
         lower, upper = (F.min(F.when(through > place, value)) for place in (F.floor(at), F.ceil(at)))
         return F.least(lower + (upper - lower) * F.min(at - F.floor(at)), upper)
 
-    return name_features(near.groupBy(*keys).agg(*(interpolate(at).alias(name) for name, at in places.items())), features)
+    quantiles = near.groupBy(*keys).agg(*(interpolate(at).alias(name) for name, at in places.items()))
+    return name_features(quantiles, features)
 
 
 def sketched_quantiles(

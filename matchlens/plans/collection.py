@@ -87,7 +87,8 @@ class CollectorRun:
     def _cohort_matches(self, tables: Tables) -> DataFrame:
         """The distinct ids in the match lists of the run's players."""
         options = self._options
-        boards = parse_leaderboards(tables["leaderboard_responses"], options.platform, options.season, options.game_mode)
+        board = {name: getattr(options, name) for name in LEADERBOARD}
+        boards = parse_leaderboards(tables["leaderboard_responses"], **board)
         players = parse_players(tables["player_responses"].where(F.col("platform") == options.platform))
         report_unusable(leaderboard=boards, player=players)
         members = collection.cohorts(listed_players(boards), current_documents(players, ["is_banned", "match_ids"]))
@@ -102,7 +103,8 @@ class CollectorRun:
         fetches = checkpoint(documents_and_rejects(fetches))
         report_unusable(match=fetches)
         documents = fetches.where(is_usable())
-        documents = documents.join(F.broadcast(documents.select("match_id").orderBy("match_id").limit(count)), "match_id")
+        first_ids = documents.select("match_id").orderBy("match_id").limit(count)
+        documents = documents.join(F.broadcast(first_ids), "match_id")
         settings = F.struct(*(F.lit(getattr(self._options, name)).alias(name) for name in CHOICES))
         self.stored += self._archive.add(documents.withColumn("settings", settings), self.run_no).count()
 
@@ -201,5 +203,6 @@ def ingest_funnel(spark: SparkSession, data_dir: str, num_matches: int = MATCHES
     boards = tables["leaderboard_responses"].select(*LEADERBOARD).distinct()
     listed = checkpoint(_listed(tables))
     members = checkpoint(collection.cohorts(listed, _players(tables, "match_ids")))
-    matches = collection.with_fetch_state(collection.reached_matches(members), _fetches(tables), tables["match_archive"])
+    reached = collection.reached_matches(members)
+    matches = collection.with_fetch_state(reached, _fetches(tables), tables["match_archive"])
     return collection.funnel(boards, listed, members, matches, num_matches)

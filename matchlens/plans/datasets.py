@@ -14,8 +14,9 @@ from matchlens.schema import PLAYER, SEED, STATISTICS, TRAIN_FEATURES, TRAINING_
 from matchlens.sources.archive import parse_archive
 from matchlens.sources.matches import keep_active_squad, participant_rows
 from matchlens.sources.players import current_documents, parse_players
+from matchlens.sources.population_files import read_population_folder, write_population_folder
 from matchlens.sources.tables import Tables
-from matchlens.sources.training_files import write_training_documents
+from matchlens.sources.training_files import COHORTS, read_training_documents, write_training_documents
 from matchlens.workspace import new_folder, stage, write_table
 
 log = logging.getLogger(__name__)
@@ -49,6 +50,21 @@ def build_training_documents(spark: SparkSession, data_dir: str, output: str | N
     return rows
 
 
+def prepare_archived_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Go from the archive through the trainer's JSON inputs to prepared rows, keyed by match and place."""
+    output = output or new_folder(spark, "training-documents")
+    build_training_documents(spark, data_dir, output)
+    inputs = (read_training_documents(spark, f"{output}/{cohort}", multi_line=False) for cohort in COHORTS)
+    return features.prepare(features.labelled_rows(*inputs)).withColumnRenamed("doc_id", "match_id")
+
+
+def export_population_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the complete training rows, raw and before oversampling, as baseline CSV, and read them back."""
+    output = output or new_folder(spark, "baseline")
+    write_population_folder(label_and_union(spark, data_dir).where(features.is_trainable()), output)
+    return read_population_folder(spark, output).drop("file_id")
+
+
 def label_and_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten both training inputs and label them by their source, with nothing cleaned."""
     tables = Tables(spark, data_dir)

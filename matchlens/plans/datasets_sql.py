@@ -35,6 +35,16 @@ archived_rows AS (
 SELECT match_id, a.item_pos, playerId, is_banned::int AS banned, {ALL_STATISTICS}
 FROM archived_rows a JOIN players USING (platform, playerId) WHERE {ACTIVE_SQUAD}"""
 
+PREPARE_ARCHIVED_MATCHES = f"""
+SELECT {_PREPARE} FROM (
+    SELECT banned, match_id, (row_number() OVER (PARTITION BY banned, match_id ORDER BY item_pos) - 1)::int AS pos,
+           playerId, {ALL_STATISTICS}
+    FROM ({BUILD_TRAINING_DOCUMENTS}))
+WHERE {_TRAINABLE}"""
+
+EXPORT_POPULATION_BASELINE = f"""{_TRAINING}
+SELECT nullif(playerId, '') AS playerId, banned, {each("#::double AS #")} FROM labelled WHERE {_TRAINABLE}"""
+
 LABEL_AND_UNION = f"{_TRAINING} SELECT * FROM labelled"
 
 PREPARE_TRAINING_SET = f"{_TRAINING} SELECT * FROM prepared"

@@ -49,17 +49,20 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact area under both models' ROC curves."""
-    return with_all_groups(metrics.exact_auc(_probabilities(spark, data_dir), _MODEL), metrics.CLASS_SIZES, model=MODELS)
+    areas = metrics.exact_auc(_probabilities(spark, data_dir), _MODEL)
+    return with_all_groups(areas, metrics.CLASS_SIZES, model=MODELS)
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate both models' ROC AUC to within 0.002 from a histogram, for routine checks."""
-    return with_all_groups(metrics.binned_auc(_probabilities(spark, data_dir), _MODEL), metrics.CLASS_SIZES, model=MODELS)
+    areas = metrics.binned_auc(_probabilities(spark, data_dir), _MODEL)
+    return with_all_groups(areas, metrics.CLASS_SIZES, model=MODELS)
 
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give both models' mean log loss."""
-    return with_all_groups(metrics.mean_log_loss(_probabilities(spark, data_dir), _MODEL), ["scored_rows"], model=MODELS)
+    losses = metrics.mean_log_loss(_probabilities(spark, data_dir), _MODEL)
+    return with_all_groups(losses, ["scored_rows"], model=MODELS)
 
 
 def tier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,7 +128,8 @@ def leaderboard_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     players = stage(known_players(tables, "is_banned"), "players")
     scored = with_served_scores(tables, history_of(tables, players.select(*PLAYER, "match_ids")), ["boosted"])
-    return risk.screen_leaderboards(listed_players(parse_leaderboards(tables["leaderboard_responses"])), players, scored)
+    listed = listed_players(parse_leaderboards(tables["leaderboard_responses"]))
+    return risk.screen_leaderboards(listed, players, scored)
 
 
 def match_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from matchlens.concurrency import concurrently
 from matchlens.functions.scores import is_positive, probability_of
 from matchlens.functions.values import is_complete
 from matchlens.operators import features, metrics, risk, sampling, tuning
-from matchlens.operators.learning import SERVING, Boosting, Detector, Forest, TrainingSet
+from matchlens.operators.learning import SERVING, TRAINING, Boosting, Detector, FeatureSet, Forest, TrainingSet
 from matchlens.operators.scoring import by_model, score_rows
 from matchlens.operators.smote import synthetic_rows
 from matchlens.plans.datasets import label_and_union, labelled_archive_rows, prepared_rows
 from matchlens.plans.players import player_history
 from matchlens.schema import MODELS, PLAYER, SERVE_FEATURES, TRAIN_FEATURES, TRAINING_KEY
+from matchlens.sources.model_nodes import nodes_of_saved
 from matchlens.sources.tables import Tables
 from matchlens.workspace import new_folder, stage, write_table
 
@@ -25,10 +27,14 @@ log = logging.getLogger(__name__)
 RATES = ("accuracy", "error_rate", "precision", "recall", "f1")
 BOTH_MODELS = {"boosted": Boosting(), "forest": Forest()}
 SMALL_MODELS = {"boosted": Boosting(n_estimators=30, max_depth=3), "forest": Forest(trees=32, max_depth=6)}
+QUICK_GRID = {**tuning.GRID, "n_estimators": (50,), "max_depth": (3,)}
+QUICK_CANDIDATES = 3
 
 
-def _fit_all(rows: DataFrame, models: Mapping[str, Boosting | Forest]) -> dict[str, Detector]:
-    return dict(zip(models, concurrently(rows.sparkSession, TrainingSet(rows).fit, models.values())))
+def _fit_all(
+    rows: DataFrame, models: Mapping[str, Boosting | Forest], feature_set: FeatureSet = TRAINING
+) -> dict[str, Detector]:
+    return dict(zip(models, concurrently(rows.sparkSession, TrainingSet(rows, feature_set).fit, models.values())))
 
 
 def _save_and_load(spark: SparkSession, detectors: Mapping[str, Detector], folder: str) -> dict[str, Detector]:
@@ -175,7 +181,29 @@ def retrain_and_rescore(
     return write_table(summary.select(*PLAYER, training_rows, *summary.drop(*PLAYER).columns), f"{output}/summary")
 
 
-def random_search(spark: SparkSession, data_dir: str, output: str | None = None, candidates: Sequence[Boosting] | None = None) -> DataFrame:
+def publish_served_models(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    models: Mapping[str, Boosting | Forest] = SMALL_MODELS,
+) -> DataFrame:
+    """Fit both served models on the whole population, and write them as the node table that the analyses load."""
+    output = output or new_folder(spark, "served")
+    rows = Tables(spark, data_dir)["population"].where(is_complete(SERVE_FEATURES))
+    for name, detector in _fit_all(rows, models, SERVING).items():
+        detector.save(f"{output}/{name}")
+    nodes = reduce(DataFrame.union, (nodes_of_saved(spark, f"{output}/{name}", name) for name in models))
+    return write_table(nodes, f"{output}/model_nodes.parquet")
+
+
+def quick_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Try three of the grid's cheapest candidates, to check new training data before the full search."""
+    return random_search(spark, data_dir, output, tuning.draw_candidates(QUICK_CANDIDATES, QUICK_GRID))
+
+
+def random_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, candidates: Sequence[Boosting] | None = None
+) -> DataFrame:
     """Judge 50 random boosted-tree candidates by three-fold ROC AUC, then refit and save the best."""
     result = tuning.search(prepared_rows(Tables(spark, data_dir)), candidates or tuning.draw_candidates())
     result.detector.save(output or new_folder(spark, "model"))

@@ -9,12 +9,15 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.errors import ModelError
-from matchlens.functions.values import with_costly_column
+from matchlens.functions.values import double_array, with_costly_column
+from matchlens.operators.learning import SERVING, Detector
 from matchlens.schema import MODELS, SERVE_FEATURES
+from matchlens.sources.tables import SCHEMAS
 
 MAX_NODES = 100_000
 
@@ -46,6 +49,35 @@ def load_ensembles(
     return {name: _ensemble(name, [row for row in rows if row.model == name]) for name in names}
 
 
+def nodes_of_saved(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The detector saved at ``path`` as rows of the node table, which give the same probabilities."""
+    detector = Detector.load(path)
+    if detector.features != SERVING:
+        raise ModelError(f"The model at {path} does not take the raw served features, as a node table must.")
+    if name == "boosted":
+        # MLlib's trees add up to half the log-odds.
+        value = 2 * double_array(detector.classifier.treeWeights)[F.col("treeID")] * F.col("prediction")
+    else:
+        value = F.expr("impurityStats[1] / (impurityStats[0] + impurityStats[1])")
+    saved = spark.read.parquet(f"{path}/stages/2_*/data").select("treeID", "nodeData.*").withColumn("value", value)
+
+    def renumber(tree: pd.DataFrame) -> pd.DataFrame:
+        by_id = {node.id: node for node in tree.itertuples()}
+        rows, pending = [], [(by_id[0], 0)]
+        while pending:
+            node, node_no = pending.pop()
+            if node.leftChild < 0:
+                rows.append((name, node.treeID, node_no, "leaf", 0.0, node.value))
+                continue
+            # MLlib also sends a value that equals the threshold to the left.
+            threshold = math.nextafter(node.split["leftCategoriesOrThreshold"][0], math.inf)
+            rows.append((name, node.treeID, node_no, SERVE_FEATURES[node.split["featureIndex"]], threshold, 0.0))
+            pending += [(by_id[node.leftChild], 2 * node_no + 1), (by_id[node.rightChild], 2 * node_no + 2)]
+        return pd.DataFrame(rows)
+
+    return saved.groupBy("treeID").applyInPandas(renumber, SCHEMAS["model_nodes"])
+
+
 def _ensemble(name: str, nodes: list[Row]) -> TreeEnsemble:
     if not nodes:
         raise ModelError(f"Cannot load model '{name}': it has no nodes.")

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.functions.csv_text import decimal_or_null, split_cells
+from matchlens.functions.csv_text import CSV_OPTIONS, decimal_or_null, split_cells
 from matchlens.operators.joins import salted_join
 from matchlens.schema import STATISTICS
 from matchlens.workspace import stage
@@ -49,6 +49,11 @@ def read_population_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _typed_rows(lines.withColumn("is_header", F.col("place") == F.col("header_place")))
 
 
+def write_population_folder(rows: DataFrame, folder: str) -> None:
+    """Write labelled rows as CSV files that :func:`read_population_folder` reads."""
+    rows.select(*COLUMNS).write.csv(folder, **CSV_OPTIONS)
+
+
 def _typed_rows(lines: DataFrame) -> DataFrame:
     """Cast the cells of each line by name, and log misshapen lines and features that a header lacks."""
     cells = lines.where(F.col("is_header") | (F.col("line") != "")).withColumn("cells", split_cells(F.col("line")))

@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchlens.functions.csv_text import CSV_OPTIONS
 from matchlens.schema import MODELS, PLAYER
 from matchlens.sources.commits import UpsertTable
 from matchlens.workspace import task_count
 
-# Standard quoting, and no trimming, so that text reads back exactly.
-CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # The report columns whose names tell the model, and each model's suffix.
 MODEL_COLUMNS = ("prediction_probability", "prediction")
 SUFFIXES = {"boosted": "", "forest": "_rf"}

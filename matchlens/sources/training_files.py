@@ -12,6 +12,7 @@ from matchlens.workspace import stage
 
 log = logging.getLogger(__name__)
 
+COHORTS = ("normal", "banned")
 DOCUMENT_TYPE = f"struct<participants: array<{participant_type()}>>"
 
 
@@ -53,6 +54,6 @@ def write_training_documents(rows: DataFrame, folder: str) -> None:
     """Write labelled participants as JSON Lines to ``normal`` and ``banned``, one document per match."""
     item = F.struct("item_pos", F.struct("playerId", *STATISTICS).alias("stats"))
     participants = F.sort_array(F.collect_list(item))["stats"]
-    for label, cohort in enumerate(("normal", "banned")):
+    for label, cohort in enumerate(COHORTS):
         documents = rows.where(F.col("banned") == label).groupBy("match_id").agg(participants.alias("participants"))
         documents.write.json(f"{folder}/{cohort}")

@@ -1,15 +1,11 @@
 """Scratch space on shared storage, so that intermediate results survive the loss of executors."""
 
 import re
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
-from pathlib import Path
 
-from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 _RUN_FOLDER = f"matchlens-{uuid.uuid4().hex}"
@@ -65,17 +61,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, also where it is not installed on the executors."""
-    _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
-    package = Path(__file__).parent
-    if package.is_dir():
-        # Spark serves the archive to the executors from its own folder of application files.
-        target = Path(SparkFiles.getRootDirectory(), _RUN_FOLDER, _RUN_FOLDER)
-        context.addPyFile(shutil.make_archive(str(target), "zip", package.parent, package.name))

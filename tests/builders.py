@@ -46,7 +46,8 @@ def player_response(response_id: int, players: list[dict | None], **fields) -> d
 
 def board_response(response_id: int, player_ids: list[str | None], **fields) -> dict:
     items = [{"type": "season", "id": "s"}, *({"type": "player", "id": player_id} for player_id in player_ids)]
-    return response(response_id, json.dumps({"included": items}), **{"season": "season-38", "game_mode": "squad", **fields})
+    fields = {"season": "season-38", "game_mode": "squad", **fields}
+    return response(response_id, json.dumps({"included": items}), **fields)
 
 
 def lookup(request_id: int, route: str, name: str | None, platform: str | None = "kakao", feature=None) -> dict:

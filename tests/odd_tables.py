@@ -138,7 +138,9 @@ def _documents(rng: random.Random, count: int) -> list[dict]:
 def _training_files() -> list[dict]:
     document = {"other": 1, "participants": [stats("a"), None, {"kills": 3}, stats("a")]}
     whole = json.dumps([{}, document, None, {"participants": []}, document], indent=1)
-    contents = [whole.replace("\n", "\r\n"), f"\n {json.dumps(document)}", whole[:-2], whole + "]", "", "[]", "null", "3"]
+    contents = [whole.replace("\n", "\r\n"), f"\n {json.dumps(document)}"]
+    # Deliberately damaged or empty files, made up for the tests.
+    contents += [whole[:-2], whole + "]", "", "[]", "null", "3"]
     return [
         {"file_id": number, "cohort": ("normal", "banned")[number % 2], "content": content}
         for number, content in enumerate(contents)
@@ -163,7 +165,8 @@ def _population(rng: random.Random) -> list[dict]:
 
 def _population_files() -> list[dict]:
     contents = [
-        'kills,"playerId",note,banned\r\n3.0,"a ""b"", c",x,1\r\n\r\n"1,204",,"",2\r\n1,a\r\n1,a,x,0,extra\r\n-1e2,b,,0',
+        'kills,"playerId",note,banned\r\n3.0,"a ""b"", c",x,1\r\n\r\n'
+        '"1,204",,"",2\r\n1,a\r\n1,a,x,0,extra\r\n-1e2,b,,0',
         "playerId,heals,banned\nsame,NaN,0\nsame,NaN,0\nc, 4,1.0\nd,1d,\ne,Infinity,0\nf,+7,1\n",
         "kills,banned\n",
         "",

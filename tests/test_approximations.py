@@ -27,7 +27,8 @@ def beside_exact(found, statement, data_dir, estimated):
 
 def test_distinct_players(spark, data_dir):
     estimated = ["players", "active_players"]
-    both = beside_exact(ingest.distinct_players_approx(spark, data_dir), ingest_sql.EXACT_DISTINCT_PLAYERS, data_dir, estimated)
+    found = ingest.distinct_players_approx(spark, data_dir)
+    both = beside_exact(found, ingest_sql.EXACT_DISTINCT_PLAYERS, data_dir, estimated)
     for name in estimated:
         assert np.allclose(both[name], both[f"{name}_exact"], rtol=0.03)
 
@@ -64,6 +65,6 @@ def test_auc(spark, data_dir):
 
 
 def test_auc_is_computed_exactly_when_all_probabilities_share_a_bin(spark):
-    scored = spark.range(100).select((F.col("id") > 69).cast("int").alias("banned"), (F.col("id") * 1e-9).alias("probability"))
+    scored = spark.range(100).selectExpr("int(id > 69) AS banned", "id * 1e-9 AS probability")
     assert_same_rows(metrics.binned_auc(scored, []), metrics.exact_auc(scored, []))
     assert metrics.binned_auc(scored, []).first().roc_auc == 1.0

@@ -31,7 +31,8 @@ def test_wrong_arguments_are_rejected(argv):
 
 def test_collect_takes_its_options(odd_dir, tmp_path):
     options = ["--platform", "steam", "--user-type", "abnormal", "--num-matches", "1"]
-    cli.main(["collect", "--data", odd_dir, "--archive", f"{tmp_path}/archive", "--result", f"{tmp_path}/rows", *options])
+    folders = ["--data", odd_dir, "--archive", f"{tmp_path}/archive", "--result", f"{tmp_path}/rows"]
+    cli.main(["collect", *folders, *options])
     assert pd.read_parquet(tmp_path / "rows").values.tolist() == [["m1", 200, "steam", "squad", "abnormal"]]
 
 
@@ -43,11 +44,13 @@ def test_summarize_reports_a_missing_model(odd_dir, tmp_path, capsys):
 
 @pytest.mark.usefixtures("spark")
 def test_train_reads_multi_line_json_files(tmp_path, monkeypatch):
-    monkeypatch.setattr(tuning, "draw_candidates", lambda _: [Boosting(n_estimators=2, max_depth=1, colsample_bytree=1.0)])
+    stumps = Boosting(n_estimators=2, max_depth=1, colsample_bytree=1.0)
+    monkeypatch.setattr(tuning, "draw_candidates", lambda _: [stumps])
     argv = ["train", "--output", f"{tmp_path}/detector", "--result", f"{tmp_path}/rows"]
     for name, kills in (("normal", [0, 1, 2] * 20), ("banned", range(10, 20))):
         documents = [{"participants": [stats(kills=count), None]} for count in kills]
         (tmp_path / f"{name}.json").write_text(json.dumps(documents, indent=4))
         argv += [f"--{name}", f"{tmp_path}/{name}.json"]
     cli.main(argv)
-    assert pd.read_parquet(tmp_path / "rows")[["normal_rows", "banned_rows", "roc_auc"]].values.tolist() == [[60, 10, 1]]
+    (result,) = pd.read_parquet(tmp_path / "rows").itertuples()
+    assert (result.normal_rows, result.banned_rows, result.roc_auc) == (60, 10, 1)

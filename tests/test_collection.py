@@ -36,11 +36,14 @@ def test_each_run_goes_on_where_the_last_ended(spark, make_tables, tmp_path, cap
 def test_the_abnormal_cohort_follows_banned_players(spark, odd_dir):
     stored = collect_matches(spark, odd_dir, options=CollectorOptions(user_type="abnormal"))
     assert tuples(stored) == [
-        (match_id, response_id, "kakao", "squad", "abnormal") for match_id, response_id in (("m1", 200), ("m2", 2), ("nomode", 5))
+        (match_id, response_id, "kakao", "squad", "abnormal")
+        for match_id, response_id in (("m1", 200), ("m2", 2), ("nomode", 5))
     ]
 
 
-@pytest.mark.parametrize("option", [{"platform": "Kakao"}, {"game_mode": "trio"}, {"user_type": "banned"}, {"num_matches": -1}])
+@pytest.mark.parametrize(
+    "option", [{"platform": "Kakao"}, {"game_mode": "trio"}, {"user_type": "banned"}, {"num_matches": -1}]
+)
 def test_unknown_options_are_rejected(option):
     with pytest.raises(ValueError, match=next(iter(option))):
         CollectorOptions(**option)
@@ -55,7 +58,8 @@ def test_backfill_stores_whole_stamped_documents_once(spark, odd_dir, tmp_path):
     stored = open_archive(tables, str(tmp_path)).read().where("run_no > 0").collect()
     assert len(stored) == added > 0
     for row in stored:
-        assert json.loads(row.body) == {**json.loads(fetched[row.response_id]), "pipeline_settings": row.settings.asDict()}
+        original = json.loads(fetched[row.response_id])
+        assert json.loads(row.body) == {**original, "pipeline_settings": row.settings.asDict()}
 
 
 def test_a_second_merge_adds_nothing_and_changes_nothing(spark, odd_dir, tmp_path):

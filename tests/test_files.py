@@ -30,7 +30,8 @@ def test_every_response_is_kept_whole_on_exactly_one_side(spark, odd_dir, tmp_pa
     rejected = ingest.quarantine_bad_responses(spark, odd_dir, output)
     for source in ("leaderboard", "player", "match"):
         responses = Tables(spark, odd_dir)[f"{source}_responses"]
-        assert_same_rows(spark.read.parquet(output).where(F.col("source") == source).select(responses.columns), responses)
+        written = spark.read.parquet(output).where(F.col("source") == source)
+        assert_same_rows(written.select(responses.columns), responses)
     assert spark.read.parquet(f"{output}/verdict=usable").join(rejected, ["source", "response_id"]).isEmpty()
 
 
@@ -69,7 +70,8 @@ def test_population_files_read_from_a_folder_however_they_are_split(spark, odd_d
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert "Skipped 2 lines with the wrong number of cells" in caplog.text
     assert "heals is absent from the header of 2 files" in caplog.text
-    assert tuples(rows.dropna(subset="kills").select("playerId", "banned", "kills")) == [('a "b", c', 1, 3), ("b", 0, -100)]
+    with_kills = rows.dropna(subset="kills").select("playerId", "banned", "kills")
+    assert tuples(with_kills) == [('a "b", c', 1, 3), ("b", 0, -100)]
     assert_same_rows(rows.drop("file_id"), ingest.read_population_files(spark, odd_dir).drop("file_id"))
 
 

@@ -12,7 +12,6 @@ from matchlens.functions.student import two_sided_p_value
 from matchlens.functions.values import count_below, is_active, is_complete, is_squad
 
 
-
 def apply(spark, ddl, function, values):
     """The function of each value, or of each tuple of values."""
     rows = spark.createDataFrame([value if isinstance(value, tuple) else (value,) for value in values], ddl)
@@ -28,7 +27,8 @@ def test_one_half_is_flagged_but_not_positive(spark):
     probabilities = [0.49, 0.5, 0.69, 0.7, None]
     assert apply(spark, "x double", scores.is_positive, probabilities) == [False, False, True, True, None]
     assert apply(spark, "x double", scores.is_flagged, probabilities) == [False, True, True, True, None]
-    assert apply(spark, "x double", scores.risk_tier, probabilities) == ["normal", "suspect", "suspect", "certain", None]
+    tiers = apply(spark, "x double", scores.risk_tier, probabilities)
+    assert tiers == ["normal", "suspect", "suspect", "certain", None]
 
 
 def test_percent_labels_round_half_up(spark):
@@ -62,7 +62,8 @@ def test_binary_search_agrees_with_numpy(spark, side):
 def test_only_one_whole_object_counts_as_json(spark):
     whole = ["{}", ' {"a": [1, {"b": "}"}]}\r\n']
     # Deliberately damaged text, made up for the test.
-    damaged = [None, "", "null", "[{}]", "3", '"x"', '{"a": 1', "{} x", "{}{}", "{}, {}", '{}, "b": 1', "{}]", '{"a": 1,}']
+    damaged = [None, "", "null", "[{}]", "3", '"x"', '{"a": 1', '{"a": 1,}']
+    damaged += ["{} x", "{}{}", "{}, {}", '{}, "b": 1', "{}]"]
     assert apply(spark, "x string", is_json_object, whole + damaged) == [True] * 2 + [False] * len(damaged)
 
 
@@ -78,7 +79,8 @@ def test_setting_a_key_keeps_the_rest_of_the_document(spark):
 def test_csv_cells_may_be_quoted_empty_or_very_long(spark):
     long_cell = 'x""' * 50_000
     lines = ["a,,b,", '"a,b","say ""hi""",""', f'"{long_cell}",1']
-    assert apply(spark, "x string", split_cells, lines) == [["a", "", "b", ""], ["a,b", 'say "hi"', ""], ['x"' * 50_000, "1"]]
+    cells = apply(spark, "x string", split_cells, lines)
+    assert cells == [["a", "", "b", ""], ["a,b", 'say "hi"', ""], ['x"' * 50_000, "1"]]
 
 
 def test_only_plain_decimals_are_numbers(spark):

@@ -57,6 +57,8 @@ STATEMENTS = {
     service.answer_percentile_requests: service_sql.ANSWER_PERCENTILE_REQUESTS,
     service.export_requested_reports: service_sql.EXPORT_REQUESTED_REPORTS,
     datasets.build_training_documents: datasets_sql.BUILD_TRAINING_DOCUMENTS,
+    datasets.prepare_archived_matches: datasets_sql.PREPARE_ARCHIVED_MATCHES,
+    datasets.export_population_baseline: datasets_sql.EXPORT_POPULATION_BASELINE,
     datasets.label_and_union: datasets_sql.LABEL_AND_UNION,
     datasets.prepare_training_set: datasets_sql.PREPARE_TRAINING_SET,
     datasets.class_balance: datasets_sql.CLASS_BALANCE,

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from matchlens.errors import ModelError, TrainingDataError
 from matchlens.operators import sampling, tuning
@@ -79,7 +80,9 @@ def test_a_fit_ignores_how_its_rows_are_divided(spark, small_dir):
     assert_same_rows(first.score_prepared(rows), second.score_prepared(rows))
 
 
-@pytest.mark.parametrize(("job", "parameters"), [(training.train_boosted_trees, BOOSTING), (training.train_random_forest, FOREST)])
+@pytest.mark.parametrize(
+    ("job", "parameters"), [(training.train_boosted_trees, BOOSTING), (training.train_random_forest, FOREST)]
+)
 def test_served_models_beat_kills_on_held_out_rows(spark, medium_dir, tmp_path, job, parameters):
     scored = job(spark, medium_dir, str(tmp_path / "model"), parameters).toPandas()
     complete = pd.read_parquet(f"{medium_dir}/population.parquet").dropna(subset=list(SERVING.names))
@@ -151,6 +154,23 @@ def test_retrained_models_rank_banned_players_higher_and_can_be_served(spark, me
     assert (means.loc[True] > means.loc[False] + 0.1).all()
 
 
+def test_published_nodes_score_like_the_fitted_models(spark, odd_dir, tmp_path):
+    ensembles = load_ensembles(training.publish_served_models(spark, odd_dir, str(tmp_path), MODELS))
+    rows = Tables(spark, odd_dir)["population"]
+    rows = rows.withColumn("longestKill", F.explode(F.sequence(F.lit(-16), F.lit(128)))).withColumn(
+        "longestKill", F.col("longestKill") / 8
+    )
+    for name, ensemble in ensembles.items():
+        both = Detector.load(str(tmp_path / name)).score(ensemble.score(rows, "published"), "fitted").toPandas()
+        assert both["fitted"].nunique() > 10 and np.allclose(both["published"], both["fitted"], equal_nan=True)
+
+
+def test_the_first_trees_of_a_long_fit_equal_a_short_fit(spark, small_dir):
+    rows = datasets.prepared_rows(Tables(spark, small_dir))
+    long, short = map(TrainingSet(rows).fit, (Boosting(n_estimators=trees, max_depth=2) for trees in (5, 3)))
+    assert_same_rows(long.first_trees(3).score_prepared(rows), short.score_prepared(rows))
+
+
 def test_candidates_are_distinct_seeded_grid_points():
     drawn = tuning.draw_candidates()
     assert len(set(drawn)) == 50 and set(drawn) < set(tuning.draw_candidates(324))

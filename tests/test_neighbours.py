@@ -24,7 +24,7 @@ def all_distances(points: np.ndarray) -> np.ndarray:
 @settings(max_examples=60, deadline=None, database=None)
 @given(arrays(np.float64, st.tuples(st.integers(1, 60), st.just(3)), elements=st.integers(-4, 4)), st.floats(0, 4))
 def test_cells_within_a_radius_hold_every_point_within_it(points, radius):
-    cells = Cells(points, 1, 2)
+    cells = Cells.around(points, 1, 2)
     members = dict(cells.holding(points))
     seen = np.zeros((len(points), len(points)), bool)
     for cell, rows in cells.within(points, np.full(len(points), radius)):

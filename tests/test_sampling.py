@@ -77,7 +77,8 @@ def test_balancing_copies_banned_rows_up_to_the_normal_count(spark, medium_dir,
 @pytest.mark.parametrize("factor", [0.3, 25.0])
 def test_copies_are_the_same_however_many_tasks_make_them(spark, factor):
     rows = spark.range(50)
-    assert_same_rows(sampling.oversample(rows, factor, ["id"], copies_per_task=4), sampling.oversample(rows, factor, ["id"]))
+    in_lots = sampling.oversample(rows, factor, ["id"], copies_per_task=4)
+    assert_same_rows(in_lots, sampling.oversample(rows, factor, ["id"]))
 
 
 @pytest.mark.parametrize("label", [0, 1])

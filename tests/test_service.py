@@ -15,6 +15,10 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def nearly(value: float | None):
+    return None if value is None else pytest.approx(value, rel=1e-12)
+
+
 def assert_is_error(reply: dict):
     assert reply["status"] == "error" and reply["message"] and "data" not in reply
 
@@ -51,7 +55,7 @@ def test_detail_replies(spark, data_dir):
             {
                 "match_id": match["match_id"],
                 "timeSurvived": match["timeSurvived"],
-                "xgb_prediction": match["boosted_probability"] and pytest.approx(match["boosted_probability"], rel=1e-12),
+                "xgb_prediction": nearly(match["boosted_probability"]),
                 "rf_prediction": match["forest_probability"],
             }
             for match in predictions
