@@ -56,7 +56,7 @@ class CollectorRun:
         self.stored = 0
         self._archive = archive
         self._options = options
-        self._responses = tables["match_responses"]
+        self._responses = tables.first_fetches()
         self._unexamined = archive.lacking(self._cohort_matches(tables))
 
     def store(self, count: int) -> None:
@@ -127,7 +127,7 @@ def _players(tables: Tables, *columns: str) -> DataFrame:
 
 
 def _fetches(tables: Tables) -> DataFrame:
-    return parse_matches(tables["match_responses"], statistics=())
+    return parse_matches(tables.first_fetches(), statistics=())
 
 
 def _fetched_documents(tables: Tables) -> DataFrame:

@@ -1,6 +1,6 @@
 """Read saved responses and files into tables."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from matchlens.sources.matches import (
 from matchlens.sources.players import current_documents, parse_players, player_documents, player_table
 from matchlens.sources.population_files import parse_population_files
 from matchlens.sources.responses import is_usable
-from matchlens.sources.tables import Tables
+from matchlens.sources.tables import Tables, columns_of
 from matchlens.sources.training_files import documents_in_files
 from matchlens.workspace import new_folder, write_table
 
@@ -40,13 +40,12 @@ def quarantine_bad_responses(spark: SparkSession, data_dir: str, output: str | N
         "player": parse_players(tables["player_responses"]),
         "match": parse_matches(tables["match_responses"], statistics=()),
     }
-    judged = reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True),
-        (
-            rows.select(*tables[f"{source}_responses"].columns, "reason", F.lit(source).alias("source"))
-            for source, rows in parsed.items()
-        ),
-    ).withColumn("verdict", F.when(is_usable(), "usable").otherwise("rejected"))
+    verdict = F.when(is_usable(), "usable").otherwise("rejected").alias("verdict")
+    sides = (
+        rows.select(*columns_of(f"{source}_responses"), "reason", F.lit(source).alias("source"), verdict)
+        for source, rows in parsed.items()
+    )
+    judged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
     judged.write.partitionBy("verdict", "source").parquet(output)
     rejected = spark.read.schema(judged.schema).parquet(output).where(F.col("verdict") == "rejected")
     return rejected.select("source", "response_id", "platform", "http_status", "reason").distinct()
@@ -109,7 +108,7 @@ def read_match_documents(spark: SparkSession, data_dir: str, with_body: bool = F
 
 def match_participants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the fact table: one row per participant and match, each match counted once."""
-    parsed = parse_matches(Tables(spark, data_dir)["match_responses"])
+    parsed = parse_matches(Tables(spark, data_dir).first_fetches())
     matches = earliest_documents(parsed, ["platform", "gameMode", "participants"])
     rows = participant_rows(matches, "match_id", "platform", "gameMode")
     key = ["match_id", "item_pos"]
@@ -142,7 +141,7 @@ def read_population_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_players_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count matches and participant rows per platform and mode, and estimate the different players."""
-    parsed = parse_matches(Tables(spark, data_dir)["match_responses"], ACTIVITY_STATISTICS)
+    parsed = parse_matches(Tables(spark, data_dir).first_fetches(), ACTIVITY_STATISTICS)
     rows = earliest_documents(parsed, ["platform", "gameMode", "participants"]).select(
         "platform",
         F.coalesce("gameMode", F.lit("unknown")).alias("gameMode"),

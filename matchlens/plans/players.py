@@ -30,7 +30,7 @@ def known_players(tables: Tables, *columns: str) -> DataFrame:
 
 def history_of(tables: Tables, players: DataFrame) -> DataFrame:
     """The own active squad rows of ``players`` in their most recent matches."""
-    return own_rows(players, active_squad_rows(tables["match_responses"], "gameMode"))
+    return own_rows(players, active_squad_rows(tables.first_fetches(), "gameMode"))
 
 
 def with_served_scores(tables: Tables, rows: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
@@ -51,7 +51,7 @@ def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain thin histories: count each player's listed matches by the rule that removed them."""
     tables = Tables(spark, data_dir)
-    parsed = parse_matches(tables["match_responses"], ACTIVITY_STATISTICS)
+    parsed = parse_matches(tables.first_fetches(), ACTIVITY_STATISTICS)
     matches = stage(earliest_documents(parsed, ["gameMode", "participants"]), "matches")
     return attrition(stage(known_players(tables, "listed_matches"), "players"), matches)
 
@@ -135,5 +135,5 @@ def leaderboard_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score everyone in every squad match, known player or not, to find the matches that cheaters spoiled."""
     tables = Tables(spark, data_dir)
-    rows = active_squad_rows(tables["match_responses"], "platform").where(is_complete(SERVE_FEATURES))
+    rows = active_squad_rows(tables.first_fetches(), "platform").where(is_complete(SERVE_FEATURES))
     return risk.match_summary(with_served_scores(tables, rows, ["boosted"]))

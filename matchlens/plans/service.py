@@ -38,7 +38,7 @@ class _Route:
         players = known_players(self.tables, "name", "item_pos")
         self.accounts = stage(requested_accounts(self.requests, players), "accounts")
         lists = self.accounts.select(*PLAYER, "match_ids")
-        responses = prefilter(self.tables["match_responses"], list_entries(lists, RECENT_MATCHES), "match_id")
+        responses = prefilter(self.tables.first_fetches(), list_entries(lists, RECENT_MATCHES), "match_id")
         self.history = own_rows(lists, active_squad_rows(responses, "gameMode"))
 
     def scored_history(self) -> DataFrame:

@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 RATES = ("accuracy", "error_rate", "precision", "recall", "f1")
 BOTH_MODELS = {"boosted": Boosting(), "forest": Forest()}
 SMALL_MODELS = {"boosted": Boosting(n_estimators=30, max_depth=3), "forest": Forest(trees=32, max_depth=6)}
-QUICK_GRID = {**tuning.GRID, "n_estimators": (50,), "max_depth": (3,)}
+QUICK_GRID = {**tuning.GRID, "n_estimators": (5, 10), "max_depth": (3, 5)}
 QUICK_CANDIDATES = 3
 
 
@@ -197,7 +197,7 @@ def publish_served_models(
 
 
 def quick_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Try three of the grid's cheapest candidates, to check new training data before the full search."""
+    """Search three candidates of a few trees each, to check new training data before the full search."""
     return random_search(spark, data_dir, output, tuning.draw_candidates(QUICK_CANDIDATES, QUICK_GRID))
 
 

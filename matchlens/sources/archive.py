@@ -33,16 +33,20 @@ class MatchArchive:
             return matches
         return matches.unionByName(self._inherited.withColumn("run_no", F.lit(0)), allowMissingColumns=True)
 
-    def lacking(self, matches: DataFrame) -> DataFrame:
-        """The rows whose match is not stored yet. A stored body counts even if it is broken."""
-        return matches.join(self.read().select("match_id"), "match_id", "left_anti")
+    def lacking(self, matches: DataFrame, is_batch: bool = False) -> DataFrame:
+        """The rows whose match is not stored yet. A stored body counts even if it is broken.
+
+        A batch is cheap to read again, so its ids can narrow the archive's down before any are shuffled.
+        """
+        stored = self.read().select("match_id")
+        return matches.join(prefilter(stored, matches, "match_id") if is_batch else stored, "match_id", "left_anti")
 
     def next_run_no(self) -> int:
         """One more than the last run that stored anything."""
         latest = self._added.read().agg(F.max("run_no")).first()[0] if self._added.commits() else None
         return (latest or 0) + 1
 
-    def add(self, documents: DataFrame, run_no: int) -> DataFrame:
+    def add(self, documents: DataFrame, run_no: int, is_batch: bool = False) -> DataFrame:
         """Store the documents whose match is new, all or none, and return them as stored.
 
         ``documents`` has one row per match. If it has a ``settings`` column, that is stamped on each body.
@@ -51,7 +55,7 @@ class MatchArchive:
             documents = documents.withColumn("body", set_key(F.col("body"), SETTINGS_KEY, F.col("settings")))
         else:
             documents = documents.withColumn("settings", F.lit(None).cast(SETTINGS_TYPE))
-        return self._added.append(self.lacking(documents).withColumn("run_no", F.lit(run_no)))
+        return self._added.append(self.lacking(documents, is_batch).withColumn("run_no", F.lit(run_no)))
 
 
 def read_match_files(spark: SparkSession, folder: str, platform: str) -> DataFrame:

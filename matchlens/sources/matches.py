@@ -2,13 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.values import is_active, is_squad, present
 from matchlens.operators.grouping import first_per_key
 from matchlens.schema import STATISTIC_TYPES, STATISTICS, participant_type
 from matchlens.sources.responses import is_usable, parse_responses
+from matchlens.workspace import checkpoint
+
+HOT_FROM_FETCHES = 2000
+MAX_HOT_MATCHES = 500
+PROBES = 4
 
 ACTIVITY_STATISTICS = ("damageDealt", "timeSurvived")
 SETTINGS_KEY = "pipeline_settings"
@@ -64,6 +69,27 @@ def earliest_documents(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return first_per_key(parsed.where(is_usable()), ["match_id"], fetch_order(), columns)
 
 
+def thin_out_hot_matches(responses: DataFrame, hot_from: int = HOT_FROM_FETCHES) -> DataFrame:
+    """Spare the parser the refetches of much-viewed matches; every match keeps its earliest usable response.
+
+    Equal bodies compress to almost nothing, so one input split can hold enough of them to stall its task. The hot
+    matches are found without reading bodies, and only their first few answers are parsed. If none of those is
+    usable, the match keeps all its responses.
+    """
+    answered = responses.where(F.col("http_status") == 200)
+    counts = answered.groupBy("match_id").count().where(F.col("count") >= hot_from)
+    hot = counts.orderBy(F.desc("count"), "match_id").limit(MAX_HOT_MATCHES)
+    place = F.dense_rank().over(Window.partitionBy("match_id").orderBy("fetched_at", "response_id"))
+    firsts = answered.join(F.broadcast(hot), "match_id").withColumn("place", place).where(F.col("place") <= PROBES)
+    probe_ids = [row.response_id for row in firsts.select("response_id").distinct().collect()]
+    if not probe_ids:
+        return responses
+    probes = responses.where(F.col("response_id").isin(probe_ids)).dropDuplicates(["response_id"])
+    details = responses.drop("match_id").columns
+    settled = checkpoint(earliest_documents(parse_matches(probes), details))
+    return responses.join(F.broadcast(settled.select("match_id")), "match_id", "left_anti").unionByName(settled)
+
+
 def documents_and_rejects(parsed: DataFrame) -> DataFrame:
     """Each match's earliest usable response with its raw body, and each rejected response without one."""
     marked = parsed.withColumns(

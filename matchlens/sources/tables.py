@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matchlens.schema import STATISTIC_TYPES, participant_type
+from matchlens.sources.matches import thin_out_hot_matches
 
 _FETCH = "fetched_at timestamp, http_status int, body string"
 _DOCUMENTS = f"doc_id bigint, match_id string, participants array<{participant_type()}>"
@@ -30,6 +32,11 @@ SCHEMAS = {
 _COSTLY_TO_PARSE = ("match_responses", "population_files")
 
 
+def columns_of(table: str) -> list[str]:
+    """The column names of an input table."""
+    return StructType.fromDDL(SCHEMAS[table]).names
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder that holds ``<name>.parquet`` for the tables in :data:`SCHEMAS`."""
@@ -38,8 +45,19 @@ class Tables:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        cores = self.spark.sparkContext.defaultParallelism
-        if name in _COSTLY_TO_PARSE and 2 * rows.rdd.getNumPartitions() <= cores:
-            return rows.repartition(cores)
-        return rows
+        rows = self._scan(name)
+        return self._spread(rows) if name in _COSTLY_TO_PARSE and self._is_small(rows) else rows
+
+    def first_fetches(self) -> DataFrame:
+        """The match responses, for jobs that need only each match's earliest usable one."""
+        responses = self._scan("match_responses")
+        return self._spread(responses) if self._is_small(responses) else thin_out_hot_matches(responses)
+
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def _is_small(self, rows: DataFrame) -> bool:
+        return 2 * rows.rdd.getNumPartitions() <= self.spark.sparkContext.defaultParallelism
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.spark.sparkContext.defaultParallelism)

@@ -19,6 +19,6 @@ def archive_matches(responses: DataFrame, archive: MatchArchive) -> DataStreamWr
     def store(batch: DataFrame, _: int) -> None:
         with cached(documents_and_rejects(parse_matches(batch, statistics=()))) as fetches:
             report_unusable(match=fetches)
-            archive.add(fetches.where(is_usable()), run_no)
+            archive.add(fetches.where(is_usable()), run_no, is_batch=True)
 
     return responses.writeStream.foreachBatch(store)

@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from matchlens.operators import metrics
 from matchlens.operators.quantiles import sketched_quantiles
