@@ -22,6 +22,8 @@ from matchlens.workspace import checkpoint
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 1_000_000
 MIN_LEAF_ROWS = 20
+# Until a checkpoint cuts the lineage, every task is sent all the trees since the last one.
+TREES_PER_CHECKPOINT = 3
 
 _INVERSE = "_inverse"
 _COLUMNS = {
@@ -85,7 +87,7 @@ class Boosting:
             featureSubsetStrategy="all" if self.colsample_bytree == 1 else str(self.colsample_bytree),
             minInfoGain=8 * self.gamma / row_count,
             minInstancesPerNode=_leaf_rows(row_count),
-            checkpointInterval=4,
+            checkpointInterval=TREES_PER_CHECKPOINT,
         )
 
 

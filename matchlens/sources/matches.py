@@ -13,7 +13,7 @@ from matchlens.workspace import checkpoint
 
 HOT_FROM_FETCHES = 2000
 MAX_HOT_MATCHES = 500
-PROBES = 4
+PROBES = 8
 
 ACTIVITY_STATISTICS = ("damageDealt", "timeSurvived")
 SETTINGS_KEY = "pipeline_settings"

@@ -4,7 +4,6 @@ import csv
 import json
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from matchlens.operators import features
@@ -60,14 +59,19 @@ def test_written_training_documents_feed_the_trainer(spark, odd_dir, tmp_path):
     assert not any("banned" in line for line in lines)
 
 
-@pytest.mark.parametrize("split_bytes", ["16", "128m"])
-def test_population_files_read_from_a_folder_however_they_are_split(spark, odd_dir, tmp_path, caplog, split_bytes):
-    folder = write_files(Tables(spark, odd_dir)["population_files"], tmp_path, "csv")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+def test_a_large_population_file_is_split_and_keeps_its_header(spark, tmp_path):
+    lines = (f"account-{number:040d},{number}\n" for number in range(3000))
+    (tmp_path / "large.csv").write_text("playerId,kills\n" + "".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
     try:
-        rows = read_population_folder(spark, folder)
+        rows = read_population_folder(spark, str(tmp_path))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tuples(rows.select("kills")) == [(number,) for number in range(3000)]
+
+
+def test_population_files_read_from_a_folder(spark, odd_dir, tmp_path, caplog):
+    rows = read_population_folder(spark, write_files(Tables(spark, odd_dir)["population_files"], tmp_path, "csv"))
     assert "Skipped 2 lines with the wrong number of cells" in caplog.text
     assert "heals is absent from the header of 2 files" in caplog.text
     with_kills = rows.dropna(subset="kills").select("playerId", "banned", "kills")
