@@ -4,13 +4,14 @@ import math
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Params
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.errors import ModelError
@@ -152,11 +153,12 @@ class Detector:
         if count == self.classifier.getNumTrees:
             return self
         # Only MLlib's Scala API can build an ensemble from given trees.
-        jvm, whole = SparkSession.active()._jvm, self.classifier._java_obj
-        trees, weights = (jvm.java.util.Arrays.copyOf(part, count) for part in (whole.trees(), whole.treeWeights()))
-        shorter = GBTClassificationModel(
-            jvm.org.apache.spark.ml.classification.GBTClassificationModel(whole.uid(), trees, weights)
-        )
+        gateway, whole = SparkContext._gateway, self.classifier._java_obj
+        ml = gateway.jvm.org.apache.spark.ml
+        trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
+        gateway.jvm.System.arraycopy(whole.trees(), 0, trees, 0, count)
+        weights = gateway.jvm.java.util.Arrays.copyOf(whole.treeWeights(), count)
+        shorter = GBTClassificationModel(ml.classification.GBTClassificationModel(whole.uid(), trees, weights))
         return Detector(PipelineModel([*self.pipeline.stages[:-1], _with_columns(shorter)]))
 
     def loss_per_tree(self, prepared: DataFrame) -> list[float]:

@@ -43,7 +43,8 @@ SELECT {_PREPARE} FROM (
 WHERE {_TRAINABLE}"""
 
 EXPORT_POPULATION_BASELINE = f"""{_TRAINING}
-SELECT nullif(playerId, '') AS playerId, banned, {each("#::double AS #")} FROM labelled WHERE {_TRAINABLE}"""
+SELECT nullif(playerId, '') AS playerId, banned, {each("if(isnan(#::double), NULL, #::double) AS #")}
+FROM labelled WHERE {_TRAINABLE}"""
 
 LABEL_AND_UNION = f"{_TRAINING} SELECT * FROM labelled"
 

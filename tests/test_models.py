@@ -1,5 +1,7 @@
 """Delivered and trained models. The trainers run with few trees here; their steps are the same with many."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -182,8 +184,10 @@ def test_the_first_of_equally_good_candidates_is_best():
 
 
 def test_search_refits_the_best_candidate(spark, medium_dir, tmp_path):
-    stump, deeper = training.random_search(spark, medium_dir, str(tmp_path / "model"), CANDIDATES).collect()
-    assert (stump.is_best, deeper.is_best) == (False, True) and deeper.mean_auc > stump.mean_auc > 0.5
+    candidates = [*CANDIDATES, replace(CANDIDATES[1], n_estimators=1)]
+    stump, deeper, shorter = training.random_search(spark, medium_dir, str(tmp_path / "model"), candidates).collect()
+    assert (stump.is_best, deeper.is_best, shorter.is_best) == (False, True, False)
+    assert deeper.mean_auc > shorter.mean_auc > stump.mean_auc > 0.5
     assert deeper.mean_auc == pytest.approx((deeper.auc_0 + deeper.auc_1 + deeper.auc_2) / 3)
     assert Detector.load(str(tmp_path / "model")).classifier.getNumTrees == deeper.n_estimators
 
