@@ -9,23 +9,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\r\n"
+_ENVELOPE = "closed boolean, damaged string"
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
-def _unwrap(envelope: Column) -> Column:
-    whole = envelope["closed"] & envelope["damaged"].isNull() & (F.size(envelope["items"]) == 1)
-    return F.when(whole, envelope["items"])
-
-
 def parse_as_list(text: Column, ddl: str) -> Column:
-    """An array of the one value in ``text``, or null unless it is one whole JSON value of type ``ddl``."""
+    """An array of the one value in ``text``, or null unless it is one whole JSON value shaped like ``ddl``.
+
+    A field of an unexpected type becomes null. Only text with such a field is read again, to check its syntax.
+    """
     enveloped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    envelope = F.from_json(enveloped, f"items array<{ddl}>, closed boolean, damaged string", _OPTIONS)
-    return F.transform(F.array(envelope), _unwrap)[0]
+    is_well_formed = F.from_json(enveloped, _ENVELOPE, _OPTIONS)["damaged"].isNull()
+
+    def unwrap(envelope: Column) -> Column:
+        whole = envelope["closed"].eqNullSafe(True) & (envelope["damaged"].isNull() | is_well_formed)
+        return F.when(whole & (F.size(envelope["items"]) == 1), envelope["items"])
+
+    return F.transform(F.array(F.from_json(enveloped, f"items array<{ddl}>, {_ENVELOPE}", _OPTIONS)), unwrap)[0]
 
 
 def parse_whole(text: Column, ddl: str) -> Column:
-    """``text`` as a value of type ``ddl``, or null unless it is one whole JSON value of that type."""
+    """The one value in ``text``, or null; see :func:`parse_as_list`."""
     return F.get(parse_as_list(text, ddl), 0)
 
 

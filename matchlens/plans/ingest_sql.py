@@ -41,7 +41,7 @@ documents AS (SELECT file_id, cohort, {unnested("docs", "doc", "doc_pos")} FROM
 items AS (SELECT *, {unnested("json_extract(doc, '$.participants[*]')", place="pos")} FROM documents)
 SELECT file_id, doc_pos, pos, (cohort = 'banned')::int AS banned, {from_json("$")} FROM items"""
 
-_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+_NUMBER = r"[+-]?\d+(\.\d+)?([eE][+-]?\d+)?"
 
 READ_POPULATION_FILES = rf"""
 WITH lines AS (

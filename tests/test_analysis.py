@@ -1,5 +1,7 @@
 """Results worked out by hand, which hold the jobs and their SQL statements to the same reading of the rules."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from matchlens.operators.anomalies import drop_outliers, flag_in_small_groups
 from matchlens.operators.percentiles import percentile_ranks
 from matchlens.plans import evaluation, exploration, exploration_sql, ingest, players
 from matchlens.schema import PLAYER
-from tests.builders import NAN, stats
+from tests.builders import NAN, response, stats
 from tests.odd_tables import BAD_BODIES, SLASHED_NAME
 from tests.support import assert_matches_sql, tuples
 
@@ -36,6 +38,15 @@ def test_the_latest_document_decides_name_and_ban(spark, odd_dir):
     ]
 
 
+def test_a_field_of_another_type_costs_only_that_field(spark, make_tables):
+    roster = {"type": "roster", "attributes": {"stats": [1, 2]}}
+    participant = {"type": "participant", "attributes": {"stats": stats("a", assists="many", kills=4)}}
+    body = json.dumps({"data": [], "included": [roster, participant]})
+    data_dir = make_tables(match_responses=[response(1, body, match_id="m")])
+    rows = ingest.match_participants(spark, data_dir).select("item_pos", "gameMode", "playerId", "assists", "kills")
+    assert tuples(rows) == [(1, None, "a", None, 4)]
+
+
 def test_the_cap_of_fifty_comes_before_the_filters(spark, odd_dir):
     history = players.player_history(spark, odd_dir).where("playerId = 'long'")
     assert tuples(history.select("match_pos", "match_id")) == [(49, "long49")]

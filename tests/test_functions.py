@@ -63,7 +63,7 @@ def test_only_one_whole_object_counts_as_json(spark):
     whole = ["{}", ' {"a": [1, {"b": "}"}]}\r\n']
     # Deliberately damaged text, made up for the test.
     damaged = [None, "", "null", "[{}]", "3", '"x"', '{"a": 1', '{"a": 1,}']
-    damaged += ["{} x", "{}{}", "{}, {}", '{}, "b": 1', "{}]"]
+    damaged += ['{"a": tru}', '{"a": [1,}', "{} x", "{}{}", "{}, {}", '{}, "b": 1', "{}]"]
     assert apply(spark, "x string", is_json_object, whole + damaged) == [True] * 2 + [False] * len(damaged)
 
 

@@ -25,7 +25,7 @@ def test_the_verdict_scans_each_table_once_and_stays_in_the_jvm(spark, small_dir
 
 
 def test_each_body_is_parsed_once(spark, small_dir):
-    assert physical_plan(players.player_history(spark, small_dir)).count("from_json") == 2
+    assert physical_plan(players.player_history(spark, small_dir)).count("from_json(StructField(items") == 2
 
 
 def test_failed_fetches_are_dropped_in_the_scan(spark, small_dir):
