@@ -9,33 +9,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\r\n"
-_ENVELOPE = "closed boolean, damaged string"
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
-def parse_as_list(text: Column, ddl: str) -> Column:
-    """An array of the one value in ``text``, or null unless it is one whole JSON value shaped like ``ddl``.
+def _read_enveloped(column: str, *fields: str) -> str:
+    """SQL that parses the column's text as the only element of an envelope's ``items``."""
+    ddl = ", ".join([*fields, "closed boolean", "damaged string"])
+    options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damaged')"
+    return f"""from_json('{{"items":[' || `{column}` || '],"closed":true}}', '{ddl}', {options})"""
 
-    A field of an unexpected type becomes null. Only text with such a field is read again, to check its syntax.
-    """
-    enveloped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    is_well_formed = F.from_json(enveloped, _ENVELOPE, _OPTIONS)["damaged"].isNull()
 
-    def unwrap(envelope: Column) -> Column:
-        whole = envelope["closed"].eqNullSafe(True) & (envelope["damaged"].isNull() | is_well_formed)
-        return F.when(whole & (F.size(envelope["items"]) == 1), envelope["items"])
+def parse_as_list(column: str, ddl: str) -> Column:
+    """An array of the one value in the column, or null unless it is one whole JSON value shaped like ``ddl``.
 
-    return F.transform(F.array(F.from_json(enveloped, f"items array<{ddl}>, {_ENVELOPE}", _OPTIONS)), unwrap)[0]
+    A field of an unexpected type becomes null. Only text with such a field is read again, to check its syntax.
+    """
+    is_well_formed = f"parsed.damaged IS NULL OR {_read_enveloped(column)}.damaged IS NULL"
+    is_whole = f"parsed.closed IS TRUE AND size(parsed.items) = 1 AND ({is_well_formed})"
+    parsed = _read_enveloped(column, f"items array<{ddl}>")
+    return F.expr(f"transform(array({parsed}), parsed -> if({is_whole}, parsed.items, NULL))[0]")
 
 
-def parse_whole(text: Column, ddl: str) -> Column:
-    """The one value in ``text``, or null; see :func:`parse_as_list`."""
-    return F.get(parse_as_list(text, ddl), 0)
+def parse_whole(column: str, ddl: str) -> Column:
+    """The one value in the column, or null; see :func:`parse_as_list`."""
+    return F.get(parse_as_list(column, ddl), 0)
 
 
-def is_json_object(text: Column) -> Column:
-    """True if ``text`` is one whole JSON object, whatever it holds."""
-    return parse_whole(text, "struct<>").isNotNull()
+def is_json_object(column: str) -> Column:
+    """True if the column is one whole JSON object, whatever it holds."""
+    return parse_whole(column, "struct<>").isNotNull()
 
 
 def append_key(document: Column, key: str, json_value: Column) -> Column:

@@ -25,7 +25,7 @@ from matchlens.streaming.arrivals import drain, read_arrivals, replay
 from matchlens.streaming.players import track_players
 from matchlens.streaming.requests import ANSWER_SCHEMA, answer_summaries
 from matchlens.streaming.risk import RiskBook
-from matchlens.streaming.scoring import SCORE_SCHEMA, score_responses
+from matchlens.streaming.scoring import SCORE_SCHEMA, score_matches
 from matchlens.workspace import new_folder, stage
 
 
@@ -66,12 +66,9 @@ def stream_score_matches(
     tables = Tables(spark, data_dir)
     output = output or new_folder(spark, "stream")
     models = load_ensembles(tables["model_nodes"])
-
-    def append_scores(responses: DataFrame) -> DataStreamWriter:
-        return score_responses(responses, models).writeStream.format("parquet").option("path", f"{output}/scores")
-
-    _follow(tables, "match_responses", append_scores, output, landing)
-    return spark.read.schema(SCORE_SCHEMA).parquet(f"{output}/scores")
+    scores = AppendTable(spark, f"{output}/scores", SCORE_SCHEMA)
+    _follow(tables, "match_responses", lambda responses: score_matches(responses, models, scores), output, landing)
+    return scores.read().drop("commit_no")
 
 
 def stream_player_risk(

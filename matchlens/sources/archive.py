@@ -72,7 +72,7 @@ def read_match_files(spark: SparkSession, folder: str, platform: str) -> DataFra
 
 def parse_archive(archive: DataFrame, statistics: Sequence[str] = STATISTICS) -> DataFrame:
     """Add ``is_readable`` and, for readable bodies, ``gameMode``, ``participants`` and ``settings``."""
-    parsed = with_costly_column(archive, "document", parse_whole(F.col("body"), match_type(statistics)))
+    parsed = with_costly_column(archive, "document", parse_whole("body", match_type(statistics)))
     readable = F.col("document.included").isNotNull()
     parsed = parsed.withColumns({"is_readable": readable, "document": F.when(readable, F.col("document"))})
     return with_match_fields(parsed).withColumn("settings", F.col("document")[SETTINGS_KEY]).drop("document")

@@ -23,11 +23,11 @@ def parse_responses(responses: DataFrame, ddl: str, main_array: str) -> DataFram
     ``ddl`` is parsed a second time, to tell the last two apart.
     """
     answered = F.col("http_status").eqNullSafe(200)
-    parsed = with_costly_column(responses, "document", F.when(answered, parse_whole(F.col("body"), ddl)))
+    parsed = with_costly_column(responses, "document", F.when(answered, parse_whole("body", ddl)))
     usable = answered & F.col("document")[main_array].isNotNull()
     fault = (
         F.when(~answered, "http_error")
-        .when(is_json_object(F.col("body")), "missing_field")
+        .when(is_json_object("body"), "missing_field")
         .otherwise("malformed")
     )
     return parsed.withColumns({"usable": usable, "reason": F.when(~usable, fault)})

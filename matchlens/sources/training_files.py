@@ -18,10 +18,9 @@ DOCUMENT_TYPE = f"struct<participants: array<{participant_type()}>>"
 
 def parse_training_files(files: DataFrame) -> DataFrame:
     """Replace ``content``, one document or an array of them, by ``documents``: null if it does not parse."""
-    content = F.col("content")
-    many = parse_whole(content, f"array<{DOCUMENT_TYPE}>")
-    is_array = F.btrim(content, F.lit(WHITE_SPACE)).startswith("[")
-    documents = F.when(is_array, many).otherwise(parse_as_list(content, DOCUMENT_TYPE))
+    many = parse_whole("content", f"array<{DOCUMENT_TYPE}>")
+    is_array = F.btrim("content", F.lit(WHITE_SPACE)).startswith("[")
+    documents = F.when(is_array, many).otherwise(parse_as_list("content", DOCUMENT_TYPE))
     return with_costly_column(files, "documents", documents).drop("content")
 
 

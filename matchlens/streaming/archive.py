@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from matchlens.sources.archive import MatchArchive
 from matchlens.sources.matches import documents_and_rejects, parse_matches
 from matchlens.sources.responses import is_usable, report_unusable
-from matchlens.workspace import cached
+from matchlens.workspace import checkpoint
 
 
 def archive_matches(responses: DataFrame, archive: MatchArchive) -> DataStreamWriter:
@@ -17,8 +17,8 @@ def archive_matches(responses: DataFrame, archive: MatchArchive) -> DataStreamWr
     run_no = archive.next_run_no()
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(documents_and_rejects(parse_matches(batch, statistics=()))) as fetches:
-            report_unusable(match=fetches)
-            archive.add(fetches.where(is_usable()), run_no, is_batch=True)
+        fetches = checkpoint(documents_and_rejects(parse_matches(batch, statistics=())))
+        report_unusable(match=fetches)
+        archive.add(fetches.where(is_usable()), run_no, is_batch=True)
 
     return responses.writeStream.foreachBatch(store)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from matchlens.operators.joins import prefilter
+from matchlens.sources.commits import AppendTable
 from matchlens.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1000
@@ -14,11 +16,22 @@ DELIVERIES = 3
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The stream of rows that arrive in ``folder``, with the schema of the named table.
+    """The rows that arrive in ``folder``, with the named table's schema. A backlog comes in bounded batches."""
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
 
-    Batches are bounded, so neither a backlog nor a hot key can overwhelm one of them.
+def ids_seen_before(batch: DataFrame, written: AppendTable, key: str) -> DataFrame:
+    """Ids that ``written`` holds, among them all that the batch repeats.
+
+    A repeat can arrive arbitrarily late, so no watermark could ever clear a state store of ids. The output serves as
+    that record instead, which also makes a replayed batch harmless. Ids grow with arrival, so the batch's range of
+    ids lets the scan skip older files.
     """
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    ids = written.read().select(key)
+    if not written.commits():
+        return ids
+    first, last = batch.agg(F.min(key), F.max(key)).first()
+    return prefilter(ids.where(F.col(key).between(first, last)), batch, key).distinct()
 
 
 def drain(job: DataStreamWriter, progress: str) -> None:

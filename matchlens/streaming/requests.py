@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from matchlens.operators.joins import prefilter
 from matchlens.operators.requests import attach_answers, distinct_requests, status
 from matchlens.sources.commits import AppendTable
-from matchlens.workspace import cached
+from matchlens.streaming.arrivals import ids_seen_before
+from matchlens.workspace import checkpoint
 
 ANSWER_SCHEMA = (
     "request_id bigint, playerId string, status string, match_count bigint, boosted_avg_prediction double, "
@@ -16,18 +17,12 @@ ANSWER_SCHEMA = (
 
 
 def answer_summaries(requests: DataFrame, summaries: DataFrame, answers: AppendTable) -> DataStreamWriter:
-    """Append an answer to each new summary request; ``summaries`` holds one row per platform and name.
+    """Append an answer to each new summary request; ``summaries`` holds one row per platform and name."""
 
-    A repeat can arrive arbitrarily late, so there is no watermark; the state is one id per request. Each batch
-    is committed under its own number, so a replayed one is not written twice.
-    """
+    def answer(batch: DataFrame, _: int) -> None:
+        answered = ids_seen_before(batch, answers, "request_id")
+        fresh = checkpoint(distinct_requests(batch, "summary").join(answered, "request_id", "left_anti"))
+        replies = attach_answers(fresh, prefilter(summaries, fresh, "player_name"))
+        answers.append(replies.select("*", status(F.col("match_count").isNotNull())))
 
-    def answer(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            # This reads the batch, which Spark needs in order to save the ids, also when it is a replay.
-            asked_for = prefilter(summaries, batch, "player_name")
-            if batch_no >= answers.next_number():
-                answered = attach_answers(batch, asked_for)
-                answers.append(answered.select("*", status(F.col("match_count").isNotNull())), batch_no)
-
-    return distinct_requests(requests, "summary").writeStream.foreachBatch(answer)
+    return requests.writeStream.foreachBatch(answer)

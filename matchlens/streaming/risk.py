@@ -22,7 +22,7 @@ from matchlens.sources.matches import (
     parse_matches,
     participant_rows,
 )
-from matchlens.workspace import cached
+from matchlens.workspace import checkpoint
 
 _RESPONSE = ("match_id", "fetched_at", "response_id", "platform")
 _LEDGER_SCHEMA = (
@@ -54,22 +54,22 @@ class RiskBook:
 
     def record(self, responses: DataFrame) -> None:
         """Enter the responses that are their match's earliest so far into the ledger."""
-        arrived = earliest_documents(keep_active_squad(parse_matches(responses)), [*_RESPONSE[1:], "participants"])
-        with cached(arrived):
-            entries = prefilter(self._ledger.read(), arrived, "match_id")
-            counted = entries.where(F.col("sign") == 0).groupBy("match_id").agg(F.min(fetch_order()).alias("counted"))
-            earlier = arrived.join(counted, "match_id", "left").where(
-                F.col("counted").isNull() | (fetch_order() < F.col("counted"))
-            )
-            replaced = earlier.select("match_id", "counted.response_id")
-            taken_back = entries.where(F.col("sign") == 1).join(replaced, replaced.columns, "left_semi")
-            players = participant_rows(earlier, *_RESPONSE).where(F.col("playerId").isNotNull())
-            added = self._model.score(players, "probability").select(*_RESPONSE, "playerId", "probability")
-            self._ledger.append(
-                added.withColumn("sign", F.lit(1))
-                .unionByName(taken_back.select(*added.columns, F.lit(-1).alias("sign")))
-                .unionByName(earlier.select(*_RESPONSE, F.lit(0).alias("sign")), allowMissingColumns=True)
-            )
+        parsed = keep_active_squad(parse_matches(responses))
+        arrived = checkpoint(earliest_documents(parsed, [*_RESPONSE[1:], "participants"]))
+        entries = prefilter(self._ledger.read(), arrived, "match_id")
+        counted = entries.where(F.col("sign") == 0).groupBy("match_id").agg(F.min(fetch_order()).alias("counted"))
+        earlier = arrived.join(counted, "match_id", "left").where(
+            F.col("counted").isNull() | (fetch_order() < F.col("counted"))
+        )
+        replaced = earlier.select("match_id", "counted.response_id")
+        taken_back = entries.where(F.col("sign") == 1).join(replaced, replaced.columns, "left_semi")
+        players = participant_rows(earlier, *_RESPONSE).where(F.col("playerId").isNotNull())
+        added = self._model.score(players, "probability").select(*_RESPONSE, "playerId", "probability")
+        self._ledger.append(
+            added.withColumn("sign", F.lit(1))
+            .unionByName(taken_back.select(*added.columns, F.lit(-1).alias("sign")))
+            .unionByName(earlier.select(*_RESPONSE, F.lit(0).alias("sign")), allowMissingColumns=True)
+        )
 
     def settle(self) -> None:
         """Bring the totals up to the ledger, rewriting only the players that each commit touches."""

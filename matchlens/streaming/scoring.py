@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from matchlens.functions.scores import probability_of, risk_tier
-from matchlens.functions.values import is_squad
 from matchlens.operators.scoring import Scorer, score_rows
+from matchlens.sources.commits import AppendTable
 from matchlens.sources.matches import keep_active_squad, parse_matches, participant_rows
 from matchlens.sources.responses import is_usable
+from matchlens.streaming.arrivals import ids_seen_before
 
 SCORE_SCHEMA = (
     "response_id bigint, item_pos int, match_id string, platform string, playerId string, "
@@ -17,20 +18,18 @@ SCORE_SCHEMA = (
 )
 
 
-def score_responses(responses: DataFrame, models: Mapping[str, Scorer]) -> DataFrame:
-    """Probabilities and tiers for the active squad participants of each distinct usable response.
-
-    A repeat can arrive arbitrarily late, so there is no watermark; the state is one id per squad response.
-    """
+def score_matches(responses: DataFrame, models: Mapping[str, Scorer], scores: AppendTable) -> DataStreamWriter:
+    """Append probabilities and tiers for the active squad participants of each new usable response."""
     columns = ("response_id", "match_id", "platform")
-    squad = parse_matches(responses).where(is_usable() & is_squad(F.col("gameMode")))
-    fresh = keep_active_squad(squad).select(*columns, "participants").dropDuplicates(["response_id"])
-    return score_rows(participant_rows(fresh, *columns), models).select(
-        "response_id",
-        "item_pos",
-        "match_id",
-        "platform",
-        "playerId",
-        *map(probability_of, models),
-        *(risk_tier(probability_of(model)).alias(f"{model}_tier") for model in models),
-    )
+
+    def score(batch: DataFrame, _: int) -> None:
+        fresh = (
+            keep_active_squad(parse_matches(batch).where(is_usable()))
+            .select(*columns, "participants")
+            .dropDuplicates(["response_id"])
+            .join(ids_seen_before(batch, scores, "response_id"), "response_id", "left_anti")
+        )
+        scored = score_rows(participant_rows(fresh, *columns), models)
+        scores.append(scored.withColumns({f"{model}_tier": risk_tier(probability_of(model)) for model in models}))
+
+    return responses.writeStream.foreachBatch(score)

@@ -3,8 +3,6 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,12 +50,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once. Unlike :func:`stage`, this keeps their partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lost partitions are computed again from their source."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -64,7 +64,8 @@ def test_only_one_whole_object_counts_as_json(spark):
     # Deliberately damaged text, made up for the test.
     damaged = [None, "", "null", "[{}]", "3", '"x"', '{"a": 1', '{"a": 1,}']
     damaged += ['{"a": tru}', '{"a": [1,}', "{} x", "{}{}", "{}, {}", '{}, "b": 1', "{}]"]
-    assert apply(spark, "x string", is_json_object, whole + damaged) == [True] * 2 + [False] * len(damaged)
+    verdicts = apply(spark, "x string", lambda _: is_json_object("x"), whole + damaged)
+    assert verdicts == [True] * 2 + [False] * len(damaged)
 
 
 def test_setting_a_key_keeps_the_rest_of_the_document(spark):

@@ -18,6 +18,7 @@ from tests.support import assert_matches_sql, run_sql, tuples
 ARCHIVED_IDS = f"SELECT match_id, origin FROM ({collection_sql.MERGE_MATCH_ARCHIVE})"
 STREAMS = {
     streams.stream_archive_matches: ("match_responses", ARCHIVED_IDS),
+    streams.stream_score_matches: ("match_responses", streams_sql.STREAM_SCORE_MATCHES),
     streams.stream_player_risk: ("match_responses", streams_sql.STREAM_PLAYER_RISK),
     streams.stream_current_players: ("player_responses", streams_sql.STREAM_CURRENT_PLAYERS),
     streams.stream_answer_requests: ("lookup_requests", streams_sql.STREAM_ANSWER_REQUESTS),
@@ -54,12 +55,6 @@ def test_a_batch_that_is_stopped_after_writing_is_replayed_without_harm(spark, o
     assert_matches_sql(result.select(run_sql(statement, odd_dir).column_names), statement, odd_dir)
 
 
-def test_a_response_repeated_after_a_restart_is_scored_once(spark, odd_dir, tmp_path):
-    for _ in deliveries("match_responses", tmp_path / "in"):
-        scores = streams.stream_score_matches(spark, odd_dir, str(tmp_path / "out"), str(tmp_path / "in"))
-    assert_matches_sql(scores, streams_sql.STREAM_SCORE_MATCHES, odd_dir)
-
-
 def test_the_streamed_archive_holds_usable_responses(spark, medium_dir):
     archive = streams.stream_archive_matches(spark, medium_dir)
     assert_matches_sql(archive.drop("response_id"), ARCHIVED_IDS, medium_dir)
