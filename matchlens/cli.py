@@ -105,8 +105,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        lines = (f"{name:28} {inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs().items())
+        print("".join(lines), end="")
         return
     if args.command == "run" and args.output and "output" not in inspect.signature(jobs()[args.job]).parameters:
         parser.error(f"{args.job} writes nothing of its own; use --result to keep its rows")

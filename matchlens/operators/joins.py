@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 100_000
@@ -10,6 +10,12 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def _fingerprint(keys: Sequence[str], typed_like: DataFrame) -> Column:
+    """A hash of the keys that is the same on both sides of a join, even if their integer widths differ."""
+    types = dict(typed_like.dtypes)
+    return F.xxhash64(*(F.col(name).try_cast(types[name]) for name in keys))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -25,7 +31,7 @@ def salted_join(
     straight from an aggregate. The broadcast holds two numbers for each of the :data:`MAX_HOT_KEYS` hottest
     keys; any other key has under 0.01% of the rows and is joined unsalted. ``facts`` is read twice.
     """
-    fingerprint = F.xxhash64(*keys)
+    fingerprint = _fingerprint(keys, facts)
     hot_keys = F.broadcast(
         facts.groupBy(fingerprint.alias("_key"))
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
@@ -35,7 +41,7 @@ def salted_join(
     )
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(rows: DataFrame, salt) -> DataFrame:
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.withColumn("_key", fingerprint).join(hot_keys, "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
@@ -52,5 +58,6 @@ def prefilter(rows: DataFrame, wanted: DataFrame, *keys: str, max_keys: int = MA
     """
     if wanted.count() > max_keys:
         return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    fingerprint = _fingerprint(keys, rows)
+    hashes = F.broadcast(wanted.select(fingerprint.alias("_wanted")))
+    return rows.join(hashes, fingerprint == F.col("_wanted"), "left_semi")

@@ -106,7 +106,8 @@ class CollectorRun:
         first_ids = documents.select("match_id").orderBy("match_id").limit(count)
         documents = documents.join(F.broadcast(first_ids), "match_id")
         settings = F.struct(*(F.lit(getattr(self._options, name)).alias(name) for name in CHOICES))
-        self.stored += self._archive.add(documents.withColumn("settings", settings), self.run_no).count()
+        added = self._archive.add(documents.withColumn("settings", settings), self.run_no, is_batch=True)
+        self.stored += added.count()
 
 
 def _stamps(stored: DataFrame) -> DataFrame:

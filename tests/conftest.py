@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -50,3 +51,24 @@ def make_tables(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def odd_dir(make_tables):
     return make_tables(**odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(make_tables):
+    return make_tables()
+
+
+@pytest.fixture(scope="module")
+def job_results(request, spark):
+    """Futures of the rows for each (job, tables) case of a module. Small jobs mostly wait, so they run side by side."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(job, data_dir):
+        return job(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["job"], case["tables"]): pool.submit(run, case["job"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)

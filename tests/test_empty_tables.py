@@ -24,11 +24,7 @@ NEED_BOTH_CLASSES = (datasets.balance_training_set, datasets.split_leakage_audit
 JOBS = [job for job in cli.jobs().values() if job.__module__ != training.__name__ and job not in NEED_BOTH_CLASSES]
 
 
-@pytest.fixture(scope="module")
-def empty_dir(make_tables):
-    return make_tables()
-
-
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_empty_tables(spark, empty_dir, job):
-    assert len(job(spark, empty_dir).collect()) == FIXED_ROWS.get(job.__name__, 0)
+def test_empty_tables(job_results, job, tables):
+    assert job_results[job, tables].result().num_rows == FIXED_ROWS.get(job.__name__, 0)

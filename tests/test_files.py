@@ -6,9 +6,12 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from matchlens.functions.values import is_active, is_squad
 from matchlens.operators import features
+from matchlens.operators.history import own_rows
 from matchlens.plans import datasets, ingest, players
-from matchlens.schema import STATISTICS
+from matchlens.schema import PLAYER, STATISTICS
+from matchlens.sources.players import player_table
 from matchlens.sources.population_files import read_population_folder
 from matchlens.sources.reports import read_reports
 from matchlens.sources.tables import Tables
@@ -39,6 +42,14 @@ def test_match_documents_keep_their_raw_text(spark, odd_dir):
     assert documents.exceptAll(Tables(spark, odd_dir)["match_responses"].select(documents.columns)).isEmpty()
 
 
+def test_histories_can_be_built_from_the_written_tables(spark, odd_dir, tmp_path):
+    participants = ingest.match_participants(spark, odd_dir)
+    ingest.current_players(spark, odd_dir, str(tmp_path))
+    active = participants.where(is_squad(F.col("gameMode")) & is_active(F.col("damageDealt"), F.col("timeSurvived")))
+    history = own_rows(player_table(spark, str(tmp_path)).read().select(*PLAYER, "match_ids"), active.drop("platform"))
+    assert_same_rows(history, players.player_history(spark, odd_dir))
+
+
 def test_training_files_read_from_a_folder(spark, odd_dir, tmp_path, caplog):
     folder = write_files(Tables(spark, odd_dir)["training_files"], tmp_path, "json")
     rows = features.flatten_participants(read_training_documents(spark, folder), 0)

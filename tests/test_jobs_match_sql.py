@@ -88,6 +88,5 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+def test_job_matches_sql(request, job_results, job, tables):
+    assert_matches_sql(job_results[job, tables].result(), STATEMENTS[job], request.getfixturevalue(tables))
