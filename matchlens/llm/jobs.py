@@ -13,7 +13,7 @@ from matchlens.llm.quality import score_quality, train_quality_model
 from matchlens.llm.tables import read_table, spread, word_count
 from matchlens.llm.token_counts import WordPieces, count_tokens
 from matchlens.llm.token_files import read_token_files, write_token_files
-from matchlens.llm.tokenizing import ids_crc32, tokenizer_file
+from matchlens.llm.tokenizing import tokenizer_file
 from matchlens.workspace import new_folder, stage
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -48,7 +48,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Pack all documents along the Hilbert curve, and list where each piece lies, with a checksum of its ids."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = pack_documents(_documents(spark, data_dir), tokenizer, PACKING_END_ID)
-    checksum = ids_crc32("ids").alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key")
 
 
@@ -68,7 +68,7 @@ def token_file_index(
     """Write all documents' token ids as Arrow shards, and list from those files where each document lies."""
     folder, tokenizer = output or new_folder(spark, "token-files"), tokenizer_file(FILE_TOKENIZER, tokenizer_dir)
     write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, FILE_END_ID)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -5,20 +5,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.llm.batches import as_binary, as_lists, offsets_of, owners, ranges, raw_values, slices
 from matchlens.llm.hilbert import hilbert_keys
 from matchlens.llm.tables import id_and_text
-from matchlens.llm.tokenizing import ENCODE_BYTES, SharedTokenizer
+from matchlens.llm.tokenizing import ENCODE_BYTES, ID_TYPE, SharedTokenizer
 from matchlens.operators.ordering import running_totals
 from matchlens.workspace import new_folder
 
 SEQUENCE_LENGTH = 1024
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
-    "curve_key bigint, doc_position bigint, ids array<int>"
+    "curve_key bigint, doc_position bigint, ids binary"
 )
 
 
@@ -48,11 +49,13 @@ def pack_documents(
 ) -> DataFrame:
     """Lay all documents end to end in curve order, cut every ``length`` ids, and return the pieces.
 
-    A piece holds the ``length`` ``ids`` of its document from ``start`` on, and lies at ``offset`` in the sequence
-    ``sequence_id``. All sequences but the last are full. Only keys and token counts are range-sorted; the ids are
-    computed once and shuffled once. Equal keys go by ``doc_id``, null first, and the result does not depend on
-    the partitions. A null or empty text is just ``end_id``. Repeated rows are each packed, and differ in
-    ``doc_position``, the number of ids before the document. Other columns are ignored.
+    A piece holds ``length`` ids of its document from ``start`` on, as little-endian 32-bit integers in ``ids``, and
+    lies at ``offset`` in the sequence ``sequence_id``. All sequences but the last are full. Only keys and token
+    counts are range-sorted; the ids are computed once and shuffled once.
+
+    Equal keys go by ``doc_id``, null first, and the result does not depend on the partitions. A null or empty text
+    is just ``end_id``. Repeated rows are each packed, and differ in ``doc_position``, the number of ids before the
+    document. Other columns are ignored, and no documents give no pieces.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_path)
@@ -97,19 +100,25 @@ def _pieces(documents: pa.RecordBatch, id_type: np.dtype, length: int) -> pa.Rec
             "offset": first - sequence * length,
             "curve_key": documents["curve_key"].take(document),
             "doc_position": begin[document],
-            "ids": as_lists(ids, offsets_of(sizes)),
+            "ids": as_binary(ids.astype(ID_TYPE), offsets_of(sizes)),
         }
     )
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """One row per sequence: ``input_ids`` padded to ``length``, ``n_tokens``, and its pieces' ids and offsets."""
+
+    def join_and_pad(parts: pa.Array) -> pa.Array:
+        ids, offsets = raw_values(pc.binary_join(parts, b""), ID_TYPE)
+        padded = np.full((len(parts), length), pad_id, np.int32)
+        padded[np.arange(length) < np.diff(offsets)[:, None]] = ids
+        return as_lists(padded.ravel(), length * np.arange(len(offsets)))
+
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("n_tokens"))
-    padding = F.array_repeat(F.lit(pad_id), (length - F.col("n_tokens")).cast("int"))
     return sequences.select(
         "sequence_id",
-        F.concat(F.flatten("pieces.ids"), padding).alias("input_ids"),
+        F.arrow_udf(join_and_pad, "array<int>")("pieces.ids").alias("input_ids"),
         "n_tokens",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),

@@ -22,9 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlens.llm.batches import as_lists, offsets_of, slices
+from matchlens.llm.batches import as_binary, offsets_of, slices
 from matchlens.llm.tables import id_and_text
-from matchlens.llm.tokenizing import ENCODE_BYTES, SharedTokenizer
+from matchlens.llm.tokenizing import ENCODE_BYTES, ID_TYPE, SharedTokenizer
 from matchlens.workspace import task_count, write_table
 
 SEQUENCE_LENGTH = 1024
@@ -73,7 +73,7 @@ class TokenShard:
                         "doc_id": entries.field("doc_id"),
                         "start": tokens_before + position + offsets[:-1],
                         "n_tokens": entries.field("n_tokens"),
-                        "ids": as_lists(self.tokens(position, position + offsets[-1]), offsets),
+                        "ids": as_binary(self.tokens(position, position + offsets[-1]).astype(ID_TYPE), offsets),
                     }
                 )
                 position += offsets[-1]
@@ -165,7 +165,10 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents in the shards: ``doc_id``, ``start`` (the ids of all documents before), ``n_tokens``, ``ids``."""
+    """The documents in the shards: ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
+
+    ``start`` counts the ids of all documents before, and ``ids`` holds little-endian 32-bit integers.
+    """
     uri = _uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,5 +178,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # This window sees one row per shard.
     before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest").withColumn("tokens_before", before)
-    schema = "doc_id bigint, start bigint, n_tokens bigint, ids array<int>"
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
     return manifest.repartitionById(task_count(spark), "shard").mapInArrow(read, schema)

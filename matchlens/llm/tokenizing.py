@@ -1,19 +1,18 @@
 """Encode texts with a tokenizer file of the ``tokenizers`` library."""
 
 import os
-import zlib
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from matchlens.llm.batches import as_binary, as_lists, offsets_of, raw_values
 
+# How a binary column of a result holds token ids.
+ID_TYPE = np.dtype("<u4")
 ENCODE_BYTES = 4 << 20
 KNOWN_WORDS = 500_000
 WORDS_PER_CALL = 1000
@@ -107,16 +106,4 @@ class SharedTokenizer:
 
     def id_type(self, *extra_ids: int) -> np.dtype:
         """The narrowest little-endian type that holds all ids."""
-        return np.dtype("<u2" if max(self.size - 1, *extra_ids) < 1 << 16 else "<u4")
-
-
-def ids_crc32(column: str) -> Column:
-    """The unsigned CRC-32 of an array of ids, taken over them as little-endian 32-bit integers."""
-
-    def checksums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            ids = lists.values.to_numpy().astype("<u4")
-            spans = pairwise(lists.offsets.to_numpy().tolist())
-            yield pa.array([zlib.crc32(ids[start:stop]) for start, stop in spans], pa.int64())
-
-    return F.arrow_udf(checksums, "bigint")(column)
+        return np.dtype("<u2") if max(self.size - 1, *extra_ids) < 1 << 16 else ID_TYPE

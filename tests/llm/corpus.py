@@ -5,6 +5,7 @@ import re
 import string
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 SYLLABLES = {
@@ -63,6 +64,10 @@ def bag(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
+def unpacked(ids: bytes) -> list[int]:
+    return np.frombuffer(ids, "<u4").tolist()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in ("documents", "embeddings"):

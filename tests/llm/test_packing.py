@@ -11,7 +11,7 @@ from matchlens.llm.hilbert import hilbert_keys
 from matchlens.llm.packing import assemble_sequences, pack_documents
 from matchlens.llm.tables import read_table
 from matchlens.llm.tokenizing import tokenizer_file
-from tests.llm.corpus import SYLLABLES, bag, documents, odd_rows, prose
+from tests.llm.corpus import SYLLABLES, bag, documents, odd_rows, prose, unpacked
 
 
 @pytest.fixture(scope="module")
@@ -40,14 +40,14 @@ def test_odd_rows_come_back_whole_from_full_sequences(spark, many_slices, path,
     for piece in in_order:
         ids = rebuilt[piece.doc_id, piece.doc_position]
         assert (piece.sequence_id, piece.offset) == divmod(position, 100) and piece.offset + piece.length <= 100
-        assert (piece.start, piece.length) == (len(ids), len(piece.ids))
-        ids += piece.ids
+        assert (piece.start, piece.length) == (len(ids), len(unpacked(piece.ids)))
+        ids += unpacked(piece.ids)
         position += piece.length
     assert bag((key[0], ids) for key, ids in rebuilt.items()) == bag((doc_id, ids_of(text)) for doc_id, text in rows)
     assert all(one.curve_key <= other.curve_key for one, other in pairwise(in_order))
 
     sequences = assemble_sequences(pieces, pad_id=-1, length=100).orderBy("sequence_id").collect()
-    stream = [token for piece in in_order for token in piece.ids]
+    stream = [token for piece in in_order for token in unpacked(piece.ids)]
     assert [token for row in sequences for token in row.input_ids] == stream + [-1] * (-position % 100)
 
 
