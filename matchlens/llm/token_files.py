@@ -139,10 +139,8 @@ def write_token_files(
     id_type = tokenizer.id_type(end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        encoder = None
         for batch in slices(batches, max_bytes=ENCODE_BYTES):
-            encoder = encoder or tokenizer.encoder()
-            ids, offsets = encoder.encode_documents(batch["text"], end_id)
+            ids, offsets = tokenizer.encoder().encode_documents(batch["text"], end_id)
             yield batch["doc_id"], ids.astype(id_type), offsets
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

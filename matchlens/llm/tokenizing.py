@@ -6,18 +6,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from matchlens.llm.batches import as_binary, as_lists, offsets_of, raw_values
+from matchlens.llm.batches import as_binary, as_lists, hash_strings, offsets_of, raw_values
 
 # How a binary column of a result holds token ids.
 ID_TYPE = np.dtype("<u4")
 ENCODE_BYTES = 4 << 20
-KNOWN_WORDS = 500_000
+MEMORY_BYTES = 48 << 20
+MEMORY_SLOTS = 1 << 23
 WORDS_PER_CALL = 1000
 # Made-up text with the kinds of word border at which tokenizers differ.
-_PROBE = "It's  of the end.\nNext line,\n\n 12 345 \t x; 'll  (é) größer\r\n-- y   z \n"
+_PROBE = "It's  of the end.\nNext line,\n\n 12 345 \t x; a.b 'll  (é) größer\r\n-- y   z \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,13 +28,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line feed that follows a visible character. No byte is lost."""
+    """Cut before a space or line feed that follows a visible character, and a stop or comma that follows a letter."""
     data, offsets = raw_values(texts)
-    is_visible = (data > 0x20) & (data < 0x7F)
+    before, after = data[:-1], data[1:]
+    is_visible = (before > 0x20) & (before < 0x7F)
     # No two-byte character from U+00C0 on is white space.
-    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    is_letter = (before >= ord("a")) & (before <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    is_cut[1:-1] = is_visible & ((after == ord(" ")) | (after == ord("\n")))
+    is_cut[1:-1] |= is_letter & ((after == ord(".")) | (after == ord(",")))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return as_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
@@ -50,8 +55,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._known = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._forget()
         self._by_word = self._splits_between_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,14 +64,8 @@ class Encoder:
             lists = self._encode_each(texts)
             return lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
         words, word_offsets = _cut_into_words(texts)
-        # The words that were met first are the likeliest to come again.
-        kept = min(len(self._known), KNOWN_WORDS)
-        coded = pa.concat_arrays([self._known[:kept], words]).dictionary_encode()
-        self._known = coded.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids[:kept], self._encode_each(self._known[kept:])])
-        lists = self._known_ids.take(coded.indices[kept:])
-        if self._known.nbytes > 32 * KNOWN_WORDS:
-            self._known = self._known[:0]
+        coded = words.dictionary_encode()
+        lists = self._recall(coded.dictionary).take(coded.indices)
         return lists.values.to_numpy(), lists.offsets.to_numpy()[word_offsets].astype(np.int64)
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +73,23 @@ class Encoder:
         ids, offsets = self.encode(texts)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
+        self._place_by_hash = np.zeros(MEMORY_SLOTS, np.int32)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. A hash only says where to look; a word that is not there is encoded."""
+        if self._known.nbytes + self._known_ids.nbytes > MEMORY_BYTES:
+            self._forget()
+        slots = hash_strings(words) % len(self._place_by_hash)
+        places = self._place_by_hash[slots]
+        is_new = pc.not_equal(self._known.take(places), words).to_numpy(zero_copy_only=False)
+        new = words.filter(is_new)
+        self._place_by_hash[slots[is_new]] = places[is_new] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
+        return self._known_ids.take(places)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [self._known_ids[:0]]
         for start in range(0, len(texts), WORDS_PER_CALL):
@@ -98,11 +113,14 @@ class SharedTokenizer:
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
         self.size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._shared = spark.sparkContext.broadcast((definition, {}))
 
     def encoder(self, specials_as_text: bool = False) -> Encoder:
-        """A new encoder, for one task."""
-        return Encoder(self._definition.value, specials_as_text)
+        """The worker's encoder. It lives as long as the broadcast, so its words carry over from task to task."""
+        definition, encoders = self._shared.value
+        if specials_as_text not in encoders:
+            encoders[specials_as_text] = Encoder(definition, specials_as_text)
+        return encoders[specials_as_text]
 
     def id_type(self, *extra_ids: int) -> np.dtype:
         """The narrowest little-endian type that holds all ids."""

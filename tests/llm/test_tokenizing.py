@@ -12,7 +12,7 @@ from matchlens.llm import tokenizing
 from matchlens.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, prose
 
-FRAGMENTS = [*" \n\t\r\v\x1c\x85\xa0 　.'#0aZéΣ漢🙂́", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\v\x1c\x85\xa0 　.,'#0aZéΣ漢🙂́", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=6)
 
 
@@ -35,11 +35,13 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, texts):
     assert_same_ids(*loaded(name), texts)
 
 
-@pytest.mark.parametrize("known_words", [3, 200])
-def test_forgetting_words_changes_nothing(monkeypatch, known_words):
-    monkeypatch.setattr(tokenizing, "KNOWN_WORDS", known_words)
+@pytest.mark.parametrize("limit, value", [("MEMORY_BYTES", 5000), ("MEMORY_SLOTS", 7)])
+def test_forgotten_words_and_colliding_hashes_change_nothing(monkeypatch, limit, value):
+    monkeypatch.setattr(tokenizing, limit, value)
+    tokenizer, _ = loaded("byte_bpe_50k.json")
+    encoder = Encoder(tokenizer.to_str())
     for seed in range(4):
-        assert_same_ids(*loaded("byte_bpe_50k.json"), [prose(150, seed)])
+        assert_same_ids(tokenizer, encoder, [prose(150, seed)])
 
 
 @pytest.mark.parametrize("options", [{"use_regex": False, "add_prefix_space": False}, {"add_prefix_space": True}])
