@@ -5,6 +5,7 @@ whatever other columns those have, and an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlens.llm.exact_dedup import drop_exact_copies
 from matchlens.llm.jobs import PACKING_END_ID, PACKING_TOKENIZER
@@ -13,7 +14,7 @@ from matchlens.llm.mixing import cyclic_weights, plan_mix
 from matchlens.llm.near_dedup import NearDuplicates
 from matchlens.llm.packing import pack_documents
 from matchlens.llm.tables import read_table, spread
-from matchlens.llm.tokenizing import ids_crc32, tokenizer_file
+from matchlens.llm.tokenizing import tokenizer_file
 from matchlens.workspace import stage
 
 
@@ -53,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeats included, into sequences of 1024 ids, and return the pieces with their checksums."""
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)
-    return pieces.withColumn("ids_crc32", ids_crc32("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
