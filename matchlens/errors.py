@@ -5,5 +5,9 @@ class ModelError(RuntimeError):
     """A model is missing, unreadable or not whole."""
 
 
+class OutputExistsError(FileExistsError):
+    """A result is to be written where there is one already."""
+
+
 class TrainingDataError(ValueError):
     """A training set has too few rows of a class."""

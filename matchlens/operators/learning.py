@@ -1,38 +1,37 @@
-"""Fit, save, load and apply cheater detectors with MLlib."""
+"""Fit, save, load and apply cheater detectors."""
 
-import math
-from dataclasses import dataclass
+import pickle
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from py4j.protocol import Py4JError
-from pyspark import SparkContext
 from pyspark.errors import PySparkException
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param import Params
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.errors import ModelError
-from matchlens.functions.values import is_complete, with_costly_column
-from matchlens.operators.features import count_classes
-from matchlens.schema import RANKS, SEED, SERVE_FEATURES, TRAIN_FEATURES
-from matchlens.workspace import checkpoint
-
-MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 1_000_000
-MIN_LEAF_ROWS = 20
-# Until a checkpoint cuts the lineage, every task is sent all the trees since the last one.
-TREES_PER_CHECKPOINT = 3
-
-_INVERSE = "_inverse"
-_COLUMNS = {
-    "featuresCol": "_features",
-    "labelCol": "banned",
-    "probabilityCol": "_probabilities",
-    "predictionCol": "_prediction",
-}
+from matchlens.functions.values import with_costly_column
+from matchlens.operators.cells import as_matrix
+from matchlens.operators.features import ClassCounts
+from matchlens.operators.growing import Fit, grow
+from matchlens.operators.recipes import Recipe
+from matchlens.operators.splitting import Bins
+from matchlens.operators.trees import Tree, sum_in_halves
+from matchlens.schema import CLASSES, RANKS, SEED, SERVE_FEATURES, TRAIN_FEATURES
+from matchlens.sources.commits import AppendTable
+from matchlens.workspace import stage
+
+# Beyond this, compiling the trees costs more than walking them as arrays. The probabilities are the same.
+MAX_COMPILED_NODES = 1500
+ROWS_PER_BLOCK = 256
+
+_SAVED_SCHEMA = (
+    "tree_no int, kind string, base double, names array<string>, inverted array<string>, "
+    "feature array<bigint>, threshold array<double>, left array<bigint>, value array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -42,153 +41,134 @@ class FeatureSet:
     names: tuple[str, ...]
     inverted: tuple[str, ...] = ()
 
-    def inverter(self) -> SQLTransformer:
-        """Adds the reciprocals as new columns, so that a row's own ranks stay raw."""
-        columns = ["*", *(f"try_divide(1D, {name}) AS {name}{_INVERSE}" for name in self.inverted)]
-        return SQLTransformer(statement=f"SELECT {', '.join(columns)} FROM __THIS__")
-
-    def assembler(self) -> VectorAssembler:
-        """Builds the feature vector."""
-        inputs = [name + _INVERSE if name in self.inverted else name for name in self.names]
-        return VectorAssembler(inputCols=inputs, outputCol=_COLUMNS["featuresCol"], handleInvalid="keep")
-
-    def assemble_prepared(self, rows: DataFrame) -> DataFrame:
-        """Add the feature vector to rows whose ranks are inverted already."""
-        return self.assembler().transform(rows.withColumns({name + _INVERSE: F.col(name) for name in self.inverted}))
-
 
 TRAINING = FeatureSet(TRAIN_FEATURES, RANKS)
 SERVING = FeatureSet(SERVE_FEATURES)
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """Parameters of gradient-boosted trees. The defaults are the best that tuning has found."""
-
-    n_estimators: int = 100
-    max_depth: int = 5
-    learning_rate: float = 0.1
-    subsample: float = 0.8
-    colsample_bytree: float = 0.8
-    gamma: float = 0.1
-
-    def estimator(self, row_count: int) -> GBTClassifier:
-        """The nearest MLlib settings.
-
-        ``gamma`` is the least drop in summed log loss for a split, while MLlib bounds the drop in variance per
-        row of residuals that are four times the gradient. A drop of gamma is one of 8 * gamma in their summed
-        squares. Spread over all rows, that is the same bound at the root and a milder one further down.
-        MLlib draws the share of features per node rather than per tree.
-        """
-        return GBTClassifier(
-            maxIter=self.n_estimators,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.subsample,
-            featureSubsetStrategy="all" if self.colsample_bytree == 1 else str(self.colsample_bytree),
-            minInfoGain=8 * self.gamma / row_count,
-            minInstancesPerNode=_leaf_rows(row_count),
-            checkpointInterval=TREES_PER_CHECKPOINT,
-        )
+def feature_vector(inputs: Sequence[str]) -> Column:
+    """Some SQL expressions as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double({each})' for each in inputs)})").alias("vector")
 
 
 @dataclass(frozen=True)
-class Forest:
-    """Parameters of a random forest."""
-
-    trees: int = 64
-    max_depth: int = 8
-
-    def estimator(self, row_count: int) -> RandomForestClassifier:
-        """The MLlib settings."""
-        return RandomForestClassifier(
-            numTrees=self.trees, maxDepth=self.max_depth, minInstancesPerNode=_leaf_rows(row_count)
-        )
-
-
-def _leaf_rows(row_count: int) -> int:
-    """Keep leaves from fitting single rows, yet let a small training set be split."""
-    return max(1, min(MIN_LEAF_ROWS, row_count // 200))
-
-
-def _with_columns[P: Params](classifier: P) -> P:
-    for name, column in _COLUMNS.items():
-        classifier.set(classifier.getParam(name), column)
-    return classifier
-
-
 class Detector:
-    """A fitted pipeline: rank inversion, feature list and classifier, which are saved and loaded together."""
+    """``boosted`` trees, whose leaves add to the log-odds ``base``, or a ``forest``, whose leaves are averaged.
+
+    The feature list and the rank inversion are saved and loaded with the trees. Scoring needs no join or shuffle.
+    """
 
-    def __init__(self, pipeline: PipelineModel):
-        self.pipeline = pipeline
-        _, assembler, self.classifier = pipeline.stages
-        self._inputs = assembler.getInputCols()
-        names = [name.removesuffix(_INVERSE) for name in self._inputs]
-        self.features = FeatureSet(tuple(names), tuple(name for name in names if name not in self._inputs))
+    kind: str
+    features: FeatureSet
+    trees: Sequence[Tree]
+    base: float = 0.0
 
     @classmethod
     def load(cls, path: str) -> "Detector":
-        """Load a saved detector, raising :class:`ModelError` if it is missing or unreadable."""
+        """Load what was saved at ``path`` last, raising :class:`ModelError` if it is missing or unreadable."""
+        versions = AppendTable(SparkSession.active(), path, _SAVED_SCHEMA)
         try:
-            return cls(PipelineModel.load(path))
-        except (Py4JError, PySparkException, ValueError, KeyError, TypeError) as error:
+            first, *_ = rows = sorted(versions.read(versions.commits()[-1:]).collect())
+        except (Py4JError, PySparkException, ValueError) as error:
             raise ModelError(f"Cannot load the model at {path}: it is missing or unreadable.") from error
+        trees = [Tree(*(np.array(row[name]) for name in Tree._fields)) for row in rows]
+        return cls(first.kind, FeatureSet(tuple(first.names), tuple(first.inverted)), trees, first.base)
 
     def save(self, path: str) -> None:
-        """Save to a path that must not exist yet."""
-        self.pipeline.save(path)
+        """Save as a new version, which takes the place of any earlier one once it is complete."""
+        spark, about = SparkSession.active(), (self.kind, self.base, self.features.names, self.features.inverted)
+        rows = [(number, *about, *(part.tolist() for part in tree)) for number, tree in enumerate(self.trees)]
+        AppendTable(spark, path, _SAVED_SCHEMA).append(spark.createDataFrame(rows, _SAVED_SCHEMA).repartition(1))
 
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """Add the probability of being banned to raw rows; null where a feature is missing or not invertible."""
-        return self._with_probability(self.pipeline.transform(rows), rows.columns, output)
+        names, inverted = self.features.names, self.features.inverted
+        return self._score(rows, [f"try_divide(1D, {name})" if name in inverted else name for name in names], output)
 
     def score_prepared(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """As :meth:`score`, for training rows, whose ranks are inverted already."""
-        classified = self.classifier.transform(self.features.assemble_prepared(rows))
-        return self._with_probability(classified, rows.columns, output)
+        return self._score(rows, self.features.names, output)
 
     def first_trees(self, count: int) -> "Detector":
         """The boosted model as it stood after ``count`` trees, which equals a fit of that many."""
-        if count == self.classifier.getNumTrees:
-            return self
-        # Only MLlib's Scala API can build an ensemble from given trees.
-        gateway, whole = SparkContext._gateway, self.classifier._java_obj
-        ml = gateway.jvm.org.apache.spark.ml
-        trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
-        gateway.jvm.System.arraycopy(whole.trees(), 0, trees, 0, count)
-        weights = gateway.jvm.java.util.Arrays.copyOf(whole.treeWeights(), count)
-        shorter = GBTClassificationModel(ml.classification.GBTClassificationModel(whole.uid(), trees, weights))
-        return Detector(PipelineModel([*self.pipeline.stages[:-1], _with_columns(shorter)]))
+        return replace(self, trees=self.trees[:count])
+
+    def margins(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """The log-odds of prepared rows under a boosted model's first 1, 2, ... trees."""
+        return (self.base + total for total in accumulate(tree.predict(matrix) for tree in self.trees))
 
     def loss_per_tree(self, prepared: DataFrame) -> list[float]:
-        """The mean log loss of a boosted model's first 1, 2, ... trees, in one pass. MLlib reports twice that."""
-        losses = self.classifier.evaluateEachIteration(self.features.assemble_prepared(prepared))
-        return [loss / 2 for loss in losses]
+        """The mean log loss of a boosted model's first 1, 2, ... trees, in one pass; 0 without rows."""
 
-    def _with_probability(self, classified: DataFrame, columns: list[str], output: str) -> DataFrame:
-        probability = F.when(is_complete(self._inputs), vector_to_array(F.col(_COLUMNS["probabilityCol"]))[1])
-        return with_costly_column(classified, output, probability).select(*columns, output)
+        def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                signs = 1 - 2 * batch["banned"].to_numpy()
+                losses = [np.logaddexp(0, signs * margin).sum() for margin in self.margins(as_matrix(batch["vector"]))]
+                yield pa.record_batch({"tree": range(len(losses)), "loss": losses, "rows": [len(batch)] * len(losses)})
 
+        vectors = prepared.select("banned", feature_vector(self.features.names))
+        sums = vectors.mapInArrow(sum_losses, "tree bigint, loss double, rows bigint")
+        means = dict(sums.groupBy("tree").agg(F.sum("loss") / F.sum("rows")).collect())
+        return [means.get(number, 0.0) for number in range(len(self.trees))]
 
-class TrainingSet:
-    """Prepared rows, laid out once for any number of fits.
+    def _score(self, rows: DataFrame, inputs: Sequence[str], output: str) -> DataFrame:
+        trees = self.trees
 
-    The number of tasks follows the number of rows, and rows are placed and ordered by their hash. So a seed gives
-    the same model however the input was divided, and a task that is retried sees the same rows.
-    """
+        def walk(vectors: pa.Array) -> pa.Array:
+            matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(inputs))
+            return pa.array(sum_in_halves(trees, lambda tree: tree.predict(matrix), np.add))
+
+        if sum(len(tree.left) for tree in trees) <= MAX_COMPILED_NODES:
+            total = F.expr(sum_in_halves(trees, lambda tree: tree.sql(inputs), "({} + {})".format))
+        else:
+            total = F.arrow_udf(walk, "double")(feature_vector(inputs))
+        probability = 1 / (1 + F.exp(-(total + self.base))) if self.kind == "boosted" else total / len(trees)
+        # The lambda keeps this projection out of whole-stage code generation. There, all trees would land in
+        # one method too long for the JIT compiler; here, each is compiled and runs five times faster.
+        complete = F.expr(f"forall(array({', '.join(inputs)}), x -> x IS NOT NULL AND NOT isnan(x))")
+        return with_costly_column(rows, output, F.when(complete, probability))
+
+
+class TrainingSet:
+    """Prepared rows, binned once for any number of fits. A fit learns from the rows of one of the ``subsets``."""
 
-    def __init__(self, rows: DataFrame, features: FeatureSet = TRAINING):
+    def __init__(self, rows: DataFrame, features: FeatureSet = TRAINING, subsets: Sequence[Column] | None = None):
         self.features = features
-        self.counts = count_classes(rows).require()
-        total, cores = sum(self.counts), rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(total / MIN_ROWS_PER_TASK)), math.ceil(total / MAX_ROWS_PER_TASK))
-        hashed = rows.select("banned", *features.names, F.xxhash64(*rows.columns).alias("_hash"))
-        placed = hashed.repartition(tasks, "_hash").sortWithinPartitions("_hash")
-        self._examples = checkpoint(features.assemble_prepared(placed).select("banned", _COLUMNS["featuresCol"]))
-
-    def fit(self, parameters: Boosting | Forest, seed: int = SEED) -> Detector:
+        subsets = [F.lit(True)] if subsets is None else subsets
+        bits = sum(subset.cast("bigint") * (1 << bit) for bit, subset in enumerate(subsets)).alias("subsets")
+        identity = F.xxhash64(*rows.columns).alias("hashes")
+        examples = stage(rows.select(*features.names, F.col("banned").alias("labels"), identity, bits), "examples")
+        sizes = examples.groupBy("subsets", "labels").count().collect()
+        self._rows = sum(size for *_, size in sizes)
+        self.counts = [
+            ClassCounts(
+                *(sum(size for mask, label, size in sizes if mask >> bit & 1 and label == each) for each in CLASSES)
+            ).require()
+            for bit in range(len(subsets))
+        ]
+        self._bins = bins = Bins.of(examples, features.names)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                arrays = {
+                    "cells": bins.cells([batch[name].to_numpy() for name in features.names]),
+                    "labels": batch["labels"].to_numpy().astype(np.int8),
+                    "hashes": batch["hashes"].to_numpy().view(np.uint64),
+                    "subsets": batch["subsets"].to_numpy(),
+                }
+                spans = [slice(start, start + ROWS_PER_BLOCK) for start in range(0, len(batch), ROWS_PER_BLOCK)]
+                blocks = [pickle.dumps({name: array[..., span] for name, array in arrays.items()}) for span in spans]
+                yield pa.record_batch({"block": blocks})
+
+        self._blocks = examples.mapInArrow(pack, "block binary").select(F.monotonically_increasing_id(), "block")
+
+    def fit(self, recipe: Recipe, subset: int = 0, seed: int = SEED) -> Detector:
         """Fit one model."""
-        estimator = _with_columns(parameters.estimator(sum(self.counts))).setSeed(seed)
-        stages = [self.features.inverter(), self.features.assembler(), estimator.fit(self._examples)]
-        return Detector(PipelineModel(stages))
+        return self.fit_all([(recipe, subset)], seed)[0]
+
+    def fit_all(self, wanted: Sequence[tuple[Recipe, int]], seed: int = SEED) -> list[Detector]:
+        """Fit a model for each (recipe, subset), all in the same passes over the rows."""
+        fits = [Fit(recipe, subset, recipe.base(*self.counts[subset])) for recipe, subset in wanted]
+        blocks = self._blocks.rdd.mapValues(pickle.loads)
+        grown = grow(blocks, self._rows, self._bins, fits, seed)
+        return [Detector(fit.recipe.kind, self.features, trees, fit.base) for fit, trees in zip(fits, grown)]

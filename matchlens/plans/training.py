@@ -3,46 +3,38 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.concurrency import concurrently
 from matchlens.functions.scores import is_positive, probability_of
 from matchlens.functions.values import is_complete
 from matchlens.operators import features, metrics, risk, sampling, tuning
-from matchlens.operators.learning import SERVING, TRAINING, Boosting, Detector, FeatureSet, Forest, TrainingSet
+from matchlens.operators.learning import SERVING, TRAINING, Detector, FeatureSet, TrainingSet
+from matchlens.operators.recipes import Boosting, Forest, Recipe
 from matchlens.operators.scoring import by_model, score_rows
 from matchlens.operators.smote import synthetic_rows
 from matchlens.plans.datasets import label_and_union, labelled_archive_rows, prepared_rows
 from matchlens.plans.players import player_history
 from matchlens.schema import MODELS, PLAYER, SERVE_FEATURES, TRAIN_FEATURES, TRAINING_KEY
-from matchlens.sources.model_nodes import nodes_of_saved
+from matchlens.sources.model_nodes import node_table
 from matchlens.sources.tables import Tables
-from matchlens.workspace import new_folder, stage, write_table
+from matchlens.workspace import new_folder, stage, unused, write_table
 
 log = logging.getLogger(__name__)
 
 RATES = ("accuracy", "error_rate", "precision", "recall", "f1")
 BOTH_MODELS = {"boosted": Boosting(), "forest": Forest()}
-SMALL_MODELS = {"boosted": Boosting(n_estimators=30, max_depth=3), "forest": Forest(trees=32, max_depth=6)}
-QUICK_GRID = {**tuning.GRID, "n_estimators": (5, 10), "max_depth": (3, 5)}
-QUICK_CANDIDATES = 3
 
 
-def _fit_all(
-    rows: DataFrame, models: Mapping[str, Boosting | Forest], feature_set: FeatureSet = TRAINING
-) -> dict[str, Detector]:
-    return dict(zip(models, concurrently(rows.sparkSession, TrainingSet(rows, feature_set).fit, models.values())))
+def _fit_all(rows: DataFrame, models: Mapping[str, Recipe], feature_set: FeatureSet = TRAINING) -> dict[str, Detector]:
+    return dict(zip(models, TrainingSet(rows, feature_set).fit_all([(recipe, 0) for recipe in models.values()])))
 
 
-def _save_and_load(spark: SparkSession, detectors: Mapping[str, Detector], folder: str) -> dict[str, Detector]:
-    def hand_over(name: str) -> Detector:
-        detectors[name].save(f"{folder}/{name}")
-        return Detector.load(f"{folder}/{name}")
-
-    return dict(zip(detectors, concurrently(spark, hand_over, detectors)))
+def _save_and_load(detectors: Mapping[str, Detector], folder: str) -> dict[str, Detector]:
+    for name, detector in detectors.items():
+        detector.save(f"{folder}/{name}")
+    return {name: Detector.load(f"{folder}/{name}") for name in detectors}
 
 
 def _with_synthetic(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,7 +54,7 @@ def _test_metrics(scored: DataFrame) -> DataFrame:
     return metrics.with_rates(metrics.outcome_counts(scored, ["model"])).join(areas, "model")
 
 
-def _train_for_serving(spark: SparkSession, data_dir: str, parameters: Boosting | Forest, output: str | None):
+def _train_for_serving(spark: SparkSession, data_dir: str, parameters: Recipe, output: str | None):
     rows = Tables(spark, data_dir)["population"].where(is_complete(SERVE_FEATURES))
     split = sampling.split_rows(rows, ["row_id"])
     detector = TrainingSet(split.where(~F.col("is_test")), SERVING).fit(parameters)
@@ -122,7 +114,7 @@ def boosting_loss_curve(spark: SparkSession, data_dir: str, parameters: Boosting
 
 
 def compare_models(
-    spark: SparkSession, data_dir: str, models: Mapping[str, Boosting | Forest] = BOTH_MODELS
+    spark: SparkSession, data_dir: str, models: Mapping[str, Recipe] = BOTH_MODELS
 ) -> DataFrame:
     """Train boosted trees and a forest on the same balanced rows, and put their test metrics side by side."""
     split = stage(sampling.split_rows(prepared_rows(Tables(spark, data_dir))), "split")
@@ -144,11 +136,11 @@ def model_save_reload(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    models: Mapping[str, Boosting | Forest] = SMALL_MODELS,
+    models: Mapping[str, Recipe] = BOTH_MODELS,
 ) -> DataFrame:
     """Save and reload both kinds of model, and score the raw population before and after the hand-over."""
     fitted = _fit_all(prepared_rows(Tables(spark, data_dir)), models)
-    loaded = _save_and_load(spark, fitted, output or new_folder(spark, "models"))
+    loaded = _save_and_load(fitted, output or new_folder(spark, "models"))
     rows = Tables(spark, data_dir)["population"].where(features.is_trainable())
     for name in models:
         rows = loaded[name].score(fitted[name].score(rows, f"{name}_before"), f"{name}_after")
@@ -163,42 +155,35 @@ def retrain_and_rescore(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    models: Mapping[str, Boosting | Forest] = BOTH_MODELS,
+    models: Mapping[str, Recipe] = BOTH_MODELS,
 ) -> DataFrame:
     """Add the archived matches to the training data, refit and save both models, and refresh all verdicts."""
     tables = Tables(spark, data_dir)
     output = output or new_folder(spark, "retrained")
+    summary_path = unused(spark, f"{output}/summary")
     archived = labelled_archive_rows(tables["match_archive"], tables["player_responses"])
     united = label_and_union(spark, data_dir).unionByName(archived, allowMissingColumns=True)
     rows = stage(features.prepare(united), "prepared")
     counts = features.count_classes(rows).report("Prepared")
     balanced = sampling.balance_classes(rows, [*TRAINING_KEY, "match_id", "item_pos"], counts=counts)
-    detectors = _save_and_load(spark, _fit_all(balanced, models), f"{output}/models")
+    detectors = _save_and_load(_fit_all(balanced, models), f"{output}/models")
 
     scored = score_rows(player_history(spark, data_dir), detectors)
     summary = risk.player_summary(scored, F.count(probability_of(MODELS[0])).alias("scored_rows"))
     training_rows = F.lit(sum(counts)).cast("bigint").alias("training_rows")
-    return write_table(summary.select(*PLAYER, training_rows, *summary.drop(*PLAYER).columns), f"{output}/summary")
+    return write_table(summary.select(*PLAYER, training_rows, *summary.drop(*PLAYER).columns), summary_path)
 
 
 def publish_served_models(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    models: Mapping[str, Boosting | Forest] = SMALL_MODELS,
+    models: Mapping[str, Recipe] = BOTH_MODELS,
 ) -> DataFrame:
     """Fit both served models on the whole population, and write them as the node table that the analyses load."""
-    output = output or new_folder(spark, "served")
+    path = unused(spark, f"{output or new_folder(spark, 'served')}/model_nodes.parquet")
     rows = Tables(spark, data_dir)["population"].where(is_complete(SERVE_FEATURES))
-    for name, detector in _fit_all(rows, models, SERVING).items():
-        detector.save(f"{output}/{name}")
-    nodes = reduce(DataFrame.union, (nodes_of_saved(spark, f"{output}/{name}", name) for name in models))
-    return write_table(nodes, f"{output}/model_nodes.parquet")
-
-
-def quick_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Search three candidates of a few trees each, to check new training data before the full search."""
-    return random_search(spark, data_dir, output, tuning.draw_candidates(QUICK_CANDIDATES, QUICK_GRID))
+    return write_table(node_table(spark, list(_fit_all(rows, models, SERVING).values())).repartition(1), path)
 
 
 def random_search(
@@ -229,6 +214,7 @@ def train_from_documents(
     :func:`train_detector_split_first` gives the figures to expect on new players.
     """
     spark = normal.sparkSession
+    paths = {name: unused(spark, f"{output}/{name}") for name in ("candidates", "roc_curve", "confusion_matrix")}
     prepared = stage(features.prepare(features.labelled_rows(normal, banned)), "prepared")
     before = features.count_classes(prepared).report("Before balancing")
     copy_key = [*TRAINING_KEY, "copy_no"]
@@ -239,12 +225,12 @@ def train_from_documents(
     result = tuning.search(training, candidates or tuning.draw_candidates(), [*copy_key, "synthetic_no"])
     log.info("Best parameters: %s, with a cross-validated AUC of %.4f", result.best, result.best_auc)
     result.detector.save(f"{output}/model")
-    result.table(spark).write.parquet(f"{output}/candidates")
+    result.table(spark).write.parquet(paths["candidates"])
 
     tested = result.detector.score_prepared(split.where("is_test"))
     tested = stage(tested.select(F.lit("boosted").alias("model"), "banned", "probability"), "scored")
-    metrics.roc_points(tested, [], spark.range(1)).write.parquet(f"{output}/roc_curve")
-    metrics.confusion_cells(metrics.outcome_counts(tested, []), []).write.parquet(f"{output}/confusion_matrix")
+    metrics.roc_points(tested, [], spark.range(1)).write.parquet(paths["roc_curve"])
+    metrics.confusion_cells(metrics.outcome_counts(tested, []), []).write.parquet(paths["confusion_matrix"])
 
     sizes = {
         "normal_rows": before.normal,

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP, every Python task waits about 40 ms for an acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

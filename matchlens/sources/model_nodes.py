@@ -1,47 +1,27 @@
 """Tree ensembles that are delivered as a table of nodes.
 
 A tree starts at node 0. From split node n a row goes to node 2n+1 if its value is below the threshold, and
-to 2n+2 otherwise. Each ensemble becomes one column expression, so scoring needs no join and no shuffle.
+to 2n+2 otherwise.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.errors import ModelError
-from matchlens.functions.values import double_array, with_costly_column
 from matchlens.operators.learning import SERVING, Detector
+from matchlens.operators.trees import Tree
 from matchlens.schema import MODELS, SERVE_FEATURES
 from matchlens.sources.tables import SCHEMAS
 
-MAX_NODES = 100_000
+MAX_NODES = 500_000
 
 
-@dataclass(frozen=True)
-class TreeEnsemble:
-    """Boosted trees, whose leaves add up to log-odds, or a forest, whose leaves are averaged."""
-
-    kind: str
-    trees: tuple[str, ...]
-
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the probability of being banned; it is null where a served feature is missing."""
-        total = F.expr(_balanced_sum(self.trees))
-        probability = 1 / (1 + F.exp(-total)) if self.kind == "boosted" else total / len(self.trees)
-        # The lambda keeps this projection out of whole-stage code generation. There, all trees would land in
-        # one method too long for the JIT compiler; here, each is compiled and runs five times faster.
-        complete = F.expr(f"forall(array({', '.join(SERVE_FEATURES)}), x -> x IS NOT NULL AND NOT isnan(x))")
-        return with_costly_column(rows, output, F.when(complete, probability))
-
-
-def load_ensembles(
-    nodes: DataFrame, names: Sequence[str] = MODELS, max_nodes: int = MAX_NODES
-) -> dict[str, TreeEnsemble]:
+def load_ensembles(nodes: DataFrame, names: Sequence[str] = MODELS, max_nodes: int = MAX_NODES) -> dict[str, Detector]:
     """Load the named models, raising :class:`ModelError` for one that is absent or not whole."""
     rows = nodes.where(F.col("model").isin(*names)).limit(max_nodes + 1).collect()
     if len(rows) > max_nodes:
@@ -49,53 +29,46 @@ def load_ensembles(
     return {name: _ensemble(name, [row for row in rows if row.model == name]) for name in names}
 
 
-def nodes_of_saved(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The detector saved at ``path`` as rows of the node table, which give the same probabilities."""
-    detector = Detector.load(path)
-    if detector.features != SERVING:
-        raise ModelError(f"The model at {path} does not take the raw served features, as a node table must.")
-    if name == "boosted":
-        # MLlib's trees add up to half the log-odds.
-        value = 2 * double_array(detector.classifier.treeWeights)[F.col("treeID")] * F.col("prediction")
-    else:
-        value = F.expr("impurityStats[1] / (impurityStats[0] + impurityStats[1])")
-    saved = spark.read.parquet(f"{path}/stages/2_*/data").select("treeID", "nodeData.*").withColumn("value", value)
-
-    def renumber(tree: pd.DataFrame) -> pd.DataFrame:
-        by_id = {node.id: node for node in tree.itertuples()}
-        rows, pending = [], [(by_id[0], 0)]
-        while pending:
-            node, node_no = pending.pop()
-            if node.leftChild < 0:
-                rows.append((name, node.treeID, node_no, "leaf", 0.0, node.value))
-                continue
-            # MLlib also sends a value that equals the threshold to the left.
-            threshold = math.nextafter(node.split["leftCategoriesOrThreshold"][0], math.inf)
-            rows.append((name, node.treeID, node_no, SERVE_FEATURES[node.split["featureIndex"]], threshold, 0.0))
-            pending += [(by_id[node.leftChild], 2 * node_no + 1), (by_id[node.rightChild], 2 * node_no + 2)]
-        return pd.DataFrame(rows)
-
-    return saved.groupBy("treeID").applyInPandas(renumber, SCHEMAS["model_nodes"])
-
-
-def _ensemble(name: str, nodes: list[Row]) -> TreeEnsemble:
+def node_table(spark: SparkSession, detectors: Sequence[Detector]) -> DataFrame:
+    """The rows of the node table that give the same probabilities as the detectors."""
+    if any(detector.features != SERVING for detector in detectors):
+        raise ModelError("A model in a node table must take the raw served features.")
+    return spark.createDataFrame([node for detector in detectors for node in _nodes(detector)], SCHEMAS["model_nodes"])
+
+
+def _nodes(detector: Detector) -> Iterator[tuple]:
+    for tree_no, tree in enumerate(detector.trees):
+        numbers, base = {0: 0}, 0.0 if tree_no else detector.base
+        for node, left in tree.splits():
+            number = numbers.pop(node)
+            numbers |= {left: 2 * number + 1, left + 1: 2 * number + 2}
+            yield detector.kind, tree_no, number, SERVE_FEATURES[tree.feature[node]], float(tree.threshold[node]), 0.0
+        for leaf, number in numbers.items():
+            yield detector.kind, tree_no, number, "leaf", 0.0, base + float(tree.value[leaf])
+
+
+def _ensemble(name: str, nodes: list[Row]) -> Detector:
     if not nodes:
         raise ModelError(f"Cannot load model '{name}': it has no nodes.")
     trees = defaultdict(dict)
     for node in nodes:
         if trees[node.tree_no].setdefault(node.node_no, node) != node:
             raise ModelError(f"Cannot load model '{name}': tree {node.tree_no} has node {node.node_no} twice.")
+    return Detector(name, SERVING, [_tree(name, tree_no, trees[tree_no]) for tree_no in sorted(trees)])
+
 
-    def subtree(tree_no: int, node_no: int) -> str:
-        node = trees[tree_no].get(node_no)
+def _tree(name: str, tree_no: int, nodes: Mapping[int, Row]) -> Tree:
+    reached, entries = [0], []
+    for place, node_no in enumerate(reached):
+        node = nodes.get(node_no)
         if fault := _fault(node):
             raise ModelError(f"Cannot load model '{name}': node {node_no} of tree {tree_no} {fault}.")
         if node.feature == "leaf":
-            return f"{node.leaf_value!r}D"
-        below, other = subtree(tree_no, 2 * node_no + 1), subtree(tree_no, 2 * node_no + 2)
-        return f"if({node.feature} < {node.threshold!r}D, {below}, {other})"
-
-    return TreeEnsemble(name, tuple(subtree(tree_no, 0) for tree_no in sorted(trees)))
+            entries.append((0, math.nan, place, node.leaf_value))
+        else:
+            entries.append((SERVE_FEATURES.index(node.feature), node.threshold, len(reached), 0.0))
+            reached += [2 * node_no + 1, 2 * node_no + 2]
+    return Tree(*map(np.array, zip(*entries)))
 
 
 def _fault(node: Row | None) -> str | None:
@@ -105,11 +78,3 @@ def _fault(node: Row | None) -> str | None:
         return f"tests the unknown feature {node.feature!r}"
     number = node.leaf_value if node.feature == "leaf" else node.threshold
     return "has no finite value" if number is None or not math.isfinite(number) else None
-
-
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """A sum whose nesting stays shallow however many trees there are."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})"

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlens.errors import OutputExistsError
+
 _RUN_FOLDER = f"matchlens-{uuid.uuid4().hex}"
 
 
@@ -30,6 +32,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{_RUN_FOLDER}/{name}-{uuid.uuid4().hex}"
 
 
+def unused(spark: SparkSession, path: str) -> str:
+    """Return ``path``, or raise :class:`OutputExistsError` before any work is spent on a result for it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+        raise OutputExistsError(f"{path} exists already, and nothing is overwritten. Choose another output.")
+    return path
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step that does much work on few bytes, which adaptive execution would coalesce."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

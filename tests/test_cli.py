@@ -5,7 +5,7 @@ import pytest
 
 from matchlens import cli
 from matchlens.operators import tuning
-from matchlens.operators.learning import Boosting
+from matchlens.operators.recipes import Boosting
 from tests.builders import stats
 
 

@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from matchlens.errors import ModelError, TrainingDataError
+from matchlens.errors import ModelError, OutputExistsError, TrainingDataError
 from matchlens.operators import sampling, tuning
-from matchlens.operators.learning import SERVING, TRAINING, Boosting, Detector, Forest, TrainingSet
+from matchlens.operators.learning import SERVING, TRAINING, Detector, TrainingSet
+from matchlens.operators.recipes import Boosting, Forest
 from matchlens.plans import datasets, datasets_sql, ingest_sql, players, training
 from matchlens.schema import TRAINING_KEY
 from matchlens.sources.model_nodes import load_ensembles
@@ -56,9 +57,11 @@ def test_oversized_models_are_not_collected(spark):
 
 @pytest.mark.usefixtures("spark")
 def test_a_missing_or_unreadable_detector_is_reported(tmp_path):
-    (tmp_path / "damaged" / "metadata").mkdir(parents=True)
-    # Deliberately damaged metadata, made up for the test.
-    (tmp_path / "damaged" / "metadata" / "part-00000").write_text("{not json")
+    version = tmp_path / "damaged" / "commit-00000000-rows-0"
+    version.mkdir(parents=True)
+    # A deliberately damaged model, made up for the test.
+    (version / "part-00000.parquet").write_text("not Parquet")
+    (version / "_SUCCESS").touch()
     for name in ("absent", "damaged"):
         with pytest.raises(ModelError, match=name):
             Detector.load(str(tmp_path / name))
@@ -67,7 +70,7 @@ def test_a_missing_or_unreadable_detector_is_reported(tmp_path):
 def test_ranks_are_inverted_exactly_once_and_odd_rows_stay_unscored(spark, odd_dir):
     rows = datasets.prepared_rows(Tables(spark, odd_dir))
     by_rank = rows.withColumn("banned", (rows["winPlace"] < 0.4).cast("int"))
-    detector = TrainingSet(by_rank).fit(Boosting(n_estimators=2, colsample_bytree=1.0))
+    detector = TrainingSet(by_rank).fit(Boosting(n_estimators=2, learning_rate=1.0, colsample_bytree=1.0))
     raw = datasets.label_and_union(spark, odd_dir)
     scored = detector.score(raw)
     assert_same_rows(scored.drop("probability"), raw)
@@ -159,11 +162,12 @@ def test_retrained_models_rank_banned_players_higher_and_can_be_served(spark, me
 def test_published_nodes_score_like_the_fitted_models(spark, odd_dir, tmp_path):
     ensembles = load_ensembles(training.publish_served_models(spark, odd_dir, str(tmp_path), MODELS))
     rows = Tables(spark, odd_dir)["population"]
+    fitted = TrainingSet(rows.dropna(subset=list(SERVING.names)), SERVING)
     rows = rows.withColumn("longestKill", F.explode(F.sequence(F.lit(-16), F.lit(128)))).withColumn(
         "longestKill", F.col("longestKill") / 8
     )
     for name, ensemble in ensembles.items():
-        both = Detector.load(str(tmp_path / name)).score(ensemble.score(rows, "published"), "fitted").toPandas()
+        both = fitted.fit(MODELS[name]).score(ensemble.score(rows, "published"), "fitted").toPandas()
         assert both["fitted"].nunique() > 10 and np.allclose(both["published"], both["fitted"], equal_nan=True)
 
 
@@ -189,7 +193,7 @@ def test_search_refits_the_best_candidate(spark, medium_dir, tmp_path):
     assert (stump.is_best, deeper.is_best, shorter.is_best) == (False, True, False)
     assert deeper.mean_auc > shorter.mean_auc > stump.mean_auc > 0.5
     assert deeper.mean_auc == pytest.approx((deeper.auc_0 + deeper.auc_1 + deeper.auc_2) / 3)
-    assert Detector.load(str(tmp_path / "model")).classifier.getNumTrees == deeper.n_estimators
+    assert len(Detector.load(str(tmp_path / "model")).trees) == deeper.n_estimators
 
 
 def test_the_whole_trainer_delivers_model_curve_and_matrix(spark, medium_dir, prepared, tmp_path):
@@ -208,6 +212,26 @@ def test_the_whole_trainer_delivers_model_curve_and_matrix(spark, medium_dir, pr
     assert Detector.load(str(tmp_path / "model")).features == TRAINING
 
 
+@pytest.mark.parametrize(
+    ("job", "written"),
+    [
+        (training.train_detector, "roc_curve"),
+        (training.retrain_and_rescore, "summary"),
+        (training.publish_served_models, "model_nodes.parquet"),
+    ],
+)
+def test_trainers_check_their_output_before_they_fit(spark, empty_dir, tmp_path, job, written):
+    (tmp_path / written).mkdir()
+    with pytest.raises(OutputExistsError, match=written):
+        job(spark, empty_dir, str(tmp_path))
+
+
+def test_training_again_into_the_same_place_replaces_the_model(spark, odd_dir, tmp_path):
+    for trees in (2, 3):
+        training.train_random_forest(spark, odd_dir, str(tmp_path), Forest(trees, 1))
+        assert len(Detector.load(str(tmp_path)).trees) == trees
+
+
 @pytest.mark.parametrize(
     ("job", "banned_rows"),
     [

@@ -1,12 +1,10 @@
-"""Committed tables, scratch space and concurrent steps."""
+"""Committed tables and scratch space."""
 
-import time
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from matchlens.concurrency import concurrently
 from matchlens.plans import ingest
 from matchlens.sources.commits import AppendTable, UpsertTable
 from matchlens.workspace import shared_folder, stage
@@ -59,19 +57,3 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_concurrent_steps_keep_their_order(spark):
-    assert concurrently(spark, lambda size: spark.range(size).count(), [5, 1, 3], limit=2) == [5, 1, 3]
-
-
-def test_a_failing_step_cancels_the_others(spark):
-    def step(endless: bool) -> None:
-        if not endless:
-            raise ValueError("failed step")
-        spark.range(10**11, numPartitions=1).agg(F.max(F.xxhash64("id"))).collect()
-
-    started = time.monotonic()
-    with pytest.raises(ValueError, match="failed step"):
-        concurrently(spark, step, [True, False, True], limit=2)
-    assert time.monotonic() - started < 30
