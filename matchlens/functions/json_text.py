@@ -1,21 +1,25 @@
 """Strict JSON parsing, and edits that leave the rest of a document as it is.
 
 ``from_json`` alone is too forgiving for saved responses: it ignores whatever follows the first value and
-keeps the intact beginning of a damaged one. Here the text is parsed inside an envelope, whose closing
-field is reached only if the text was exactly one value.
+keeps the intact beginning of a damaged one. Here the text is parsed inside an envelope, a map that ends up with
+exactly its two keys only if the text was exactly one value. The envelope's names are drawn at random, so a text
+cannot close it and forge another.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\r\n"
+_SEAL = f"items_{secrets.token_hex(8)}"
 
 
 def _read_enveloped(column: str, *fields: str) -> str:
-    """SQL that parses the column's text as the only element of an envelope's ``items``."""
-    ddl = ", ".join([*fields, "closed boolean", "damaged string"])
+    """SQL that parses the column's text as the only element of the envelope's ``value``."""
+    ddl = ", ".join([*fields, "damaged string"])
     options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damaged')"
-    return f"""from_json('{{"items":[' || `{column}` || '],"closed":true}}', '{ddl}', {options})"""
+    return f"""from_json('{{"{_SEAL}":{{"value":[' || `{column}` || '],"{_SEAL}":[]}}}}', '{ddl}', {options})"""
 
 
 def parse_as_list(column: str, ddl: str) -> Column:
@@ -23,10 +27,11 @@ def parse_as_list(column: str, ddl: str) -> Column:
 
     A field of an unexpected type becomes null. Only text with such a field is read again, to check its syntax.
     """
-    is_well_formed = f"parsed.damaged IS NULL OR {_read_enveloped(column)}.damaged IS NULL"
-    is_whole = f"parsed.closed IS TRUE AND size(parsed.items) = 1 AND ({is_well_formed})"
-    parsed = _read_enveloped(column, f"items array<{ddl}>")
-    return F.expr(f"transform(array({parsed}), parsed -> if({is_whole}, parsed.items, NULL))[0]")
+    is_well_formed = f"parsed.damaged IS NULL OR {_read_enveloped(column, 'unused int')}.damaged IS NULL"
+    values = f"parsed.{_SEAL}['value']"
+    is_whole = f"map_keys(parsed.{_SEAL}) = array('value', '{_SEAL}') AND size({values}) = 1 AND ({is_well_formed})"
+    parsed = _read_enveloped(column, f"{_SEAL} map<string, array<{ddl}>>")
+    return F.expr(f"transform(array({parsed}), parsed -> if({is_whole}, {values}, NULL))[0]")
 
 
 def parse_whole(column: str, ddl: str) -> Column:

@@ -44,7 +44,7 @@ def count_below(ascending: Column, value: Column, max_size: int, inclusive: bool
 
 def double_array(values: Iterable[float]) -> Column:
     """An array literal, sent to Spark in one piece rather than element by element."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+    return F.split(F.lit(",".join(repr(float(value)) for value in values)), ",").cast("array<double>")
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -64,6 +64,8 @@ def test_only_one_whole_object_counts_as_json(spark):
     # Deliberately damaged text, made up for the test.
     damaged = [None, "", "null", "[{}]", "3", '"x"', '{"a": 1', '{"a": 1,}']
     damaged += ['{"a": tru}', '{"a": [1,}', "{} x", "{}{}", "{}, {}", '{}, "b": 1', "{}]"]
+    damaged += ['{"included":[]}],"x":[1', '{"included":[]}],"closed":true}', '{"participants":[{}]}],"x":[']
+    damaged += ['{}],"value":[{}', '{}]},"items":{"value":[{}', '{}],"items":[]}}', '{}],"x":1,"y":[']
     verdicts = apply(spark, "x string", lambda _: is_json_object("x"), whole + damaged)
     assert verdicts == [True] * 2 + [False] * len(damaged)
 
