@@ -105,6 +105,8 @@ def nearest_within(
     queries: np.ndarray, radius: np.ndarray, candidates: np.ndarray, k: int, reach: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query, candidate, distance) of each query's ``k`` nearest within its radius; earlier candidates win ties."""
+    if not len(queries):
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     leaves = Cells.around(candidates, k, LEAF_POINTS)
     members = dict(leaves.holding(candidates))
     bound = radius.copy()

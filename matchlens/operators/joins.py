@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,13 +52,15 @@ def salted_join(
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, *keys: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Drop ``rows`` early, without shuffling them, if few keys are ``wanted``.
+    """Drop most ``rows`` whose keys are not ``wanted``, without shuffling them. The caller's own join decides exactly.
 
-    Up to ``max_keys`` eight-byte hashes are broadcast; beyond that, all rows pass. Either way the result holds
-    every wanted row, and the caller's own join decides exactly.
+    This is a Bloom filter of at most ``max_keys`` 64-bit words, of which only the occupied ones are broadcast. It
+    lets under 0.1% of the other rows pass at one wanted key per word, and about 5% at ten.
     """
-    if wanted.count() > max_keys:
-        return rows
     fingerprint = _fingerprint(keys, rows)
-    hashes = F.broadcast(wanted.select(fingerprint.alias("_wanted")))
-    return rows.join(hashes, fingerprint == F.col("_wanted"), "left_semi")
+    word = F.shiftrightunsigned(fingerprint, 24) % max_keys
+    distances = (F.shiftright(fingerprint, start).bitwiseAND(63).cast("int") for start in range(0, 24, 6))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), distance) for distance in distances)
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    return rows.join(words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask), "left_semi")

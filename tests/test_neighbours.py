@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from matchlens.operators import neighbours
 from matchlens.operators.cells import Cells, enclosing_radius, nearest_within
 from matchlens.operators.neighbours import nearest_neighbours, neighbour_pairs
 from matchlens.operators.smote import synthetic_rows
@@ -39,7 +40,8 @@ def test_search_inside_a_task_equals_brute_force():
 
 
 @pytest.mark.parametrize("count", [0, 1, 3, 1200])
-def test_neighbours_equal_brute_force_with_ties_copies_and_outliers(spark, count):
+def test_neighbours_equal_brute_force_with_ties_copies_and_outliers(spark, monkeypatch, count):
+    monkeypatch.setattr(neighbours, "VISITS_PER_GROUP", 50)
     points = np.random.default_rng(2).integers(0, 11, (count, 3)) * 1.0
     points[::3] = 5.0
     points[1::200] *= -1e4
