@@ -42,10 +42,14 @@ def count_classes(rows: DataFrame) -> ClassCounts:
 
 
 def flatten_participants(documents: DataFrame, label: int) -> DataFrame:
-    """One labelled row per item of ``participants``, with its place ``pos``. Fields are picked by name."""
-    items = documents.select("doc_id", F.posexplode("participants").alias("pos", "item"))
+    """One labelled row per item of ``participants``. Fields are picked by name.
+
+    The item's place ``pos`` counts from the row's ``first_pos``, if there is such a column.
+    """
+    first = F.col("first_pos") if "first_pos" in documents.columns else F.lit(0)
+    items = documents.select("doc_id", first.alias("first"), F.posexplode("participants").alias("place", "item"))
     fields = (f"item.{name}" for name in ("playerId", *STATISTICS))
-    return items.select(F.lit(label).alias("banned"), "doc_id", "pos", *fields)
+    return items.select(F.lit(label).alias("banned"), "doc_id", (F.col("first") + F.col("place")).alias("pos"), *fields)
 
 
 def labelled_rows(normal: DataFrame, banned: DataFrame) -> DataFrame:

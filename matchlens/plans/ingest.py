@@ -129,8 +129,9 @@ def read_match_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read JSON training files into labelled participant rows. A broken file gives none."""
     documents = documents_in_files(Tables(spark, data_dir)["training_files"])
-    return documents.select("*", F.posexplode("participants").alias("pos", "item")).select(
-        "file_id", "doc_pos", "pos", (F.col("cohort") == "banned").cast("int").alias("banned"), "item.*"
+    pos = (F.col("first_pos") + F.col("place")).alias("pos")
+    return documents.select("*", F.posexplode("participants").alias("place", "item")).select(
+        "file_id", "doc_pos", pos, (F.col("cohort") == "banned").cast("int").alias("banned"), "item.*"
     )
 
 

@@ -2,17 +2,19 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.functions.json_text import WHITE_SPACE, parse_as_list, parse_whole
 from matchlens.functions.values import with_costly_column
+from matchlens.operators.ordering import number_rows
 from matchlens.schema import STATISTICS, participant_type
 from matchlens.workspace import stage
 
 log = logging.getLogger(__name__)
 
 COHORTS = ("normal", "banned")
+ITEMS_PER_ROW = 1000
 DOCUMENT_TYPE = f"struct<participants: array<{participant_type()}>>"
 
 
@@ -25,28 +27,54 @@ def parse_training_files(files: DataFrame) -> DataFrame:
 
 
 def documents_in_files(files: DataFrame) -> DataFrame:
-    """One row per document of (file_id, content) rows, with ``doc_pos``. Broken files are skipped and logged."""
-    parsed = stage(parse_training_files(files), "training-files")
-    broken, example = parsed.where(F.col("documents").isNull()).agg(F.count("*"), F.min("file_id")).first()
+    """The documents of (file_id, content) rows, with ``doc_pos``. Broken files are skipped and logged.
+
+    A document is cut into rows of up to :data:`ITEMS_PER_ROW` ``participants`` that begin at ``first_pos``, so a file
+    is whole only in the task that parses it.
+    """
+    parsed = parse_training_files(files)
+    kept, items = parsed.drop("documents").columns, F.col("document.participants")
+    is_broken = F.col("documents").isNull().alias("is_broken")
+    documents = parsed.select(*kept, is_broken, F.posexplode_outer("documents").alias("doc_pos", "document"))
+
+    def part(start: Column) -> Column:
+        return F.struct(start.alias("first_pos"), F.slice(items, start + 1, ITEMS_PER_ROW).alias("participants"))
+
+    parts = F.transform(F.sequence(F.lit(0), F.array_size(items), F.lit(ITEMS_PER_ROW)), part)
+    rows = stage(documents.select(*kept, "is_broken", "doc_pos", F.inline_outer(parts)), "training-files")
+    broken, example = rows.where("is_broken").agg(F.count("*"), F.min("file_id")).first()
     if broken:
         log.warning("Skipped %d training files that do not parse, such as %s", broken, example)
-    documents = parsed.select("*", F.posexplode("documents").alias("doc_pos", "document"))
-    return documents.withColumn("participants", F.col("document.participants")).drop("documents", "document")
+    return rows.where(F.col("first_pos").isNotNull()).drop("is_broken")
 
 
-def read_training_documents(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """The documents in a file or folder as (doc_id, participants), ready for the trainer.
+def read_training_documents(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+    """The documents in a file or folder, with ``doc_id`` and ``participants``, ready for the trainer.
 
     With ``multi_line`` each file is one JSON value, which one task has to read whole. Otherwise the files are
-    JSON Lines as :func:`write_training_documents` writes them, and are split freely.
+    JSON Lines as :func:`write_training_documents` writes them, and are split freely. By default they count as JSON
+    Lines if every line is an object.
     """
+    if multi_line is None:
+        lines = spark.read.text(path, recursiveFileLookup=True).select(F.btrim("value", F.lit(WHITE_SPACE)).alias("line"))
+        multi_line = not lines.where("line <> '' AND line NOT LIKE '{%}'").isEmpty()
     if not multi_line:
-        lines = spark.read.schema(f"match_id string, participants array<{participant_type()}>")
-        return lines.json(path, mode="FAILFAST").withColumnRenamed("match_id", "doc_id")
+        return _read_lines(spark, path)
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     files = files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("content"))
-    doc_id = F.concat_ws("#", "file_id", "doc_pos")
-    return documents_in_files(files).select(doc_id.alias("doc_id"), "participants").repartition("doc_id")
+    doc_id = F.concat_ws("#", "file_id", "doc_pos").alias("doc_id")
+    return documents_in_files(files).select(doc_id, "first_pos", "participants").repartition("doc_id", "first_pos")
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A document is named by its ``match_id``, or else by its file and its place among that file's unnamed ones."""
+    reader = spark.read.schema(f"match_id string, participants array<{participant_type()}>")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("place")
+    lines = reader.json(path, mode="FAILFAST", recursiveFileLookup=True).select("*", "_metadata.file_path", place)
+    lines = stage(lines, "training-lines")
+    unnamed = number_rows(lines.where(F.col("match_id").isNull()), ["file_path"], ["place"], "line_no")
+    named = lines.where(F.col("match_id").isNotNull()).select(F.col("match_id").alias("doc_id"), "participants")
+    return named.union(unnamed.select(F.concat_ws("#", "file_path", "line_no"), "participants"))
 
 
 def write_training_documents(rows: DataFrame, folder: str) -> None:

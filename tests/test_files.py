@@ -60,7 +60,7 @@ def test_training_files_read_from_a_folder(spark, odd_dir, tmp_path, caplog):
 
 def test_written_training_documents_feed_the_trainer(spark, odd_dir, tmp_path):
     rows = datasets.build_training_documents(spark, odd_dir, str(tmp_path))
-    inputs = (read_training_documents(spark, f"{tmp_path}/{name}", multi_line=False) for name in ("normal", "banned"))
+    inputs = (read_training_documents(spark, f"{tmp_path}/{name}") for name in ("normal", "banned"))
     assert_same_rows(
         features.labelled_rows(*inputs).select("banned", F.col("doc_id").alias("match_id"), *VALUES),
         rows.select("banned", "match_id", *VALUES),
@@ -70,6 +70,21 @@ def test_written_training_documents_feed_the_trainer(spark, odd_dir, tmp_path):
     assert not any("banned" in line for line in lines)
 
 
+def test_json_lines_without_match_ids_get_ids_of_their_own(spark, tmp_path):
+    line = json.dumps({"participants": [{"playerId": "p"}]}) + "\n"
+    (tmp_path / "a.json").write_text(line * 3)
+    (tmp_path / "b.json").write_text(line + json.dumps({"match_id": "m", "participants": []}))
+    ids = [doc_id.rpartition("/")[2] for doc_id, in tuples(read_training_documents(spark, str(tmp_path)).select("doc_id"))]
+    assert ids == ["a.json#0", "a.json#1", "a.json#2", "b.json#0", "m"]
+
+
+def test_a_large_training_file_is_staged_in_parts(spark, tmp_path):
+    (tmp_path / "all.json").write_text(json.dumps({"participants": [{"kills": n} for n in range(2500)]}, indent=1))
+    documents = read_training_documents(spark, str(tmp_path))
+    assert tuples(documents.select(F.size("participants").alias("size"))) == [(500,), (1000,), (1000,)]
+    assert tuples(features.flatten_participants(documents, 0).select("pos", "kills")) == [(n, n) for n in range(2500)]
+
+
 def test_a_large_population_file_is_split_and_keeps_its_header(spark, tmp_path):
     lines = (f"account-{number:040d},{number}\n" for number in range(3000))
     (tmp_path / "large.csv").write_text("playerId,kills\n" + "".join(lines))
