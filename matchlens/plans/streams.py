@@ -1,8 +1,8 @@
 """The streaming jobs.
 
 Given a ``landing`` folder, a job processes the files that have arrived since it last ran with the same ``output``.
-Without one it catches up on the saved table, which is delivered in several parts; the job stops after each part
-and resumes from its saved progress.
+Without one it catches up on the saved table. A table of several files is streamed in place. A single file is
+delivered in several parts; the job stops after each part and resumes from its saved progress.
 """
 
 from collections.abc import Callable
@@ -36,6 +36,9 @@ def _follow(
         drain(job(read_arrivals(tables.spark, landing, table)), f"{output}/progress")
         return
     saved, landing = tables[table], f"{output}/landing"
+    if len(saved.inputFiles()) > 1:
+        _follow(tables, table, job, output, tables.path(table))
+        return
     for _ in replay(saved, landing, arrival_id=saved.columns[0]):
         _follow(tables, table, job, output, landing)
 

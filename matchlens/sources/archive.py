@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from matchlens.operators.joins import prefilter
 from matchlens.schema import STATISTICS
 from matchlens.sources.commits import AppendTable
 from matchlens.sources.matches import SETTINGS_KEY, SETTINGS_TYPE, match_type, with_match_fields
+from matchlens.sources.seen import SeenKeys
 
 ARCHIVE_SCHEMA = (
     f"match_id string, platform string, body string, response_id bigint, run_no int, settings {SETTINGS_TYPE}"
@@ -25,6 +27,7 @@ class MatchArchive:
 
     def __init__(self, spark: SparkSession, path: str, inherited: DataFrame | None = None):
         self._added = AppendTable(spark, path, ARCHIVE_SCHEMA)
+        self._keys = SeenKeys(self._added, lambda added: added.select("match_id", "run_no"))
         self._inherited = inherited
 
     def read(self) -> DataFrame:
@@ -39,12 +42,14 @@ class MatchArchive:
 
         A batch is cheap to read again, so its ids can narrow the archive's down before any are shuffled.
         """
-        stored = self.read().select("match_id")
+        stored = self._keys.read().select("match_id")
+        if self._inherited is not None:
+            stored = stored.union(self._inherited.select("match_id"))
         return matches.join(prefilter(stored, matches, "match_id") if is_batch else stored, "match_id", "left_anti")
 
     def next_run_no(self) -> int:
         """One more than the last run that stored anything."""
-        latest = self._added.read().agg(F.max("run_no")).first()[0] if self._added.commits() else None
+        latest = self._keys.read().agg(F.max("run_no")).first()[0] if self._added.commits() else None
         return (latest or 0) + 1
 
     def add(self, documents: DataFrame, run_no: int, is_batch: bool = False) -> DataFrame:
@@ -60,10 +65,16 @@ class MatchArchive:
 
 
 def read_match_files(spark: SparkSession, folder: str, platform: str) -> DataFrame:
-    """A folder of ``<match_id>.json`` files as an archive table. Spark skips files of no bytes."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return files.select(
+    """A folder of ``<match_id>.json`` files as an archive table.
+
+    Spark lists files of no bytes but does not read them, so those are taken from its listing.
+    """
+    scan = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+    files = scan.select("_metadata.file_name", "value")
+    listing = pa.array([path.rpartition("/")[2] for path in scan.inputFiles()], pa.string())
+    empty = spark.createDataFrame(pa.table({"file_name": listing})).join(files, "file_name", "left_anti")
+    file_name = F.url_decode(F.replace(F.col("file_name"), F.lit("+"), F.lit("%2B")))
+    return files.union(empty.withColumn("value", F.lit(""))).select(
         F.regexp_replace(file_name, r"\.json$", "").alias("match_id"),
         F.lit(platform).alias("platform"),
         F.col("value").alias("body"),

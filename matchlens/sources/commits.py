@@ -31,21 +31,18 @@ class AppendTable:
         self.path = path
         self._columns = StructType.fromDDL(schema).names
         self._schema = f"{schema}, commit_no bigint"
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """The complete commits, oldest first."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commit-*/_SUCCESS")
-        markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        commits = []
-        for marker in markers or ():
-            folder = marker.getPath().getParent()
-            _, number, kind, _ = folder.getName().split("-")
-            commits.append(Commit(int(number), kind == "snapshot", folder.toString()))
-        return sorted(commits)
+        """The complete commits, oldest first. After the first call, only newer ones are looked for."""
+        while newer := self._find(f"{self._known[-1].number + 1:08d}" if self._known else "*"):
+            self._known = [*self._known, *newer]
+        return self._known
 
     def next_number(self) -> int:
         """The number that the next commit will get."""
-        return max((commit.number for commit in self.commits()), default=-1) + 1
+        commits = self.commits()
+        return commits[-1].number + 1 if commits else 0
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given commits, or of all that are complete now."""
@@ -62,6 +59,16 @@ class AppendTable:
         numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return self.read([Commit(number, snapshot, path)])
 
+    def _find(self, numbers: str) -> list[Commit]:
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commit-{numbers}-*/_SUCCESS")
+        markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        commits = []
+        for marker in markers or ():
+            folder = marker.getPath().getParent()
+            _, number, kind, _ = folder.getName().split("-")
+            commits.append(Commit(int(number), kind == "snapshot", folder.toString()))
+        return sorted(commits)
+
 
 class UpsertTable:
     """One row per key: the one with the greatest ``recency``, by default the one written last.

@@ -78,12 +78,12 @@ def thin_out_hot_matches(responses: DataFrame, hot_from: int = HOT_FROM_FETCHES)
     """
     answered = responses.where(F.col("http_status") == 200)
     counts = answered.groupBy("match_id").count().where(F.col("count") >= hot_from)
-    hot = counts.orderBy(F.desc("count"), "match_id").limit(MAX_HOT_MATCHES)
+    hot = [row.match_id for row in counts.orderBy(F.desc("count"), "match_id").take(MAX_HOT_MATCHES)]
+    if not hot:
+        return responses
     place = F.dense_rank().over(Window.partitionBy("match_id").orderBy("fetched_at", "response_id"))
-    firsts = answered.join(F.broadcast(hot), "match_id").withColumn("place", place).where(F.col("place") <= PROBES)
+    firsts = answered.where(F.col("match_id").isin(hot)).withColumn("place", place).where(F.col("place") <= PROBES)
     probe_ids = [row.response_id for row in firsts.select("response_id").distinct().collect()]
-    if not probe_ids:
-        return responses
     probes = responses.where(F.col("response_id").isin(probe_ids)).dropDuplicates(["response_id"])
     details = responses.drop("match_id").columns
     settled = checkpoint(earliest_documents(parse_matches(probes), details))
@@ -110,7 +110,8 @@ def participant_rows(matches: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({name: present(name) for name in rows.columns if STATISTIC_TYPES.get(name) == "double"})
 
 
-def active_squad_rows(responses: DataFrame, *columns: str) -> DataFrame:
-    """The active participants of all squad matches, each match counted once."""
-    matches = earliest_documents(keep_active_squad(parse_matches(responses)), [*columns, "participants"])
+def active_squad_rows(responses: DataFrame, *columns: str, statistics: Sequence[str] = STATISTICS) -> DataFrame:
+    """The active participants of all squad matches, each match counted once. Other statistics are not parsed."""
+    parsed = parse_matches(responses, [name for name in STATISTICS if name in (*statistics, *ACTIVITY_STATISTICS)])
+    matches = earliest_documents(keep_active_squad(parsed), [*columns, "participants"])
     return participant_rows(matches, "match_id", *columns)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from matchlens.operators.joins import prefilter
 from matchlens.schema import STATISTIC_TYPES, participant_type
 from matchlens.sources.matches import thin_out_hot_matches
 
@@ -46,18 +47,25 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self._scan(name)
-        return self._spread(rows) if name in _COSTLY_TO_PARSE and self._is_small(rows) else rows
+        return self._spread(rows, rows) if name in _COSTLY_TO_PARSE else rows
 
-    def first_fetches(self) -> DataFrame:
-        """The match responses, for jobs that need only each match's earliest usable one."""
-        responses = self._scan("match_responses")
-        return self._spread(responses) if self._is_small(responses) else thin_out_hot_matches(responses)
+    def path(self, name: str) -> str:
+        """The file or folder of a table."""
+        return f"{self.folder}/{name}.parquet"
 
-    def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+    def first_fetches(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The match responses, for jobs that need only each match's earliest usable one and report no rejects.
+
+        Given ``wanted`` match ids, nearly all other matches are dropped before any body is parsed or shuffled.
+        """
+        scan = self._scan("match_responses")
+        responses = thin_out_hot_matches(scan)
+        return self._spread(responses if wanted is None else prefilter(responses, wanted, "match_id"), scan)
 
-    def _is_small(self, rows: DataFrame) -> bool:
-        return 2 * rows.rdd.getNumPartitions() <= self.spark.sparkContext.defaultParallelism
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.spark.sparkContext.defaultParallelism)
+    def _spread(self, rows: DataFrame, scan: DataFrame) -> DataFrame:
+        """Deal the rows out to all cores if their scan would leave half of them idle. No row changes."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else rows

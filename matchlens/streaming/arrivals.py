@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from matchlens.operators.joins import prefilter
 from matchlens.sources.commits import AppendTable
+from matchlens.sources.seen import SeenKeys
 from matchlens.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1000
@@ -25,9 +26,9 @@ def ids_seen_before(batch: DataFrame, written: AppendTable, key: str) -> DataFra
 
     A repeat can arrive arbitrarily late, so no watermark could ever clear a state store of ids. The output serves as
     that record instead, which also makes a replayed batch harmless. Ids grow with arrival, so the batch's range of
-    ids lets the scan skip older files.
+    ids lets the scan skip most of the sorted record.
     """
-    ids = written.read().select(key)
+    ids = SeenKeys(written, lambda rows: rows.select(key)).read()
     if not written.commits():
         return ids
     first, last = batch.agg(F.min(key), F.max(key)).first()

@@ -22,6 +22,7 @@ from matchlens.sources.matches import (
     parse_matches,
     participant_rows,
 )
+from matchlens.sources.seen import SeenKeys
 from matchlens.workspace import checkpoint
 
 _RESPONSE = ("match_id", "fetched_at", "response_id", "platform")
@@ -34,12 +35,18 @@ _EXACT = "decimal(38, 24)"
 _TOTALS = {"match_count": "bigint", "scored_rows": "bigint", "positive_rows": "bigint", "probability_sum": _EXACT}
 
 
+def _counted_responses(ledger: DataFrame) -> DataFrame:
+    noted = ledger.where(F.col("sign") == 0)
+    return noted.select("match_id", "fetched_at", "response_id", F.col("commit_no").alias("entered_in"))
+
+
 class RiskBook:
     """The ledger and the per-player totals under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str, model: Scorer):
         self._model = model
         self._ledger = AppendTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
+        self._counted = SeenKeys(self._ledger, _counted_responses)
         totals = ", ".join(f"{name} {kind}" for name, kind in _TOTALS.items())
         self._totals = UpsertTable(spark, f"{folder}/totals", f"platform string, playerId string, {totals}", PLAYER)
 
@@ -56,11 +63,13 @@ class RiskBook:
         """Enter the responses that are their match's earliest so far into the ledger."""
         parsed = keep_active_squad(parse_matches(responses))
         arrived = checkpoint(earliest_documents(parsed, [*_RESPONSE[1:], "participants"]))
-        entries = prefilter(self._ledger.read(), arrived, "match_id")
-        counted = entries.where(F.col("sign") == 0).groupBy("match_id").agg(F.min(fetch_order()).alias("counted"))
-        earlier = arrived.join(counted, "match_id", "left").where(
-            F.col("counted").isNull() | (fetch_order() < F.col("counted"))
-        )
+        known = prefilter(self._counted.read(), arrived, "match_id").groupBy("match_id")
+        counted = known.agg(F.min(fetch_order()).alias("counted"), F.max("entered_in").alias("entered_in"))
+        is_earlier = F.col("counted").isNull() | (fetch_order() < F.col("counted"))
+        earlier = checkpoint(arrived.join(counted, "match_id", "left").where(is_earlier))
+        # Only the commits that hold a replaced response are opened.
+        numbers = {row.entered_in for row in earlier.select("entered_in").distinct().collect()}
+        entries = self._ledger.read([commit for commit in self._ledger.commits() if commit.number in numbers])
         replaced = earlier.select("match_id", "counted.response_id")
         taken_back = entries.where(F.col("sign") == 1).join(replaced, replaced.columns, "left_semi")
         players = participant_rows(earlier, *_RESPONSE).where(F.col("playerId").isNotNull())

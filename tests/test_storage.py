@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlens.plans import ingest
 from matchlens.sources.commits import AppendTable, UpsertTable
+from matchlens.sources.seen import SeenKeys
 from matchlens.workspace import shared_folder, stage
 from tests.builders import player, player_response
 from tests.support import tuples
@@ -40,6 +41,16 @@ def test_upserts_keep_the_last_row_per_key_across_snapshots(spark, tmp_path):
     assert tuples(table.read(only=spark.range(1, 2))) == [(1, 1)]
 
 
+def test_the_files_that_a_batch_opens_do_not_grow_with_the_commits(spark, tmp_path):
+    table, opened = AppendTable(spark, str(tmp_path), "id bigint, body string"), []
+    for number in range(41):
+        seen = SeenKeys(table, lambda rows: rows.select("id")).read()
+        opened.append(len(seen.inputFiles()))
+        table.append(spark.range(number, number + 1, numPartitions=1).withColumn("body", F.lit("wide")))
+    assert max(opened) <= 9 and opened[40] == 2
+    assert tuples(seen) == [(number,) for number in range(40)]
+
+
 def test_an_older_fetch_never_replaces_a_stored_player(spark, make_tables, tmp_path):
     newer = make_tables(player_responses=[player_response(1, [player("a", ["m"], name="New")], minute=9)])
     older = make_tables(player_responses=[player_response(2, [player("a", name="Old"), player("b", name="Late")])])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchlens.plans import collection_sql, streams, streams_sql
+from matchlens.sources import seen
 from matchlens.sources.commits import AppendTable
 from matchlens.sources.model_nodes import load_ensembles
 from matchlens.streaming.risk import RiskBook
@@ -63,7 +64,15 @@ def test_the_streamed_archive_holds_usable_responses(spark, medium_dir):
         assert (match_id, response_id) in usable if origin == "new" else response_id is None
 
 
-def test_an_earlier_response_takes_back_what_later_ones_added(spark, tmp_path):
+def test_a_table_of_several_files_is_streamed_in_place(spark, odd_dir, tmp_path):
+    list(deliveries("player_responses", tmp_path / "player_responses.parquet"))
+    current = streams.stream_current_players(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_matches_sql(current, streams_sql.STREAM_CURRENT_PLAYERS, odd_dir)
+    assert not (tmp_path / "out" / "landing").exists()
+
+
+def test_an_earlier_response_takes_back_what_later_ones_added(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(seen, "MERGE_FROM_COMMITS", 2)
     book = RiskBook(spark, str(tmp_path), load_ensembles(as_frame(spark, "model_nodes", model_nodes()))["forest"])
     versions = [
         (match_body([stats("a", kills=9), stats("b")]), [("a", 1, 1, 1, 0.75), ("b", 1, 1, 0, 0.15625)]),
