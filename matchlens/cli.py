@@ -8,14 +8,20 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlens.errors import ModelError, TrainingDataError
+from matchlens.errors import ModelError, OutputExistsError, TrainingDataError
 from matchlens.operators import tuning
 from matchlens.plans import collection, datasets, evaluation, exploration, ingest, players, service, streams, training
 from matchlens.session import build_session
+from matchlens.sources.reports import ReportShelf
 from matchlens.sources.tables import SCHEMAS
 from matchlens.sources.training_files import read_training_documents
+from matchlens.workspace import unused
 
 _PLANS = (ingest, collection, players, service, datasets, training, evaluation, exploration, streams)
+_NOT_TAKEN = {
+    "output": "writes nothing of its own; use --result to keep its rows",
+    "scope": "takes no names or stored inputs",
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -34,7 +40,21 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return jobs()[args.job](spark, args.data, **({"output": args.output} if args.output else {}))
+    return jobs()[args.job](spark, args.data, **_job_options(args))
+
+
+def _job_options(args: argparse.Namespace) -> dict[str, object]:
+    """The options that were given, under the names of the jobs' parameters."""
+    scope = players.Scope(args.name, args.players, args.participants, args.baseline)
+    return ({"output": args.output} if args.output else {}) | ({"scope": scope} if scope != players.Scope() else {})
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return collection.import_match_folder(spark, args.data, args.archive, args.folder, args.platform)
+
+
+def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return ReportShelf(spark, args.output).locations()
 
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -46,7 +66,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     def read(path: str) -> DataFrame:
         if args.format == "parquet":
             return spark.read.schema(SCHEMAS["normal_documents"]).parquet(path)
-        return read_training_documents(spark, path, multi_line=args.format == "json")
+        return read_training_documents(spark, path, multi_line=False if args.format == "jsonl" else None)
 
     candidates = tuning.draw_candidates(args.candidates)
     return training.train_from_documents(read(args.normal), read(args.banned), args.output, candidates)
@@ -76,6 +96,18 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run one job with its default settings")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--output", help="where a job that writes files, tables or models puts them")
+    run.add_argument("--name", nargs=2, action="append", metavar=("PLATFORM", "NAME"), help="analyse this player")
+    run.add_argument("--players", help="output of current_players, to read instead of the responses")
+    run.add_argument("--participants", help="output of match_participants, to read instead of the responses")
+    run.add_argument("--baseline", help="folder of CSV files to rank against")
+
+    take_over = command("import", _import, "take over a folder of match files as an archive")
+    take_over.add_argument("--folder", required=True, help="one file per match, named by its id and .json")
+    take_over.add_argument("--platform", required=True, choices=collection.CHOICES["platform"])
+    take_over.add_argument("--archive", required=True, help="folder in which the archive grows")
+
+    reports = command("reports", _reports, "list the current report of each player and model", reads_tables=False)
+    reports.add_argument("--output", required=True, help="the output folder of export_requested_reports")
 
     collect = command("collect", _collect, "store new matches of a leaderboard's players")
     collect.add_argument("--archive", required=True, help="folder in which the archive grows")
@@ -108,14 +140,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         lines = (f"{name:28} {inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs().items())
         print("".join(lines), end="")
         return
-    if args.command == "run" and args.output and "output" not in inspect.signature(jobs()[args.job]).parameters:
-        parser.error(f"{args.job} writes nothing of its own; use --result to keep its rows")
+    if args.command == "run":
+        for option in _job_options(args).keys() - inspect.signature(jobs()[args.job]).parameters.keys():
+            parser.error(f"{args.job} {_NOT_TAKEN[option]}")
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("matchlens").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = args.action(build_session(), args)
-    except (ModelError, TrainingDataError) as error:
+        if args.result:
+            unused(spark, args.result)
+        result = args.action(spark, args)
+    except (FileNotFoundError, ModelError, OutputExistsError, TrainingDataError) as error:
         parser.exit(1, f"matchlens: {error}\n")
     if args.result:
         result.write.parquet(args.result)

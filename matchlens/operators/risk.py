@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.scores import TIERS, is_flagged, is_positive, probability_of, risk_tier, round_score
 from matchlens.operators.anomalies import flag_in_small_groups
+from matchlens.operators.grouping import with_all_groups
 from matchlens.operators.scoring import by_model
 from matchlens.schema import ANOMALY_FEATURES, HISTORY_KEY, LEADERBOARD, MODELS, PLAYER, STATISTICS
 
@@ -46,6 +47,16 @@ def tier_counts(scored: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
     return scored.groupBy(*PLAYER).agg(F.array(*cells).alias("cells")).select(*PLAYER, F.inline("cells"))
 
 
+def bans_by_tier(scored: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
+    """Per model and tier of the rounded mean probability: the players, and those who are ``later_banned``."""
+    verdicts = player_summary(scored, F.bool_or("later_banned").alias("later_banned"), models=models)
+    tiers = [risk_tier(F.col(f"{model}_avg_prediction")).alias(model) for model in models]
+    counts = verdicts.unpivot("later_banned", tiers, "model", "tier").groupBy("model", "tier")
+    counts = counts.agg(F.count("*").alias("players"), F.count_if("later_banned").alias("later_banned"))
+    counts = with_all_groups(counts, ["players", "later_banned"], model=models, tier=TIERS)
+    return counts.withColumn("banned_share", F.try_divide("later_banned", "players"))
+
+
 def trend(scored: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
     """Each player's probabilities, numbered from 0 in order of time survived."""
     order = Window.partitionBy(*PLAYER).orderBy("timeSurvived", "match_id", "match_pos", "item_pos")

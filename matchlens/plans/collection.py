@@ -10,13 +10,14 @@ from matchlens.operators import collection
 from matchlens.operators.history import list_entries
 from matchlens.operators.joins import MAX_BROADCAST_KEYS
 from matchlens.schema import LEADERBOARD
-from matchlens.sources.archive import MatchArchive
+from matchlens.sources.archive import MatchArchive, parse_archive, read_match_files
+from matchlens.sources.commits import AppendTable
 from matchlens.sources.leaderboards import listed_players, parse_leaderboards
 from matchlens.sources.matches import documents_and_rejects, earliest_documents, parse_matches
 from matchlens.sources.players import current_documents, parse_players
 from matchlens.sources.responses import is_usable, report_unusable
 from matchlens.sources.tables import Tables
-from matchlens.workspace import checkpoint, new_folder
+from matchlens.workspace import checkpoint, new_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +57,7 @@ class CollectorRun:
         self.stored = 0
         self._archive = archive
         self._options = options
-        self._responses = tables.first_fetches()
+        self._responses = tables["match_responses"]
         self._unexamined = archive.lacking(self._cohort_matches(tables))
 
     def store(self, count: int) -> None:
@@ -90,6 +91,7 @@ class CollectorRun:
         board = {name: getattr(options, name) for name in LEADERBOARD}
         boards = parse_leaderboards(tables["leaderboard_responses"], **board)
         players = parse_players(tables["player_responses"].where(F.col("platform") == options.platform))
+        boards, players = checkpoint(boards.drop("body")), checkpoint(players.drop("body"))
         report_unusable(leaderboard=boards, player=players)
         members = collection.cohorts(listed_players(boards), current_documents(players, ["is_banned", "match_ids"]))
         cohort = checkpoint(members.where(F.col("user_type") == options.user_type).select("match_ids"))
@@ -131,8 +133,10 @@ def _fetches(tables: Tables) -> DataFrame:
     return parse_matches(tables.first_fetches(), statistics=())
 
 
-def _fetched_documents(tables: Tables) -> DataFrame:
-    return earliest_documents(_fetches(tables), ["response_id", "platform", "body"])
+def fetched_documents(tables: Tables, wanted: DataFrame) -> DataFrame:
+    """Give each row of ``wanted`` its match's earliest usable response, if any. Other bodies are hardly ever parsed."""
+    fetches = parse_matches(tables.first_fetches(wanted), statistics=())
+    return earliest_documents(fetches, ["response_id", "platform", "body"]).join(wanted, "match_id")
 
 
 def collect_matches(
@@ -165,24 +169,65 @@ def backfill_match_archive(spark: SparkSession, data_dir: str, output: str | Non
     tables = Tables(spark, data_dir)
     archive = open_archive(tables, output)
     reached = collection.first_reaching_run(collection.cohorts(_listed(tables), _players(tables, "match_ids")))
-    return _stamps(archive.add(_fetched_documents(tables).join(reached, "match_id"), archive.next_run_no()))
+    wanted = stage(archive.lacking(reached), "wanted")
+    return _stamps(archive.add(fetched_documents(tables, wanted), archive.next_run_no()))
 
 
 def merge_match_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add every fetched match that the archive lacks, unchanged, and list the whole archive."""
     tables = Tables(spark, data_dir)
     archive = open_archive(tables, output)
-    run_no = archive.next_run_no()
-    archive.add(_fetched_documents(tables), run_no)
+    wanted = stage(archive.lacking(tables["match_responses"].select("match_id").distinct()), "wanted")
+    archive.add(fetched_documents(tables, wanted), archive.next_run_no())
     return archive.read().select(
         "match_id",
-        F.when(F.col("run_no") == run_no, "new").otherwise("stored").alias("origin"),
+        F.when(F.col("run_no") > 0, "new").otherwise("stored").alias("origin"),
         "platform",
         "response_id",
         F.octet_length("body").cast("bigint").alias("body_bytes"),
     )
 
 
+def open_quarantine(spark: SparkSession, output: str) -> AppendTable:
+    """The broken files that imports into the archive at ``output`` have set aside, with their raw text."""
+    return AppendTable(spark, f"{output}/quarantine", "match_id string, platform string, body string")
+
+
+def import_match_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    folder: str | None = None,
+    platform: str = CollectorOptions.platform,
+) -> DataFrame:
+    """Take over match files as an archive, setting broken ones aside and restoring them from saved responses.
+
+    The files are those of a ``folder`` of one ``platform``, or else the rows of ``match_archive``. They are only read.
+    The collector skips the imported matches if it is given the same ``output``, and a rerun adds nothing.
+    """
+    tables = Tables(spark, data_dir)
+    output = output or new_folder(spark, "archive")
+    files = tables["match_archive"] if folder is None else read_match_files(spark, folder, platform)
+
+    def described(documents: DataFrame) -> DataFrame:
+        count = F.array_size("participants").cast("bigint").alias("participant_count")
+        return stage(parse_archive(documents, statistics=()).select(*documents.columns, "is_readable", count), "files")
+
+    files = described(files)
+    broken = files.where(~F.col("is_readable"))
+    quarantine = open_quarantine(spark, output)
+    quarantine.append(broken.join(quarantine.read(), "match_id", "left_anti"))
+    restored = described(fetched_documents(tables, broken.select("match_id")))
+    imported = files.where("is_readable").unionByName(restored, allowMissingColumns=True)
+    MatchArchive(spark, output).add(imported, run_no=0)
+
+    state = F.when(F.col("response_id").isNull(), "intact").otherwise("restored").alias("state")
+    body_bytes = F.octet_length("body").cast("bigint").alias("body_bytes")
+    lost = broken.join(restored, "match_id", "left_anti").select("match_id", F.lit("lost").alias("state"))
+    outcomes = imported.select("match_id", state, "response_id", body_bytes, "participant_count")
+    return outcomes.unionByName(lost, allowMissingColumns=True)
+
+
 def leaderboard_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort each leaderboard's known players into the normal and the abnormal cohort."""
     tables = Tables(spark, data_dir)

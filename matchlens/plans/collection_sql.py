@@ -58,3 +58,12 @@ SELECT *, least(new_matches, 50) AS matches_to_store FROM (
            count(response_id) FILTER (NOT is_stored) AS new_matches
     FROM runs LEFT JOIN listed USING ({BOARD}) LEFT JOIN cohorts USING ({BOARD}, user_type)
     LEFT JOIN reached USING ({BOARD}, user_type) GROUP BY ALL)"""
+
+IMPORT_MATCH_FOLDER = f"""{STEPS},
+imported AS (
+    SELECT match_id, if(a.doc IS NULL, if(m.doc IS NULL, 'lost', 'restored'), 'intact') AS state,
+           if(a.doc IS NULL, m.response_id, NULL) AS response_id, coalesce(a.doc, m.doc) AS body
+    FROM archived a LEFT JOIN matches m USING (match_id))
+SELECT * EXCLUDE (body), strlen(body) AS body_bytes,
+       len([1 FOR kind IN json_extract_string(body, '$.included[*].type') IF kind = 'participant']) AS participant_count
+FROM imported"""

@@ -1,36 +1,78 @@
-"""Analyse the recent matches of all players at once."""
+"""Analyse the recent matches of all players at once, or of those that a :class:`Scope` names."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.functions.scores import percent_label, probability_of
-from matchlens.functions.values import is_complete
+from matchlens.functions.scores import is_flagged, percent_label, probability_of
+from matchlens.functions.values import is_active, is_complete, is_squad
 from matchlens.operators import risk
 from matchlens.operators.anomalies import flag_against
-from matchlens.operators.history import attrition, feature_means, mean_rows, own_rows
+from matchlens.operators.explaining import explain
+from matchlens.operators.history import RECENT_MATCHES, attrition, feature_means, list_entries, mean_rows, own_rows
 from matchlens.operators.learning import Detector
 from matchlens.operators.percentiles import approximate_percentile_ranks, percentile_ranks
+from matchlens.operators.requests import requested_accounts
 from matchlens.operators.scoring import score_rows
-from matchlens.schema import ANOMALY_FEATURES, HISTORY_KEY, MODELS, PLAYER, SERVE_FEATURES
+from matchlens.schema import ANOMALY_FEATURES, HISTORY_KEY, MODELS, PLAYER, SERVE_FEATURES, STATISTICS
 from matchlens.sources.leaderboards import listed_players, parse_leaderboards
 from matchlens.sources.matches import ACTIVITY_STATISTICS, active_squad_rows, earliest_documents, parse_matches
 from matchlens.sources.model_nodes import load_ensembles
-from matchlens.sources.players import current_documents, parse_players
+from matchlens.sources.players import current_documents, first_seen_unbanned, parse_players, player_table
+from matchlens.sources.population_files import read_population_folder
 from matchlens.sources.reports import write_reports
 from matchlens.sources.tables import Tables
 from matchlens.workspace import new_folder, stage
 
 
-def known_players(tables: Tables, *columns: str) -> DataFrame:
-    """Each player's current match list, and the named columns of their current document."""
-    return current_documents(parse_players(tables["player_responses"]), ["match_ids", *columns])
+@dataclass(frozen=True)
+class Scope:
+    """Whom an analysis is about, and which stored inputs it reads in place of the tables.
+
+    ``names`` lists (platform, name) pairs; None means everyone. ``players`` and ``participants`` are the outputs of
+    the jobs ``current_players`` and ``match_participants``, and spare all parsing. ``baseline`` is a folder of CSV
+    files to rank against.
+    """
+
+    names: Sequence[tuple[str, str]] | None = None
+    players: str | None = None
+    participants: str | None = None
+    baseline: str | None = None
 
+    def requests(self, spark: SparkSession) -> DataFrame:
+        """The names as requests, numbered from 0."""
+        rows = [(number, *name) for number, name in enumerate(self.names)]
+        return spark.createDataFrame(rows, "request_id bigint, platform string, player_name string")
 
-def history_of(tables: Tables, players: DataFrame) -> DataFrame:
-    """The own active squad rows of ``players`` in their most recent matches."""
-    return own_rows(players, active_squad_rows(tables.first_fetches(), "gameMode"))
+
+def known_players(tables: Tables, *columns: str, scope: Scope = Scope()) -> DataFrame:
+    """Each player's current match list, and the named columns of their current document."""
+    if scope.players is None:
+        return current_documents(parse_players(tables["player_responses"]), ["match_ids", *columns])
+    stored = player_table(tables.spark, scope.players)
+    if not stored.log.commits():
+        raise FileNotFoundError(f"There is no player table at {scope.players}.")
+    return stored.read().select(*PLAYER, "match_ids", *columns)
+
+
+def history_of(
+    tables: Tables,
+    players: DataFrame,
+    statistics: Sequence[str] = STATISTICS,
+    scope: Scope = Scope(),
+    are_few: bool = False,
+) -> DataFrame:
+    """The own active squad rows of ``players`` in their most recent matches, with at least these ``statistics``.
+
+    If the players ``are_few`` and cheap to read twice, only their matches are parsed.
+    """
+    if scope.participants is not None:
+        played = is_squad(F.col("gameMode")) & is_active(F.col("damageDealt"), F.col("timeSurvived"))
+        return own_rows(players, tables.spark.read.parquet(scope.participants).where(played).drop("platform"))
+    responses = tables.first_fetches(list_entries(players, RECENT_MATCHES) if are_few else None)
+    return own_rows(players, active_squad_rows(responses, "gameMode", statistics=statistics))
 
 
 def with_served_scores(tables: Tables, rows: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
@@ -38,14 +80,25 @@ def with_served_scores(tables: Tables, rows: DataFrame, models: Sequence[str] =
     return score_rows(rows, load_ensembles(tables["model_nodes"], models))
 
 
-def _scored_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_served_scores(Tables(spark, data_dir), player_history(spark, data_dir))
+def _scored_history(
+    spark: SparkSession, data_dir: str, scope: Scope, statistics: Sequence[str] = SERVE_FEATURES
+) -> DataFrame:
+    return with_served_scores(Tables(spark, data_dir), player_history(spark, data_dir, scope, statistics))
+
 
+def _baseline(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+    return read_population_folder(spark, scope.baseline) if scope.baseline else Tables(spark, data_dir)["population"]
 
-def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def player_history(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), statistics: Sequence[str] = STATISTICS
+) -> DataFrame:
     """List every player's own active squad rows among their 50 most recent matches."""
     tables = Tables(spark, data_dir)
-    return history_of(tables, known_players(tables))
+    if scope.names is None:
+        return history_of(tables, known_players(tables, scope=scope), statistics, scope)
+    accounts = requested_accounts(scope.requests(spark), known_players(tables, "name", "item_pos", scope=scope))
+    return history_of(tables, stage(accounts.select(*PLAYER, "match_ids"), "accounts"), statistics, scope, are_few=True)
 
 
 def history_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,78 +109,85 @@ def history_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return attrition(stage(known_players(tables, "listed_matches"), "players"), matches)
 
 
-def player_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_feature_means(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Average every served feature over each player's history."""
-    means = feature_means(player_history(spark, data_dir), SERVE_FEATURES)
+    means = feature_means(player_history(spark, data_dir, scope, SERVE_FEATURES), SERVE_FEATURES)
     return means.withColumnsRenamed({name: f"{name}_mean" for name in SERVE_FEATURES})
 
 
-def player_risk_summary(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def player_risk_summary(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Give the verdict on every player: mean cheating probability and share of positive matches per model.
 
     The models are those of the ``model_nodes`` table, or else the two detectors saved under ``model_dir``.
     """
     if model_dir is None:
-        return risk.player_summary(_scored_history(spark, data_dir))
+        return risk.player_summary(_scored_history(spark, data_dir, scope))
     detectors = {name: Detector.load(f"{model_dir}/{name}") for name in MODELS}
-    return risk.player_summary(score_rows(player_history(spark, data_dir), detectors))
+    return risk.player_summary(score_rows(player_history(spark, data_dir, scope), detectors))
 
 
-def detailed_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def detailed_predictions(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Give both models' probability for each match in each history, also as a percent label."""
     labels = (percent_label(probability_of(model) * 100).alias(f"{model}_label") for model in MODELS)
-    return _scored_history(spark, data_dir).select(
+    return _scored_history(spark, data_dir, scope).select(
         *HISTORY_KEY, "match_id", "timeSurvived", *map(probability_of, MODELS), *labels
     )
 
 
-def risk_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_tier_counts(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Count each player's normal, suspect and certain matches under both models."""
-    return risk.tier_counts(_scored_history(spark, data_dir))
+    return risk.tier_counts(_scored_history(spark, data_dir, scope))
 
 
-def probability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def probability_trend(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Order each player's probabilities by the time that they survived."""
-    return risk.trend(_scored_history(spark, data_dir))
+    return risk.trend(_scored_history(spark, data_dir, scope))
 
 
-def export_player_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_player_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Write every player's history with predictions and anomaly flags as CSV, one folder per model."""
-    report = stage(risk.report_rows(_scored_history(spark, data_dir)), "report")
+    report = stage(risk.report_rows(_scored_history(spark, data_dir, scope, STATISTICS)), "report")
     write_reports(report, output or new_folder(spark, "reports"))
     return report
 
 
-def percentile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def percentile_profile(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Rank each player's mean of every served feature exactly among the rows of the population."""
-    means = mean_rows(player_history(spark, data_dir), SERVE_FEATURES)
-    return percentile_ranks(means, Tables(spark, data_dir)["population"], SERVE_FEATURES)
+    means = mean_rows(player_history(spark, data_dir, scope, SERVE_FEATURES), SERVE_FEATURES)
+    return percentile_ranks(means, _baseline(spark, data_dir, scope), SERVE_FEATURES)
 
 
-def percentile_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def percentile_profile_approx(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Rank each player's feature means against a sketch of the population."""
-    means = mean_rows(player_history(spark, data_dir), SERVE_FEATURES)
-    return approximate_percentile_ranks(means, Tables(spark, data_dir)["population"], SERVE_FEATURES)
+    means = mean_rows(player_history(spark, data_dir, scope, SERVE_FEATURES), SERVE_FEATURES)
+    return approximate_percentile_ranks(means, _baseline(spark, data_dir, scope), SERVE_FEATURES)
 
 
-def population_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_anomaly_flags(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Flag recent matches whose damage, kills or longest kill reach the population's 99th percentile."""
-    history = player_history(spark, data_dir).select(*HISTORY_KEY, "match_id", *ANOMALY_FEATURES)
-    return flag_against(history, Tables(spark, data_dir)["population"]).drop(*ANOMALY_FEATURES)
+    history = player_history(spark, data_dir, scope, ANOMALY_FEATURES)
+    history = history.select(*HISTORY_KEY, "match_id", *ANOMALY_FEATURES)
+    return flag_against(history, _baseline(spark, data_dir, scope)).drop(*ANOMALY_FEATURES)
 
 
 def top_suspects(spark: SparkSession, data_dir: str, length: int = risk.QUEUE_LENGTH) -> DataFrame:
     """Queue up, per platform, the unbanned players whose recent matches look most like cheating."""
     tables = Tables(spark, data_dir)
     unbanned = known_players(tables, "name", "is_banned").where(~F.col("is_banned"))
-    return risk.suspect_queue(with_served_scores(tables, history_of(tables, unbanned), ["boosted"]), length=length)
+    scored = with_served_scores(tables, history_of(tables, unbanned, SERVE_FEATURES), ["boosted"])
+    return risk.suspect_queue(scored, length=length)
 
 
 def leaderboard_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each leaderboard's banned players, the players the model flags, and the flagged still unbanned."""
     tables = Tables(spark, data_dir)
     players = stage(known_players(tables, "is_banned"), "players")
-    scored = with_served_scores(tables, history_of(tables, players.select(*PLAYER, "match_ids")), ["boosted"])
+    history = history_of(tables, players.select(*PLAYER, "match_ids"), SERVE_FEATURES)
+    scored = with_served_scores(tables, history, ["boosted"])
     listed = listed_players(parse_leaderboards(tables["leaderboard_responses"]))
     return risk.screen_leaderboards(listed, players, scored)
 
@@ -135,5 +195,23 @@ def leaderboard_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score everyone in every squad match, known player or not, to find the matches that cheaters spoiled."""
     tables = Tables(spark, data_dir)
-    rows = active_squad_rows(tables.first_fetches(), "platform").where(is_complete(SERVE_FEATURES))
-    return risk.match_summary(with_served_scores(tables, rows, ["boosted"]))
+    rows = active_squad_rows(tables.first_fetches(), "platform", statistics=SERVE_FEATURES)
+    return risk.match_summary(with_served_scores(tables, rows.where(is_complete(SERVE_FEATURES)), ["boosted"]))
+
+
+def backtest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the players who were unbanned when first seen, count by that day's verdict how many were banned later."""
+    tables = Tables(spark, data_dir)
+    players = first_seen_unbanned(parse_players(tables["player_responses"]))
+    return risk.bans_by_tier(with_served_scores(tables, history_of(tables, players, SERVE_FEATURES)))
+
+
+def explain_flagged_matches(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Show how much each statistic moved a flagged match's boosted score away from that of the population."""
+    tables = Tables(spark, data_dir)
+    model = load_ensembles(tables["model_nodes"], ["boosted"])["boosted"]
+    history = player_history(spark, data_dir, scope, SERVE_FEATURES)
+    flagged = model.score(history).where(is_flagged(F.col("probability")))
+    return explain(flagged, model, _baseline(spark, data_dir, scope)).select(
+        *HISTORY_KEY, "feature", "match_id", "probability", "feature_value", "base_value", "contribution"
+    )

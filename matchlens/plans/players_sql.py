@@ -1,6 +1,6 @@
 """The results of the player analyses in DuckDB SQL."""
 
-from matchlens.plans.shared_sql import ACTIVE, BOARD, HISTORY, STEPS, each, tier
+from matchlens.plans.shared_sql import ACTIVE, ACTIVE_SQUAD, BOARD, HISTORY, STEPS, each, melted, scored, tier, unnested
 from matchlens.schema import ANOMALY_FEATURES, MODELS, SERVE_FEATURES
 
 _OUTCOMES = ("beyond_cap", "unavailable", "other_mode", "not_in_match", "inactive", "kept")
@@ -83,3 +83,50 @@ SELECT match_id, platform, count(*) AS scored_rows,
        max(boosted_probability) AS max_probability,
        first(playerId ORDER BY boosted_probability DESC, item_pos) AS top_playerId
 FROM scored_squads WHERE boosted_probability IS NOT NULL GROUP BY ALL"""
+
+BACKTEST_VERDICTS = f"""{STEPS},
+firsts AS (
+    SELECT * FROM player_fetches
+    QUALIFY row_number() OVER (PARTITION BY platform, playerId ORDER BY fetched_at, response_id, item_pos) = 1),
+followed AS (
+    SELECT platform, playerId, f.entries, bool_or(l.is_banned) AS was_banned
+    FROM firsts f JOIN player_fetches l USING (platform, playerId)
+    WHERE NOT f.is_banned AND l.fetched_at > f.fetched_at GROUP BY ALL),
+early AS MATERIALIZED (
+    SELECT e.platform, match_pos, p.* EXCLUDE (platform)
+    FROM (SELECT platform, playerId, {unnested("entries[:50]", "entry", "match_pos")} FROM followed) e
+    JOIN participants p ON p.match_id = (entry ->> 'id') AND p.playerId = e.playerId WHERE {ACTIVE_SQUAD}),
+{scored("early", HISTORY)},
+judged AS (
+    SELECT platform, playerId, was_banned, model,
+           round_even(avg(if(model = 'boosted', boosted_probability, forest_probability)) * 100, 0) / 100 AS mean
+    FROM scored_early JOIN followed USING (platform, playerId), models GROUP BY ALL)
+SELECT model, tier, count(playerId) AS players, count(*) FILTER (was_banned) AS later_banned,
+       avg(was_banned::int) AS banned_share
+FROM models CROSS JOIN tiers LEFT JOIN (SELECT *, {tier("mean")} AS tier FROM judged) USING (model, tier)
+GROUP BY ALL"""
+
+EXPLAIN_FLAGGED_MATCHES = f"""{STEPS},
+nodes AS (SELECT * FROM model_nodes WHERE model = 'boosted'),
+reached AS (
+    SELECT row_id, model, tree_no, leaf_value
+    FROM population_walk JOIN nodes USING (model, tree_no, node_no) WHERE feature = 'leaf'),
+known AS MATERIALIZED (
+    SELECT tree_no, node_no, if(feature = 'leaf', leaf_value, mean) AS own
+    FROM nodes LEFT JOIN (
+        SELECT tree_no, node_no, avg(leaf_value) AS mean
+        FROM population_walk JOIN reached USING (row_id, model, tree_no) GROUP BY ALL) USING (tree_no, node_no)),
+worths AS (
+    SELECT tree_no, node_no, coalesce(own, 0) AS worth, 0::double AS credit FROM known WHERE node_no = 0
+    UNION ALL
+    SELECT c.tree_no, c.node_no, coalesce(own, worth), coalesce(own - worth, 0)
+    FROM worths p JOIN known c ON c.tree_no = p.tree_no AND c.node_no IN (2 * p.node_no + 1, 2 * p.node_no + 2)),
+credits AS (
+    SELECT {HISTORY}, p.feature, sum(credit) AS credit
+    FROM history_walk w JOIN worths USING (tree_no, node_no)
+    JOIN nodes p ON p.model = w.model AND p.tree_no = w.tree_no AND p.node_no = (w.node_no - 1) // 2 GROUP BY ALL),
+flagged AS MATERIALIZED (SELECT * FROM scored_history WHERE boosted_probability >= 0.5)
+SELECT {HISTORY}, feature, match_id, boosted_probability AS probability, value AS feature_value,
+       (SELECT sum(worth) FROM worths WHERE node_no = 0) AS base_value, coalesce(credit, 0) AS contribution
+FROM ({melted("flagged", f"{HISTORY}, match_id, boosted_probability", SERVE_FEATURES)})
+LEFT JOIN credits USING ({HISTORY}, feature)"""

@@ -1,12 +1,12 @@
-"""Answer the requests that users made of the analysis service."""
+"""Answer the requests that users made of the analysis service. The names of a ``scope`` can stand in for them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.functions.json_text import append_key
 from matchlens.operators import risk
-from matchlens.operators.history import RECENT_MATCHES, list_entries, mean_rows, own_rows
-from matchlens.operators.joins import prefilter
+from matchlens.operators.charts import chart_points, points_or_not_found
+from matchlens.operators.history import mean_rows
 from matchlens.operators.percentiles import percentile_ranks
 from matchlens.operators.requests import (
     NAME,
@@ -20,10 +20,10 @@ from matchlens.operators.requests import (
     status,
     summary_replies,
 )
-from matchlens.plans.players import known_players, with_served_scores
+from matchlens.plans.players import Scope, history_of, known_players, with_served_scores
 from matchlens.schema import PLAYER, STATISTICS
-from matchlens.sources.matches import active_squad_rows
 from matchlens.sources.players import current_documents, parse_players
+from matchlens.sources.population_files import parse_population_files, read_population_folder
 from matchlens.sources.reports import ReportShelf
 from matchlens.sources.tables import Tables
 from matchlens.workspace import new_folder, stage
@@ -32,14 +32,15 @@ from matchlens.workspace import new_folder, stage
 class _Route:
     """The requests of one route, the accounts that they name, and the history of just those accounts."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, route: str):
+    def __init__(self, spark: SparkSession, data_dir: str, route: str, scope: Scope = Scope()):
         self.tables = Tables(spark, data_dir)
-        self.requests = stage(distinct_requests(self.tables["lookup_requests"], route), "requests")
-        players = known_players(self.tables, "name", "item_pos")
+        if scope.names is None:
+            self.requests = stage(distinct_requests(self.tables["lookup_requests"], route), "requests")
+        else:
+            self.requests = scope.requests(spark)
+        players = known_players(self.tables, "name", "item_pos", scope=scope)
         self.accounts = stage(requested_accounts(self.requests, players), "accounts")
-        lists = self.accounts.select(*PLAYER, "match_ids")
-        responses = prefilter(self.tables.first_fetches(), list_entries(lists, RECENT_MATCHES), "match_id")
-        self.history = own_rows(lists, active_squad_rows(responses, "gameMode"))
+        self.history = history_of(self.tables, self.accounts.select(*PLAYER, "match_ids"), scope=scope, are_few=True)
 
     def scored_history(self) -> DataFrame:
         return with_served_scores(self.tables, self.history)
@@ -57,9 +58,11 @@ def resolve_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("request_id", *NAME, "playerId", F.coalesce("candidates", F.lit(0)).alias("candidates"))
 
 
-def answer_summary_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def answer_summary_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Answer every summary request with the player's verdict or an error, and write the replies as JSON."""
-    route = _Route(spark, data_dir, "summary")
+    route = _Route(spark, data_dir, "summary", scope)
     summary = risk.player_summary(route.scored_history())
     answers = route.answer(summary_replies(summary)).select(
         "request_id", "playerId", status(F.col("reply").isNotNull()), *summary.drop(*PLAYER).columns, reply_or_error()
@@ -67,9 +70,11 @@ def answer_summary_requests(spark: SparkSession, data_dir: str, output: str | No
     return _write_replies(answers, output)
 
 
-def answer_detail_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def answer_detail_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Answer every request for per-match predictions, and write the replies as JSON."""
-    route = _Route(spark, data_dir, "details")
+    route = _Route(spark, data_dir, "details", scope)
     answers = route.answer(detail_replies(route.scored_history())).select(
         "request_id",
         "playerId",
@@ -108,9 +113,23 @@ def answer_percentile_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_requested_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def answer_chart_requests(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Give every summary request the points of the player's charts, ranking them against the baseline CSV files."""
+    route = _Route(spark, data_dir, "summary", scope)
+    if scope.baseline is None:
+        baseline = parse_population_files(route.tables["population_files"])
+    else:
+        baseline = read_population_folder(spark, scope.baseline)
+    points = stage(chart_points(stage(route.scored_history(), "scored"), baseline), "points")
+    answers = route.answer(points).select("request_id", "playerId", F.inline(points_or_not_found()))
+    return answers.select("request_id", "chart", "point_no", "playerId", "label", "x", "y")
+
+
+def export_requested_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Publish one CSV per requested player and model, and list what was written."""
-    route = _Route(spark, data_dir, "report")
+    route = _Route(spark, data_dir, "report", scope)
     report = stage(risk.report_rows(route.scored_history()), "report")
     ReportShelf(spark, output or new_folder(spark, "reports")).publish(report)
     demand = route.requests.groupBy(*NAME).agg(F.count("*").alias("requests"))

@@ -1,6 +1,8 @@
 """The answers of the analysis service in DuckDB SQL. The text of a JSON reply is tested by parsing it."""
 
-from matchlens.plans.shared_sql import STEPS
+from matchlens.operators.charts import CHARTED_FEATURES
+from matchlens.plans.ingest_sql import READ_POPULATION_FILES
+from matchlens.plans.shared_sql import STEPS, melted, tier
 
 _RESOLVED = f"""{STEPS},
 resolved AS (
@@ -35,3 +37,24 @@ SELECT platform, playerId, model, name, requests, count(*) AS report_rows,
        count(*) FILTER (prediction) AS positive_rows,
        count(*) FILTER (damageDealt_anomaly OR kills_anomaly OR longestKill_anomaly) AS flagged_rows
 FROM demand JOIN reports USING (platform, playerId) GROUP BY ALL"""
+
+ANSWER_CHART_REQUESTS = f"""{_RESOLVED},
+baseline AS MATERIALIZED ({READ_POPULATION_FILES}),
+means AS (
+    SELECT platform, playerId, feature, avg(value) AS mean
+    FROM ({melted("history", "platform, playerId", CHARTED_FEATURES)}) GROUP BY ALL),
+points(platform, playerId, chart, point_no, label, x, y) AS (
+    SELECT platform, playerId, model || '_tiers', list_position(['normal', 'suspect', 'certain'], tier) - 1, tier,
+           NULL::double, (count(*) FILTER ({tier("probability")} = tier))::double
+    FROM history_by_model, tiers GROUP BY platform, playerId, model, tier
+    UNION ALL
+    SELECT platform, playerId, model || '_trend', row_number() OVER by_time - 1, match_id, timeSurvived, probability
+    FROM history_by_model
+    WINDOW by_time AS (PARTITION BY platform, playerId, model ORDER BY timeSurvived, match_id, match_pos, item_pos)
+    UNION ALL
+    SELECT platform, playerId, 'percentiles', list_position({list(CHARTED_FEATURES)}, feature) - 1, feature, mean,
+           (sum((value < mean)::int + (value <= mean)::int) + max((value = mean)::int)) * 50 / count(value)
+    FROM means LEFT JOIN ({melted("baseline", "file_id", CHARTED_FEATURES)}) USING (feature)
+    GROUP BY platform, playerId, feature, mean)
+SELECT request_id, coalesce(chart, 'not_found') AS chart, coalesce(point_no, 0)::int AS point_no, playerId, label, x, y
+FROM resolved LEFT JOIN points USING (platform, playerId) WHERE route = 'summary'"""

@@ -44,7 +44,7 @@ def _judged(kind: str, main_array: str) -> str:
         FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS doc FROM {kind}_responses))"""
 
 
-def _scored(table: str, key: str) -> str:
+def scored(table: str, key: str) -> str:
     """Walks every row down every tree, one join per level."""
     value = f"CASE n.feature {each("WHEN '#' THEN r.#", SERVE_FEATURES, ' ')} END"
     return f"""{table}_walk AS (
@@ -107,12 +107,12 @@ fetched AS MATERIALIZED (
     FROM (SELECT response_id, match_id, platform, gameMode, {unnested(INCLUDED)} FROM usable_matches)
     WHERE (item ->> 'type') = 'participant'),
 participants AS (SELECT * FROM fetched SEMI JOIN matches USING (response_id)),
-{_scored("fetched", "response_id, item_pos")},
+{scored("fetched", "response_id, item_pos")},
 scored_squads AS (SELECT * FROM scored_fetched SEMI JOIN matches USING (response_id) WHERE {ACTIVE_SQUAD}),
 history AS MATERIALIZED (
     SELECT e.platform, playerId, match_pos, item_pos, match_id, gameMode, {ALL_STATISTICS}
     FROM list_entries e JOIN participants USING (match_id, playerId) WHERE match_pos < 50 AND {ACTIVE_SQUAD}),
-{_scored("history", HISTORY)},
+{scored("history", HISTORY)},
 history_by_model AS (
     SELECT *, if(model = 'boosted', boosted_probability, forest_probability) AS probability
     FROM scored_history, models),
@@ -144,5 +144,5 @@ percentiles AS (
           FROM ({melted("history", "platform, playerId")}) WHERE value IS NOT NULL GROUP BY ALL) m
     JOIN (SELECT feature, sum(ties) AS n FROM population_steps GROUP BY ALL) USING (feature)
     ASOF LEFT JOIN population_steps s ON m.feature = s.feature AND player_mean >= value),
-{_scored("population", "row_id")}
+{scored("population", "row_id")}
 """

@@ -67,6 +67,23 @@ def current_documents(parsed: DataFrame, columns: Sequence[str] | None = None) -
     return last_per_key(player_documents(parsed), PLAYER, _recency(), columns)
 
 
+def first_seen_unbanned(parsed: DataFrame) -> DataFrame:
+    """The players who were unbanned in their first document and were fetched again at a later time.
+
+    Each has the ``match_ids`` of that first document, and is ``later_banned`` if any later one shows a ban.
+    """
+    order = F.struct("fetched_at", "response_id", "item_pos")
+    careers = player_documents(parsed).groupBy(*PLAYER).agg(
+        F.min_by(F.struct("fetched_at", "is_banned", "match_ids"), order).alias("first"),
+        F.max("fetched_at").alias("last_seen"),
+        F.max(F.when(F.col("is_banned"), F.col("fetched_at"))).alias("last_banned"),
+    )
+    first_seen = F.col("first.fetched_at")
+    later_banned = F.coalesce(F.col("last_banned") > first_seen, F.lit(False)).alias("later_banned")
+    followed = careers.where(~F.col("first.is_banned") & (F.col("last_seen") > first_seen))
+    return followed.select(*PLAYER, "first.match_ids", later_banned)
+
+
 def player_table(spark: SparkSession, path: str) -> UpsertTable:
     """The stored current documents. The latest fetch wins, in whatever order fetches are upserted."""
     return UpsertTable(spark, path, PLAYER_TABLE_SCHEMA, PLAYER, _recency())

@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -21,6 +22,7 @@ def test_list_describes_every_job(capsys):
         ["collect", "--data", "d", "--archive", "a", "--platform", "console"],
         ["run", "no_such_job", "--data", "d"],
         ["run", "roc_auc", "--data", "d", "--output", "o"],
+        ["run", "roc_auc", "--data", "d", "--name", "kakao", "Ann"],
     ],
 )
 def test_wrong_arguments_are_rejected(argv):
@@ -36,6 +38,19 @@ def test_collect_takes_its_options(odd_dir, tmp_path):
     assert pd.read_parquet(tmp_path / "rows").values.tolist() == [["m1", 200, "steam", "squad", "abnormal"]]
 
 
+def test_each_player_has_one_current_report_per_model_after_two_runs(odd_dir, tmp_path, capsys):
+    for _ in range(2):
+        cli.main(["run", "export_requested_reports", "--data", odd_dir, "--output", f"{tmp_path}/shelf"])
+    listing = ["reports", "--output", f"{tmp_path}/shelf", "--result", f"{tmp_path}/rows"]
+    cli.main(listing)
+    current = pd.read_parquet(tmp_path / "rows")
+    assert len(current) > 0 and not current.duplicated(["platform", "playerId", "model"]).any()
+    assert all(len(list(Path(location).glob("*.csv"))) == 1 for location in current["location"])
+    with pytest.raises(SystemExit):
+        cli.main(listing)
+    assert "exists already" in capsys.readouterr().err
+
+
 def test_summarize_reports_a_missing_model(odd_dir, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["summarize", "--data", odd_dir, "--models", str(tmp_path)])

@@ -65,7 +65,54 @@ def test_backfill_stores_whole_stamped_documents_once(spark, odd_dir, tmp_path):
 def test_a_second_merge_adds_nothing_and_changes_nothing(spark, odd_dir, tmp_path):
     first = collection.merge_match_archive(spark, odd_dir, str(tmp_path))
     second = collection.merge_match_archive(spark, odd_dir, str(tmp_path))
-    assert_same_rows(second, first.withColumn("origin", F.lit("stored")))
+    assert_same_rows(second, first)
+    assert not second.where("origin = 'new'").isEmpty()
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "2k"])
+def test_all_rejects_of_a_hot_match_are_reported_however_the_input_is_split(spark, make_tables, caplog, split_bytes):
+    fetches = [response(n, match_body([]), status=503 if n % 60 == 7 else 200, match_id="hot") for n in range(2400)]
+    data_dir = make_tables(
+        leaderboard_responses=[board_response(1, ["a"])],
+        player_responses=[player_response(1, [player("a", ["hot"])])],
+        match_responses=fetches,
+    )
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        assert tuples(collect_matches(spark, data_dir).select("match_id", "response_id")) == [("hot", 0)]
+        merged = collection.merge_match_archive(spark, data_dir)
+        assert tuples(merged.select("match_id", "response_id")) == [("hot", 0)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert "Skipped 40 match responses: http_error" in caplog.text
+
+
+def test_an_imported_folder_is_repaired_once_and_then_skipped_by_the_collector(spark, make_tables, tmp_path):
+    fetched, whole = match_body([stats()]), json.dumps(json.loads(match_body([stats("é"), stats()])), indent=2)
+    # Deliberately broken files, made up for the test.
+    files = {"a+b c": whole, "cut": whole[:-5], "no bytes%": "", "gone": "<html>"}
+    (tmp_path / "files").mkdir()
+    for match_id, text in files.items():
+        (tmp_path / "files" / f"{match_id}.json").write_text(text)
+    available = ["a+b c", "cut", "no bytes%", "other"]
+    data_dir = make_tables(
+        leaderboard_responses=[board_response(1, ["a"])],
+        player_responses=[player_response(1, [player("a", available)])],
+        match_responses=[response(number, fetched, match_id=name) for number, name in enumerate(available)],
+    )
+    output = str(tmp_path / "archive")
+    for _ in range(2):
+        assert tuples(collection.import_match_folder(spark, data_dir, output, str(tmp_path / "files"))) == [
+            ("a+b c", "intact", None, len(whole), 2),
+            ("cut", "restored", 1, len(fetched), 1),
+            ("gone", "lost", None, None, None),
+            ("no bytes%", "restored", 2, len(fetched), 1),
+        ]
+    archived = open_archive(Tables(spark, data_dir), output).read().select("match_id", "body")
+    assert tuples(archived) == [("a+b c", whole), ("cut", fetched), ("no bytes%", fetched)]
+    assert tuples(collection.open_quarantine(spark, output).read().select("match_id", "body")) == sorted(files.items())[1:]
+    assert {path.stem: path.read_text() for path in (tmp_path / "files").iterdir()} == files
+    assert ids(collect_matches(spark, data_dir, output)) == ["other"]
 
 
 def test_a_folder_of_match_files_reads_as_an_archive(spark, tmp_path: Path):

@@ -15,6 +15,7 @@ FIXED_ROWS = {
     "roc_auc_approx": 2,
     "log_loss": 2,
     "tier_agreement": 9,
+    "backtest_verdicts": 6,
     "cohort_ttest": 4,
     "cohort_profile": 32,
     "feature_correlation": 136,

@@ -37,6 +37,7 @@ STATEMENTS = {
     collection.collect_matches_restart: collection_sql.COLLECT_MATCHES_RESTART,
     collection.backfill_match_archive: collection_sql.BACKFILL_MATCH_ARCHIVE,
     collection.merge_match_archive: collection_sql.MERGE_MATCH_ARCHIVE,
+    collection.import_match_folder: collection_sql.IMPORT_MATCH_FOLDER,
     collection.leaderboard_cohorts: collection_sql.LEADERBOARD_COHORTS,
     collection.pending_match_ids: collection_sql.PENDING_MATCH_IDS,
     collection.ingest_funnel: collection_sql.INGEST_FUNNEL,
@@ -50,11 +51,14 @@ STATEMENTS = {
     players.export_player_reports: players_sql.EXPORT_PLAYER_REPORTS,
     players.percentile_profile: players_sql.PERCENTILE_PROFILE,
     players.population_anomaly_flags: players_sql.POPULATION_ANOMALY_FLAGS,
+    players.backtest_verdicts: players_sql.BACKTEST_VERDICTS,
+    players.explain_flagged_matches: players_sql.EXPLAIN_FLAGGED_MATCHES,
     players.top_suspects: players_sql.TOP_SUSPECTS,
     players.leaderboard_screening: players_sql.LEADERBOARD_SCREENING,
     players.match_risk_summary: players_sql.MATCH_RISK_SUMMARY,
     service.resolve_player_names: service_sql.RESOLVE_PLAYER_NAMES,
     service.answer_percentile_requests: service_sql.ANSWER_PERCENTILE_REQUESTS,
+    service.answer_chart_requests: service_sql.ANSWER_CHART_REQUESTS,
     service.export_requested_reports: service_sql.EXPORT_REQUESTED_REPORTS,
     datasets.build_training_documents: datasets_sql.BUILD_TRAINING_DOCUMENTS,
     datasets.prepare_archived_matches: datasets_sql.PREPARE_ARCHIVED_MATCHES,

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from matchlens.plans import datasets, evaluation, exploration, ingest, players
+from matchlens.plans import collection, datasets, evaluation, exploration, ingest, players
+from matchlens.sources.tables import Tables
 from tests.support import physical_plan
 
 
@@ -28,6 +29,17 @@ def test_each_body_is_parsed_once(spark, small_dir):
     assert physical_plan(players.player_history(spark, small_dir)).count("from_json(StructField(items") == 2
 
 
+def test_unwanted_matches_are_dropped_before_they_are_parsed_or_shuffled(spark, small_dir):
+    wanted = spark.range(1).selectExpr("string(id) AS match_id")
+    plan = physical_plan(collection.fetched_documents(Tables(spark, small_dir), wanted))
+    below_the_parse = plan[plan.rindex("from_json") : plan.index("FileScan")]
+    assert "Exchange" not in below_the_parse[below_the_parse.index("LeftSemi") :]
+
+
+def test_only_the_needed_statistics_are_parsed(spark, small_dir):
+    assert "StructField(heals" not in physical_plan(players.population_anomaly_flags(spark, small_dir))
+
+
 def test_failed_fetches_are_dropped_in_the_scan(spark, small_dir):
     assert physical_plan(players.player_history(spark, small_dir)).count("http_status,200)") == 2
 
