@@ -160,7 +160,9 @@ class TrainingSet:
                 blocks = [pickle.dumps({name: array[..., span] for name, array in arrays.items()}) for span in spans]
                 yield pa.record_batch({"block": blocks})
 
-        self._blocks = examples.mapInArrow(pack, "block binary").select(F.monotonically_increasing_id(), "block")
+        # Each task numbers its blocks from a place of its own, so that dealing by number is even.
+        number = F.monotonically_increasing_id() + F.pmod(F.hash(F.spark_partition_id()), F.lit(1 << 30))
+        self._blocks = examples.mapInArrow(pack, "block binary").select(number, "block")
 
     def fit(self, recipe: Recipe, subset: int = 0, seed: int = SEED) -> Detector:
         """Fit one model."""
