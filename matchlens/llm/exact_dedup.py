@@ -3,13 +3,15 @@
 Two texts are equal if they are identical once all ASCII white space is deleted.
 """
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm.tables import MAX_BROADCAST_ROWS, SPACE, id_and_text, kept_documents, per_key, text_or_empty
+from matchlens.llm.tables import SPACE, id_and_text, kept_documents, per_key, text_or_empty
 from matchlens.operators.joins import prefilter
 from matchlens.sources.commits import AppendTable
 from matchlens.streaming.arrivals import drain
@@ -135,6 +137,7 @@ class StreamingDeduplicator:
     def _admit(self, batch: DataFrame, number: int) -> None:
         """Put a batch's documents into their groups, given the state entries that the batch has touched."""
         path = new_folder(self._spark, "arrivals")
+        # Even a replayed batch has to be read, or its state is not saved.
         batch.write.parquet(path)
         if number < self._members.next_number():
             return
@@ -168,15 +171,26 @@ class StreamingDeduplicator:
         files = [row.file for row in locators.select("file").distinct().take(MAX_NAMED_FILES + 1)]
         if len(files) <= MAX_NAMED_FILES:
             documents = documents.where(F.col("file").isin(files))
-        documents = prefilter(documents, locators, *_LOCATOR, max_keys=MAX_BROADCAST_ROWS)
+        documents = prefilter(documents, locators, *_LOCATOR)
         return stage(documents.select(*_LOCATOR, _content().alias("content")), "contents")
 
 
+def _scanned_path(docs: DataFrame) -> str | None:
+    """The Parquet file or folder of which ``docs`` is a plain scan, if there is one."""
+    is_scan = re.fullmatch(r"Relation .* parquet\n", docs._jdf.queryExecution().analyzed().toString())
+    if is_scan and {("doc_id", "bigint"), ("text", "string")} <= set(docs.dtypes) and (files := docs.inputFiles()):
+        path = unquote(files[0] if len(files) == 1 else files[0].rpartition("/")[0])
+        if sorted(docs.sparkSession.read.schema(_DOCUMENTS).parquet(path).inputFiles()) == sorted(files):
+            return path
+    return None
+
+
 def find_exact_copies(docs: DataFrame) -> DataFrame:
-    """:meth:`StreamingDeduplicator.decisions` for any DataFrame, which is first written out to be streamed."""
+    """:meth:`StreamingDeduplicator.decisions` for a DataFrame. Any but a plain Parquet scan is written out first."""
     folder = new_folder(docs.sparkSession, "exact-copies")
-    id_and_text(docs).write.parquet(f"{folder}/landing")
-    return StreamingDeduplicator(docs.sparkSession, f"{folder}/landing", folder).catch_up().decisions()
+    if (source := _scanned_path(docs)) is None:
+        id_and_text(docs).write.parquet(source := f"{folder}/landing")
+    return StreamingDeduplicator(docs.sparkSession, source, folder).catch_up().decisions()
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def broadcast_model[M](spark: SparkSession, model: M) -> Callable[[], M]:
 def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``decisions`` (doc_id, kept) keeps, with all their columns.
 
-    Rows that share a kept id become one. Rows without an id cannot be told apart by the decisions, and all stay.
+    Rows that share an id stay if any of them is kept, once per text. Rows without an id cannot be told apart by the
+    decisions, and all stay.
     """
     verdicts = decisions.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
@@ -76,5 +77,5 @@ def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     kept = docs.join(broadcast_if_few(touched.select("doc_id"), count), "doc_id", "left_anti")
     if repeated:
         repeats = docs.join(broadcast_if_few(touched.where("kept").select("doc_id"), repeated), "doc_id", "left_semi")
-        kept = kept.unionByName(repeats.dropDuplicates(["doc_id"]))
+        kept = kept.unionByName(repeats.dropDuplicates(["doc_id", "text"]))
     return kept.select(*(f"`{name}`" for name in docs.columns))

@@ -1,5 +1,6 @@
 import hashlib
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -41,10 +42,20 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_dropping_keeps_all_columns_and_one_of_repeated_rows(spark):
-    docs = documents(spark, [(1, "a b"), (2, "a  b"), (3, "c"), (3, "c"), (4, None), (5, " "), (None, "d")])
+    docs = documents(spark, [(1, "a b"), (2, "a  b"), (3, "c"), (3, "c"), (3, "e"), (4, None), (5, " "), (None, "d")])
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id").collect()) == bag([(2,), (3,), (5,), (None,)])
+    assert bag(kept.select("doc_id").collect()) == bag([(2,), (3,), (3,), (5,), (None,)])
+
+
+def test_a_plain_scan_is_streamed_in_place_and_a_filtered_one_is_not(spark, tmp_path):
+    def landings():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/exact-copies-*/landing"))
+
+    deliver(spark, tmp_path / "a table", [(1, "a"), (2, "a")])
+    docs, before = spark.read.parquet(str(tmp_path / "a table")), landings()
+    assert [row.doc_id for row in drop_exact_copies(docs).collect()] == [1] and landings() == before
+    assert [row.doc_id for row in drop_exact_copies(docs.where("doc_id > 1")).collect()] == [2]
 
 
 def test_state_outlasts_restarts_and_bytes_tell_colliding_digests_apart(spark, tmp_path):
