@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from matchlens.llm.batches import as_binary, item_sums, offsets_of, owners, ranges, raw_values, slices
 from matchlens.llm.components import LINK_SCHEMA, connected_components
 from matchlens.llm.minhash import MinHash
-from matchlens.llm.tables import broadcast_if_few, id_and_text, kept_documents, per_key
+from matchlens.llm.tables import id_and_text, kept_documents, per_key
+from matchlens.operators.joins import prefilter
 from matchlens.workspace import stage, task_count
 
 PERCENT = 80
@@ -58,15 +59,14 @@ class NearDuplicates:
         copies = copies.select("doc_id", "original").where(F.col("doc_id") != F.col("original"))
 
         members = stage(self._neighbourhoods(originals), "neighbourhoods")
-        count, most_blocks = members.agg(F.count("*"), F.max("blocks")).first()
-        candidates = docs.join(broadcast_if_few(members.select("doc_id"), count), "doc_id", "left_semi").distinct()
+        candidates = prefilter(docs, members, "doc_id").join(members, "doc_id", "left_semi").distinct()
         schema = "doc_id bigint, n_shingles bigint, signature binary, shingles binary"
         sets = candidates.mapInArrow(self._full_sets, schema).withColumn("set_no", F.monotonically_increasing_id())
         sets = stage(sets, "sets")
 
         components = connected_components(copies.union(self._links_within_blocks(members, sets)))
-        if count and most_blocks > 1:
-            links = self._links_between_blocks(members.where(F.col("blocks") > 1), sets, components)
+        if not (crowded := members.where(F.col("blocks") > 1)).isEmpty():
+            links = self._links_between_blocks(crowded, sets, components)
             components = components if links.isEmpty() else connected_components(components.union(links))
         grouped = _with_component(sketches.select("doc_id", "n_shingles"), components)
         return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -4,7 +4,7 @@ from itertools import combinations, pairwise
 import pyarrow as pa
 import pytest
 
-from matchlens.llm import jobs, jobs_sql, tables
+from matchlens.llm import jobs, jobs_sql
 from matchlens.llm.components import connected_components
 from matchlens.llm.minhash import MinHash
 from matchlens.llm.near_dedup import NearDuplicates
@@ -50,8 +50,7 @@ def test_odd_rows_and_pairs_at_the_threshold(spark):
 
 
 @pytest.mark.parametrize("percent, documents_per_block", [(85, 4), (80, 16), (85, 1024)])
-def test_crowded_buckets_lose_no_link(spark, many_slices, monkeypatch, percent, documents_per_block):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
+def test_crowded_buckets_lose_no_link(spark, many_slices, percent, documents_per_block):
     base, boilerplate, chain = prose(150, 1), prose(100, 2), prose(400, 3).split()
     texts = [edited(base, 2 + seed % 3 - (seed % 30 == 0), seed) for seed in range(150)]
     texts += [f"{boilerplate} {prose(8 + seed % 30, 100 + seed % 50)}" for seed in range(70)]
