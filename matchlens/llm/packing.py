@@ -13,13 +13,13 @@ from matchlens.llm.batches import as_binary, as_lists, offsets_of, owners, range
 from matchlens.llm.hilbert import hilbert_keys
 from matchlens.llm.tables import id_and_text
 from matchlens.llm.tokenizing import ENCODE_BYTES, ID_TYPE, SharedTokenizer
-from matchlens.operators.ordering import running_totals
-from matchlens.workspace import new_folder
+from matchlens.operators.ordering import number_rows, running_totals
+from matchlens.workspace import new_folder, stage
 
 SEQUENCE_LENGTH = 1024
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
-    "curve_key bigint, doc_position bigint, ids binary"
+    "curve_key bigint, copy_no bigint, ids binary"
 )
 
 
@@ -54,8 +54,9 @@ def pack_documents(
     counts are range-sorted; the ids are computed once and shuffled once.
 
     Equal keys go by ``doc_id``, null first, and the result does not depend on the partitions. A null or empty text
-    is just ``end_id``. Repeated rows are each packed, and differ in ``doc_position``, the number of ids before the
-    document. Other columns are ignored, and no documents give no pieces.
+    is just ``end_id``. Repeated rows are each packed. They differ in ``copy_no``, and every number has a lap of the
+    curve to itself, so a document is not followed by its own repeats. Other columns are ignored, and no documents
+    give no pieces.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_path)
@@ -77,9 +78,11 @@ def pack_documents(
     encoded.write.parquet(path, compression="zstd")
     encoded = spark.read.schema(encoded.schema).parquet(path)
 
-    ordered = running_totals(encoded.drop("ids"), [], ["curve_key", "doc_id", "row_no"], ["doc_tokens"])
-    positions = ordered.select("row_no", (F.col("doc_tokens_running") - F.col("doc_tokens")).alias("doc_position"))
-    return encoded.join(positions, "row_no").mapInArrow(cut, PIECE_SCHEMA)
+    keys = encoded.drop("ids").withColumn("identity", F.xxhash64("doc_id", "curve_key"))
+    keys = stage(number_rows(keys, ["identity"], ["row_no"], "copy_no"), "curve-keys")
+    ordered = running_totals(keys, [], ["copy_no", "curve_key", "doc_id", "row_no"], ["doc_tokens"])
+    position = (F.col("doc_tokens_running") - F.col("doc_tokens")).alias("doc_position")
+    return encoded.join(ordered.select("row_no", "copy_no", position), "row_no").mapInArrow(cut, PIECE_SCHEMA)
 
 
 def _pieces(documents: pa.RecordBatch, id_type: np.dtype, length: int) -> pa.RecordBatch:
@@ -99,7 +102,7 @@ def _pieces(documents: pa.RecordBatch, id_type: np.dtype, length: int) -> pa.Rec
             "sequence_id": sequence,
             "offset": first - sequence * length,
             "curve_key": documents["curve_key"].take(document),
-            "doc_position": begin[document],
+            "copy_no": documents["copy_no"].take(document),
             "ids": as_binary(ids.astype(ID_TYPE), offsets_of(sizes)),
         }
     )

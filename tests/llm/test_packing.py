@@ -38,13 +38,14 @@ def test_odd_rows_come_back_whole_from_full_sequences(spark, many_slices, path,
     pieces = pack_documents(documents(spark, rows), path, end_id=0, length=100)
     in_order, rebuilt, position = pieces.orderBy("sequence_id", "offset").collect(), defaultdict(list), 0
     for piece in in_order:
-        ids = rebuilt[piece.doc_id, piece.doc_position]
+        ids = rebuilt[piece.doc_id, piece.copy_no]
         assert (piece.sequence_id, piece.offset) == divmod(position, 100) and piece.offset + piece.length <= 100
         assert (piece.start, piece.length) == (len(ids), len(unpacked(piece.ids)))
         ids += unpacked(piece.ids)
         position += piece.length
     assert bag((key[0], ids) for key, ids in rebuilt.items()) == bag((doc_id, ids_of(text)) for doc_id, text in rows)
-    assert all(one.curve_key <= other.curve_key for one, other in pairwise(in_order))
+    laps_and_keys = [(piece.copy_no, piece.curve_key) for piece in in_order]
+    assert laps_and_keys == sorted(laps_and_keys) and (in_order[-1].doc_id, in_order[-1].copy_no) == (5, 1)
 
     sequences = assemble_sequences(pieces, pad_id=-1, length=100).orderBy("sequence_id").collect()
     stream = [token for piece in in_order for token in unpacked(piece.ids)]
@@ -56,7 +57,7 @@ def test_alike_documents_become_neighbours_however_the_input_is_divided(spark, p
     rows = [(number, prose(300, number, lang)) for number, lang in enumerate(langs)]
     few, many = (pack_documents(documents(spark, rows, parts), path, 0).drop("ids").collect() for parts in (1, 5))
     assert bag(few) == bag(many)
-    order = [langs[piece.doc_id] for piece in sorted(few, key=lambda piece: piece.doc_position)]
+    order = [langs[piece.doc_id] for piece in sorted(few, key=lambda piece: (piece.sequence_id, piece.offset))]
     assert sum(one != other for one, other in pairwise(order)) < 15
 
 
