@@ -22,6 +22,7 @@ from matchlens.workspace import stage
 
 MAX_PASSES = 3
 LOTS = 4096
+LOTS_PER_SHELF = 128
 MAX_PATTERNS = 200_000
 
 Source = str | None
@@ -42,19 +43,18 @@ class Mix:
     """
 
     quotas: DataFrame
-    lots: DataFrame
+    shelves: DataFrame
     pattern: Column
     lot: Column
 
     def with_copies(self, docs: DataFrame, copies: str = "copies", drawn_for: str | None = None) -> DataFrame:
         """Add or replace ``copies``, and if it is named, the array ``drawn_for`` with the source of each copy."""
-        chosen = f"lot_{uuid.uuid4().hex}"
-        lots, lot = self.lots.select(F.struct("*").alias(chosen)), F.col(chosen)
-        added = {copies: F.coalesce(F.size(lot["drawn_for"]), F.lit(0))}
-        if drawn_for:
-            added[drawn_for] = F.coalesce(lot["drawn_for"], F.array())
-        joined = docs.join(lots, (self.pattern == lot["pattern"]) & (self.lot == lot["lot"]), "left")
-        return joined.withColumns(added).drop(chosen)
+        name = f"shelf_{uuid.uuid4().hex}"
+        shelves, shelf = self.shelves.select(F.struct("*").alias(name)), F.col(name)
+        is_own = (self.pattern == shelf["pattern"]) & (F.floor(self.lot / LOTS_PER_SHELF) == shelf["shelf"])
+        sources = F.coalesce(shelf["outcomes"][shelf["choices"][self.lot % LOTS_PER_SHELF]], F.array())
+        added = {copies: F.size(sources)} | ({drawn_for: sources} if drawn_for else {})
+        return docs.join(shelves, is_own, "left").withColumns(added).drop(name)
 
     def take(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: every row as often as it is taken, with its columns unchanged."""
@@ -86,7 +86,7 @@ def plan_mix(
     spark = docs.sparkSession
     sources = (F.array("source") if sources is None else sources).cast("array<string>")
     pattern = F.to_json(F.array_sort(F.array_distinct(F.coalesce(sources, F.array()))))
-    lot = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint")), F.lit(LOTS))
+    lot = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint")), F.lit(LOTS)).cast("int")
     words = F.sum(F.coalesce((word_count() if size is None else size).cast("bigint"), F.lit(0))).alias("words")
     lots = stage(docs.groupBy(pattern.alias("pattern"), lot.alias("lot")).agg(words), "lots")
 
@@ -114,10 +114,10 @@ def plan_mix(
     def choose(lots: pa.Table) -> pa.Table:
         lots = lots.sort_by("lot")
         drawn = draw_lots(lots["words"].to_numpy(), shared_flows.value[lots["pattern"][0].as_py()], max_passes)
-        chosen = lots.drop_columns("words").append_column("drawn_for", pa.array(drawn, pa.list_(pa.string())))
-        return chosen.filter([bool(sources) for sources in drawn])
+        return _shelves(lots["pattern"][0], dict(zip(lots["lot"].to_pylist(), map(tuple, drawn))))
 
-    chosen = lots.groupBy("pattern").applyInArrow(choose, "pattern string, lot bigint, drawn_for array<string>")
+    schema = "pattern string, shelf bigint, outcomes array<array<string>>, choices array<tinyint>"
+    shelves = broadcast_if_few(lots.groupBy("pattern").applyInArrow(choose, schema), sum(row.lots for row in patterns))
     quotas = pa.table(
         {
             "source": pa.array(names, pa.string()),
@@ -126,7 +126,24 @@ def plan_mix(
             "routed": pa.array([routed[name] for name in names], pa.int64()),
         }
     )
-    return Mix(spark.createDataFrame(quotas), broadcast_if_few(chosen, sum(row.lots for row in patterns)), pattern, lot)
+    return Mix(spark.createDataFrame(quotas), shelves, pattern, lot)
+
+
+def _shelves(pattern: pa.Scalar, drawn: Mapping[int, tuple[Source, ...]]) -> pa.Table:
+    """A compact row for each *shelf* of consecutive lots: their few different outcomes, and which each lot has."""
+    numbers, outcomes, choices = sorted({lot // LOTS_PER_SHELF for lot in drawn}), [], []
+    for shelf in numbers:
+        own = [drawn.get(shelf * LOTS_PER_SHELF + place, ()) for place in range(LOTS_PER_SHELF)]
+        outcomes.append(list(dict.fromkeys(own)))
+        choices.append(list(map(outcomes[-1].index, own)))
+    return pa.table(
+        {
+            "pattern": pa.repeat(pattern, len(numbers)),
+            "shelf": numbers,
+            "outcomes": pa.array(outcomes, pa.list_(pa.list_(pa.string()))),
+            "choices": pa.array(choices, pa.list_(pa.int8())),
+        }
+    )
 
 
 def draw_lots(words: np.ndarray, flow: Mapping[Source, int], max_passes: int) -> list[list[Source]]:
