@@ -93,7 +93,8 @@ class StreamingDeduplicator:
         """Take in all files that have arrived."""
         # A stream reads a single file only through a pattern, which serves a folder just as well.
         parent, _, name = self._source.rpartition("/")
-        fingerprints = self._follow(f"{parent or '.'}/{{{name}}}", _DOCUMENTS).select(
+        reader = self._spark.readStream.schema(_DOCUMENTS).option("maxFilesPerTrigger", self._files_per_batch)
+        fingerprints = reader.parquet(f"{parent or '.'}/{{{name}}}").select(
             self._digest(_content()).alias("digest"),
             "doc_id",
             F.length(text_or_empty()).alias("code_points"),
@@ -103,7 +104,8 @@ class StreamingDeduplicator:
         written = f"{self._folder}/fingerprints"
         drain(fingerprints.writeStream.format("parquet").option("path", written), f"{self._folder}/progress")
 
-        arrivals = self._follow(written, _FINGERPRINTS)
+        # Fingerprints are small, so all new ones go in one batch, and no file is fetched for its hits twice.
+        arrivals = self._spark.readStream.schema(_FINGERPRINTS).parquet(written)
         # The aggregate has a map-side step, so the copies of a hot text reach its state as one row per task.
         state = arrivals.groupBy("digest").agg(F.min(F.struct("seen_at", "doc_id", *_LOCATOR)).alias("first"))
         both = arrivals.unionByName(state, allowMissingColumns=True)
@@ -112,7 +114,7 @@ class StreamingDeduplicator:
         return self
 
     def decisions(self) -> DataFrame:
-        """One row per document so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``first_id``.
+        """One row per document so far: (doc_id, keep_id, group_size, kept, text_sha256, first_id).
 
         Of equal texts, the one with the most code points stays, then the smallest id, null last. That can change
         as documents arrive, while ``first_id`` names the group for good. A null text is empty. Repeated rows are
@@ -131,9 +133,6 @@ class StreamingDeduplicator:
             "first_id",
         )
 
-    def _follow(self, path: str, schema: str) -> DataFrame:
-        return self._spark.readStream.schema(schema).option("maxFilesPerTrigger", self._files_per_batch).parquet(path)
-
     def _admit(self, batch: DataFrame, number: int) -> None:
         """Put a batch's documents into their groups, given the state entries that the batch has touched."""
         path = new_folder(self._spark, "arrivals")
@@ -166,12 +165,12 @@ class StreamingDeduplicator:
         return compared.select(*hits.columns, variant.alias("variant"))
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """(file, row, content) of at least these documents. Files without any of them are not opened."""
+        """(file, row, content) of these documents. Files without any of them are not opened."""
         documents = self._spark.read.schema(_DOCUMENTS).parquet(self._source).select(*_locator(), "text")
         files = [row.file for row in locators.select("file").distinct().take(MAX_NAMED_FILES + 1)]
         if len(files) <= MAX_NAMED_FILES:
             documents = documents.where(F.col("file").isin(files))
-        documents = prefilter(documents, locators, *_LOCATOR)
+        documents = prefilter(documents, locators, *_LOCATOR).join(locators, list(_LOCATOR), "left_semi")
         return stage(documents.select(*_LOCATOR, _content().alias("content")), "contents")
 
 

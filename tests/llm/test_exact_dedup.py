@@ -66,7 +66,8 @@ def test_state_outlasts_restarts_and_bytes_tell_colliding_digests_apart(spark, t
     for rows in ([(5, "abc"), (6, "xyz"), (7, "long one")], [(1, "a b c"), (2, "x yz"), (3, "uvw")]):
         deliver(spark, source, rows)
         seen += rows
-        decisions = StreamingDeduplicator(spark, str(source), str(tmp_path / "job"), digest=colliding).catch_up().decisions()
+        job = StreamingDeduplicator(spark, str(source), str(tmp_path / "job"), digest=colliding)
+        decisions = job.catch_up().decisions()
         assert bag(row[:4] for row in decisions.collect()) == [row[:4] for row in brute_force(seen)]
     assert decisions.where("doc_id = 1").select("keep_id", "first_id").first() == (1, 5)
 
