@@ -3,6 +3,7 @@
 from collections import defaultdict, deque
 from collections.abc import Hashable, Mapping, Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 COST_STEPS_PER_PASS = 8
 
@@ -33,32 +34,33 @@ def route_words[S: Hashable](
     for group, sources in enumerate(members):
         for source in sources:
             givers[source].append(group)
+    # From these sources no path leads to any room, and none ever will again.
+    saturated: set[S] = set()
 
-    def augment(start: int, most: int) -> int:
-        """Send up to ``most`` words along a path with the fewest moves, and return how many went."""
-        reached_by = {source: (start, None) for source in members[start]}
-        waiting = deque(reached_by)
-        while waiting and room[waiting[0]] == 0:
-            full = waiting.popleft()
-            for group in givers[full]:
-                for source in members[group] if flows[group][full] else ():
-                    if source not in reached_by:
-                        reached_by[source] = (group, (full,))
-                        waiting.append(source)
-        if not waiting:
-            return 0
-        end = source = waiting[0]
-        moves = []
-        while (step := reached_by[source])[1]:
-            group, (full,) = step
-            moves.append((flows[group], full, source))
-            source = full
-        amount = min(most, room[end], *(flow[full] for flow, full, _ in moves))
-        for flow, full, other in moves:
-            flow[full] -= amount
-            flow[other] += amount
-        flows[start][source] += amount
-        room[end] -= amount
+    def shortest_path(start: int) -> list[tuple[int, S]] | None:
+        """Steps of (group, source) up to a source with room. Each later group leaves the source of the step before."""
+        paths, waiting = {}, deque([([], [start])])
+        while waiting:
+            path, groups = waiting.popleft()
+            for group in groups:
+                for source in members[group] if not path or flows[group][path[-1][1]] else ():
+                    if source not in paths and source not in saturated:
+                        paths[source] = [*path, (group, source)]
+                        if room[source]:
+                            return paths[source]
+                        waiting.append((paths[source], givers[source]))
+        saturated.update(paths)
+        return None
+
+    def augment(path: list[tuple[int, S]], most: int) -> int:
+        """Send up to ``most`` words along the path, and return how many went."""
+        given_up = [(group, source) for (_, source), (group, _) in pairwise(path)]
+        amount = min(most, room[path[-1][1]], *(flows[group][source] for group, source in given_up))
+        for group, source in path:
+            flows[group][source] += amount
+        for group, source in given_up:
+            flows[group][source] -= amount
+        room[path[-1][1]] -= amount
         return amount
 
     open_groups = range(len(sizes))
@@ -66,8 +68,8 @@ def route_words[S: Hashable](
         still_open = []
         for group in open_groups:
             spare = sizes[group] * step // COST_STEPS_PER_PASS - sum(flows[group].values())
-            while spare and (sent := augment(group, spare)):
-                spare -= sent
+            while spare and (path := shortest_path(group)):
+                spare -= augment(path, spare)
             if not spare:
                 still_open.append(group)
         open_groups = still_open

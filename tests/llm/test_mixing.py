@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import product
+from itertools import compress, product
 
 import pytest
 from hypothesis import given, settings
@@ -25,10 +25,9 @@ def test_the_flow_is_the_cheapest_of_the_greatest(members, amounts):
     quotas = dict(zip("abc", amounts))
 
     def can_be_routed(given):
-        subsets = ([group for group, used in enumerate(mask) if used] for mask in product((0, 1), repeat=len(given)))
         return all(
-            sum(given[group] for group in subset) <= sum(quotas[name] for name in {*"".join(members[g] for g in subset)})
-            for subset in subsets
+            sum(compress(given, subset)) <= sum(quotas[name] for name in {*"".join(compress(members, subset))})
+            for subset in product((0, 1), repeat=len(given))
         )
 
     def worth(given):
@@ -43,7 +42,8 @@ def test_the_flow_is_the_cheapest_of_the_greatest(members, amounts):
 
 def test_shared_documents_go_to_the_source_that_would_have_to_repeat_its_own(spark):
     tags = F.when(F.col("id") < 1000, F.lit(["web"])).when(F.col("id") < 1800, F.lit(["web", "news", "web"]))
-    docs = spark.range(2100).select(F.col("id").alias("doc_id"), tags.when(F.col("id") < 2000, F.lit(["news"])).alias("tags"))
+    tags = tags.when(F.col("id") < 2000, F.lit(["news"]))
+    docs = spark.range(2100).select(F.col("id").alias("doc_id"), tags.alias("tags"))
     mix = plan_mix(docs, {"web": 1, "news": 1}, sources=F.col("tags"), size=F.lit(10), share=20 / 21)
     assert dict(mix.quotas.select("source", "routed").collect()) == {"web": 10_000, "news": 10_000}
     drawn = dict(mix.with_copies(docs, drawn_for="drawn_for").select("doc_id", "drawn_for").collect())
