@@ -56,7 +56,7 @@ class MultiIndex:
             self._tables.append((np.argsort(keys), offsets_of(np.bincount(keys, minlength=1 << len(segment)))))
 
     def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distances and rows of each query's ``k`` nearest codes, or of all if there are fewer. Low rows win ties."""
+        """The distances and rows of up to ``k`` nearest codes for each query. Earlier rows win ties."""
         size, words = len(self._words), _as_words(queries)
         keys = [_segment_keys(queries, segment) for segment in self._segments]
         # A neighbour is held as distance * size + row. The first entries stand beyond every real one.

@@ -39,7 +39,7 @@ def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 
 
 def exact_copies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the documents in place, and name the copy that stays for each. A rerun on ``output`` reads only new files."""
+    """Stream the documents, and name the copy that stays for each. A rerun on ``output`` takes in only new files."""
     folder = output or new_folder(spark, "exact-copies")
     return StreamingDeduplicator(spark, f"{data_dir}/documents.parquet", folder).catch_up().decisions().drop("first_id")
 

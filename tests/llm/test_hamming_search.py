@@ -25,7 +25,12 @@ def test_the_index_finds_what_brute_force_finds(monkeypatch, size, width, k):
 def test_the_search_stops_once_close_neighbours_are_covered(monkeypatch):
     codes = np.random.default_rng(1).integers(256, size=(20_000, 8), dtype=np.uint8)
     verified, keep_best = [], hamming_search._keep_best
-    monkeypatch.setattr(hamming_search, "_keep_best", lambda *found: (verified.append(len(found[1])), keep_best(*found)))
+
+    def counting(best, asker, entry):
+        verified.append(len(entry))
+        keep_best(best, asker, entry)
+
+    monkeypatch.setattr(hamming_search, "_keep_best", counting)
     distances, _ = MultiIndex(codes).search(codes[:10] ^ np.uint8([1, 0, 4, 0, 0, 0, 0, 16]), 1)
     assert (distances == 3).all() and sum(verified) < 200
 
@@ -38,7 +43,7 @@ def test_odd_codes_across_many_shards(spark):
     numbers = {vec_id: int.from_bytes(code.ljust(3, b"\0")) for vec_id, code in codes.items()}
     expected = []
     for query in (vec_id for vec_id in codes if vec_id % 5 == 0):
-        nearest = sorted(((numbers[query] ^ code).bit_count(), other) for other, code in numbers.items() if other != query)
+        nearest = sorted(((numbers[query] ^ numbers[other]).bit_count(), other) for other in codes if other != query)
         expected += [(query, rank, other, distance) for rank, (distance, other) in enumerate(nearest[:4], 1)]
     found = nearest_codes(table, table.where("vec_id % 5 = 0"), 4, codes_per_shard=70, queries_per_block=16)
     assert bag(found.collect()) == bag(expected)

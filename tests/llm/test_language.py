@@ -28,7 +28,8 @@ def test_a_text_has_the_same_subwords_in_any_company():
 
 
 def test_odd_rows(spark, model):
-    rows = [*odd_rows(), (50, "1234 ?! 🙂"), (51, "совсем другой язык " * 9), (52, prose(9, 1) + " " + prose(900, 2, "cc"))]
+    rows = [*odd_rows(), (50, "1234 ?! 🙂"), (51, "совсем другой язык " * 9)]
+    rows.append((52, f"{prose(9, 1)} {prose(900, 2, 'cc')}"))
     docs = documents(spark, rows)
     verdicts = identify_languages(docs, model).collect()
     by_id = {row.doc_id: row[1:] for row in verdicts}

@@ -35,7 +35,7 @@ def test_estimates_are_corrected_for_chance_agreement(bits):
     minhash, text = MinHash(bands=500, bits=bits), prose(400, 1)
     texts = [text, edited(text, 5, 1), edited(text, 30, 2), prose(400, 2)]
     signatures = minhash.signatures(minhash.minima(*minhash.shingle_sets(pa.array(texts))))
-    truth = [len(shingles_of(text) & shingles_of(other)) / len(shingles_of(text) | shingles_of(other)) for other in texts]
+    truth = [len(shingles_of(text) & other) / len(shingles_of(text) | other) for other in map(shingles_of, texts)]
     assert signatures.shape[1] == -(-minhash.size * bits // 64)
     assert minhash.similarity(signatures[0], signatures) == pytest.approx(truth, abs=0.06)
 

@@ -58,7 +58,8 @@ def test_attention_finds_the_one_bad_passage_from_document_labels():
 
 def test_odd_rows_and_labels(spark):
     rows = odd_rows() + [(100 + seed, with_junk(seed, 1, 0) if seed % 2 else prose(64, seed)) for seed in range(20)]
-    marks = [(100 + seed, 1 - seed % 2) for seed in range(18)] + [(100, 1), (0, 0), (3, None), (4, 7), (None, 1), (555, 0)]
+    marks = [(100 + seed, 1 - seed % 2) for seed in range(18)]
+    marks += [(100, 1), (0, 0), (3, None), (4, 7), (None, 1), (555, 0)]
     docs = documents(spark, rows)
     scored = score_quality(docs, train_quality_model(docs, labels(spark, marks))).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
