@@ -1,5 +1,6 @@
 """The Spark session of the command line."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -15,12 +16,13 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Over TCP, every Python task waits about 40 ms for an acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
+# Over TCP, every Python task waits about 40 ms for an acknowledgement. A socket's path has to be short.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": "/tmp"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("matchlens").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if os.name == "posix" and (master or "").startswith("local") else {}
+    builder = SparkSession.builder.appName("matchlens").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -56,8 +56,8 @@ def read_training_documents(spark: SparkSession, path: str, multi_line: bool | N
     Lines if every line is an object.
     """
     if multi_line is None:
-        lines = spark.read.text(path, recursiveFileLookup=True).select(F.btrim("value", F.lit(WHITE_SPACE)).alias("line"))
-        multi_line = not lines.where("line <> '' AND line NOT LIKE '{%}'").isEmpty()
+        lines, line = spark.read.text(path, recursiveFileLookup=True), F.btrim("value", F.lit(WHITE_SPACE))
+        multi_line = not lines.where((line != "") & ~line.like("{%}")).isEmpty()
     if not multi_line:
         return _read_lines(spark, path)
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)

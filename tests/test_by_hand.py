@@ -10,7 +10,7 @@ from tests.builders import NAN, board_response, match_body, player, player_respo
 from tests.support import tuples
 
 BOARD = ("kakao", "season-38", "squad")
-LOW, HIGH = pytest.approx(1 / (1 + math.exp(2))), pytest.approx(1 / (1 + math.exp(-2)))
+HIGH = pytest.approx(1 / (1 + math.exp(-2)))
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +74,8 @@ def test_history_attrition(run):
 
 
 def test_top_suspects(run):
-    assert tuples(run(players.top_suspects).drop("platform")) == [(1, "ann", "Ann", 2, 2, 0), (2, "cat", "Cat", 1, 0, 1)]
+    queue = run(players.top_suspects).drop("platform")
+    assert tuples(queue) == [(1, "ann", "Ann", 2, 2, 0), (2, "cat", "Cat", 1, 0, 1)]
 
 
 def test_leaderboard_screening(run):
@@ -87,8 +88,8 @@ def test_match_risk_summary(run):
 
 
 def test_missing_value_profile(run):
-    profile = run(datasets.missing_value_profile).where("banned = 0 AND feature IN ('damageDealt', 'kills', 'winPlace')")
-    assert tuples(profile.drop("banned")) == [
+    profile = run(datasets.missing_value_profile).where("feature IN ('damageDealt', 'kills', 'winPlace')")
+    assert tuples(profile.where("banned = 0").drop("banned")) == [
         ("damageDealt", 4, 1, 1, 0, 0),
         ("kills", 4, 1, 0, 0, 0),
         ("winPlace", 4, 1, 0, 2, 1),

@@ -110,7 +110,8 @@ def test_an_imported_folder_is_repaired_once_and_then_skipped_by_the_collector(s
         ]
     archived = open_archive(Tables(spark, data_dir), output).read().select("match_id", "body")
     assert tuples(archived) == [("a+b c", whole), ("cut", fetched), ("no bytes%", fetched)]
-    assert tuples(collection.open_quarantine(spark, output).read().select("match_id", "body")) == sorted(files.items())[1:]
+    quarantined = collection.open_quarantine(spark, output).read().select("match_id", "body")
+    assert tuples(quarantined) == sorted(files.items())[1:]
     assert {path.stem: path.read_text() for path in (tmp_path / "files").iterdir()} == files
     assert ids(collect_matches(spark, data_dir, output)) == ["other"]
 

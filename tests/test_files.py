@@ -74,7 +74,7 @@ def test_json_lines_without_match_ids_get_ids_of_their_own(spark, tmp_path):
     line = json.dumps({"participants": [{"playerId": "p"}]}) + "\n"
     (tmp_path / "a.json").write_text(line * 3)
     (tmp_path / "b.json").write_text(line + json.dumps({"match_id": "m", "participants": []}))
-    ids = [doc_id.rpartition("/")[2] for doc_id, in tuples(read_training_documents(spark, str(tmp_path)).select("doc_id"))]
+    ids = sorted(row.doc_id.rpartition("/")[2] for row in read_training_documents(spark, str(tmp_path)).collect())
     assert ids == ["a.json#0", "a.json#1", "a.json#2", "b.json#0", "m"]
 
 

@@ -36,7 +36,8 @@ def test_stored_inputs_take_the_place_of_the_tables(spark, small_dir, empty_dir,
 
 def test_charts_take_their_baseline_from_a_folder(spark, odd_dir, tmp_path):
     scope = Scope(baseline=write_files(Tables(spark, odd_dir)["population_files"], tmp_path, "csv"))
-    assert_same_rows(service.answer_chart_requests(spark, odd_dir, scope), service.answer_chart_requests(spark, odd_dir))
+    charts = service.answer_chart_requests(spark, odd_dir, scope)
+    assert_same_rows(charts, service.answer_chart_requests(spark, odd_dir))
 
 
 def test_a_missing_player_table_is_reported(spark, odd_dir, tmp_path):
