@@ -170,7 +170,8 @@ class StreamingDeduplicator:
         files = [row.file for row in locators.select("file").distinct().take(MAX_NAMED_FILES + 1)]
         if len(files) <= MAX_NAMED_FILES:
             documents = documents.where(F.col("file").isin(files))
-        documents = prefilter(documents, locators, *_LOCATOR).join(locators, list(_LOCATOR), "left_semi")
+        # Paths compress so well that Spark would take far too many of them for a small table, and broadcast it.
+        documents = prefilter(documents, locators, *_LOCATOR).join(locators.hint("merge"), list(_LOCATOR), "left_semi")
         return stage(documents.select(*_LOCATOR, _content().alias("content")), "contents")
 
 
