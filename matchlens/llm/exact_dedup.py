@@ -11,7 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm.tables import SPACE, id_and_text, kept_documents, per_key, text_or_empty
+from matchlens.llm.tables import SPACE, id_and_text, kept_documents, never_broadcast, per_key, text_or_empty
 from matchlens.operators.joins import prefilter
 from matchlens.sources.commits import AppendTable
 from matchlens.streaming.arrivals import drain
@@ -152,10 +152,11 @@ class StreamingDeduplicator:
 
     def _compare_bytes(self, hits: DataFrame) -> DataFrame:
         """Add ``variant``: empty if the text equals that of the digest's first document, else made of the text."""
-        wanted = hits.select(*_LOCATOR).union(hits.select("first.file", "first.row").distinct())
-        contents = self._fetch(stage(wanted, "locators"))
-        originals = contents.toDF("first_file", "first_row", "original")
-        same_place = (F.col("first.file") == F.col("first_file")) & (F.col("first.row") == F.col("first_row"))
+        firsts = hits.select("first.file", "first.row", F.lit(True).alias("is_first")).distinct()
+        fetched = self._fetch(stage(firsts.union(hits.select(*_LOCATOR, F.lit(False))), "locators"))
+        contents = never_broadcast(fetched.where(~F.col("is_first")).drop("is_first"))
+        originals = never_broadcast(fetched.where("is_first").drop("is_first").toDF("in_file", "in_row", "original"))
+        same_place = (F.col("first.file") == F.col("in_file")) & (F.col("first.row") == F.col("in_row"))
         compared = hits.join(contents, list(_LOCATOR), "left").join(originals, same_place, "left")
         variant = (
             F.when(F.col("content") == F.col("original"), "")
@@ -165,14 +166,13 @@ class StreamingDeduplicator:
         return compared.select(*hits.columns, variant.alias("variant"))
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """(file, row, content) of these documents. Files without any of them are not opened."""
+        """Add the ``content`` of these documents. Files without any of them are not opened."""
         documents = self._spark.read.schema(_DOCUMENTS).parquet(self._source).select(*_locator(), "text")
         files = [row.file for row in locators.select("file").distinct().take(MAX_NAMED_FILES + 1)]
         if len(files) <= MAX_NAMED_FILES:
             documents = documents.where(F.col("file").isin(files))
-        # Paths compress so well that Spark would take far too many of them for a small table, and broadcast it.
-        documents = prefilter(documents, locators, *_LOCATOR).join(locators.hint("merge"), list(_LOCATOR), "left_semi")
-        return stage(documents.select(*_LOCATOR, _content().alias("content")), "contents")
+        found = prefilter(documents, locators, *_LOCATOR).join(never_broadcast(locators), list(_LOCATOR))
+        return stage(found.select(*locators.columns, _content().alias("content")), "contents")
 
 
 def _scanned_path(docs: DataFrame) -> str | None:

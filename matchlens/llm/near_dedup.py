@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from matchlens.llm.batches import as_binary, item_sums, offsets_of, owners, ranges, raw_values, slices
 from matchlens.llm.components import LINK_SCHEMA, connected_components
 from matchlens.llm.minhash import MinHash
-from matchlens.llm.tables import id_and_text, kept_documents, per_key
+from matchlens.llm.tables import id_and_text, kept_documents, never_broadcast, per_key
 from matchlens.operators.joins import prefilter
 from matchlens.workspace import stage, task_count
 
@@ -120,7 +120,7 @@ class NearDuplicates:
         own_blocks = F.when(F.col("doc_id") == F.col("hub"), all_blocks).otherwise(F.array("block_no"))
         seats = members.select("hub", "doc_id", F.explode(own_blocks).alias("tile"))
         seats = seats.withColumns({"block": F.col("tile"), "component_id": F.col("doc_id")})
-        return self._compare(seats.join(sets, "doc_id"))
+        return self._compare(seats.join(never_broadcast(sets), "doc_id"))
 
     def _links_between_blocks(self, crowded: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
         """Compare the *strays*, which are outside their neighbourhood's largest component, with all its members.
@@ -151,7 +151,7 @@ class NearDuplicates:
         )
         sides = F.explode(F.array_distinct(F.array("ours", "theirs")))
         tiles = tiles.select(F.xxhash64("ours", "theirs").alias("tile"), sides.alias("block"))
-        seats = seats.select("hub", "block", "component_id", "set_no").join(sets, "set_no")
+        seats = seats.select("hub", "block", "component_id", "set_no").join(never_broadcast(sets), "set_no")
         return stage(self._compare(seats.join(tiles, "block")), "links")
 
     def _reaches(self, sets: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchlens.llm.batches import as_binary, as_lists, offsets_of, owners, ranges, raw_values, slices
 from matchlens.llm.hilbert import hilbert_keys
-from matchlens.llm.tables import id_and_text
+from matchlens.llm.tables import id_and_text, never_broadcast
 from matchlens.llm.tokenizing import ENCODE_BYTES, ID_TYPE, SharedTokenizer
 from matchlens.operators.ordering import number_rows, running_totals
 from matchlens.workspace import new_folder, stage
@@ -82,7 +82,8 @@ def pack_documents(
     keys = stage(number_rows(keys, ["identity"], ["row_no"], "copy_no"), "curve-keys")
     ordered = running_totals(keys, [], ["copy_no", "curve_key", "doc_id", "row_no"], ["doc_tokens"])
     position = (F.col("doc_tokens_running") - F.col("doc_tokens")).alias("doc_position")
-    return encoded.join(ordered.select("row_no", "copy_no", position), "row_no").mapInArrow(cut, PIECE_SCHEMA)
+    positions = ordered.select("row_no", "copy_no", position)
+    return never_broadcast(encoded).join(positions, "row_no").mapInArrow(cut, PIECE_SCHEMA)
 
 
 def _pieces(documents: pa.RecordBatch, id_type: np.dtype, length: int) -> pa.RecordBatch:

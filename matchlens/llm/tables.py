@@ -58,6 +58,11 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark rows for a shuffled join. Spark goes by file sizes, and a million copies of a text make a tiny file."""
+    return rows.hint("merge")
+
+
 def broadcast_model[M](spark: SparkSession, model: M) -> Callable[[], M]:
     """Send a dataclass of fixed-size arrays to each executor once. Tasks call the result to get it."""
     kind, fields = type(model), spark.sparkContext.broadcast(vars(model))

@@ -12,6 +12,7 @@ from matchlens.llm.packing import assemble_sequences, pack_documents
 from matchlens.llm.tables import read_table
 from matchlens.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import SYLLABLES, bag, documents, odd_rows, prose, unpacked
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +62,11 @@ def test_alike_documents_become_neighbours_however_the_input_is_divided(spark, p
     assert sum(one != other for one, other in pairwise(order)) < 15
 
 
+def test_token_ids_are_not_broadcast_however_well_they_compress(spark, path):
+    pieces = pack_documents(documents(spark, [(number, "the same text") for number in range(500)]), path, 0)
+    assert "SortMergeJoin [row_no" in physical_plan(pieces)
+
+
 def test_an_empty_table_gives_no_pieces(spark, path):
     assert pack_documents(documents(spark, []), path, 0).count() == 0
 
