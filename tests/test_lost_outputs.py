@@ -4,15 +4,22 @@ from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
-from matchlens.plans import collection, datasets, evaluation
+from matchlens.operators.recipes import Boosting
+from matchlens.plans import collection, datasets, evaluation, training
 from tests.support import assert_same_rows
 
 # Spark gives up on a stage at its fourth failure.
 LOSSES = 3
 
 
+def train_a_few_trees(spark, data_dir):
+    return training.train_boosted_trees(spark, data_dir, parameters=Boosting(n_estimators=20))
+
+
 @pytest.mark.usefixtures("many_slices")
-@pytest.mark.parametrize("job", [evaluation.roc_curve, datasets.smote_rows, collection.backfill_match_archive])
+@pytest.mark.parametrize(
+    "job", [evaluation.roc_curve, datasets.smote_rows, collection.backfill_match_archive, train_a_few_trees]
+)
 def test_losing_shuffle_outputs_changes_nothing(spark, small_dir, job):
     undisturbed = job(spark, small_dir).toArrow()
     environment = spark._jsc.sc().env()
