@@ -100,6 +100,19 @@ def slices(
             yield batch[run]
 
 
+def cut_at_spaces(texts: pa.Array, part_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """The texts in parts of about ``part_bytes``, cut only before spaces, and the number of each part's text."""
+    data, offsets = raw_values(texts)
+    extra = np.maximum(np.diff(offsets) - 1, 0) // part_bytes
+    text_no = owners(offsets_of(extra + 1))
+    starts = offsets[text_no] + part_bytes * ranges(np.zeros_like(extra), extra + 1)
+    is_cut = starts == offsets[text_no]
+    for part in np.flatnonzero(~is_cut):
+        is_space = data[starts[part] : offsets[text_no[part] + 1]][:part_bytes] == ord(" ")
+        starts[part], is_cut[part] = starts[part] + is_space.argmax(), is_space.any()
+    return as_binary(data, np.append(starts[is_cut], len(data))).view(pa.string()), text_no[is_cut]
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at spaces and at the control characters from tab to carriage return."""
     lists = pc.ascii_split_whitespace(texts)

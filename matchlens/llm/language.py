@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.llm.batches import offsets_of, owners, ranges, raw_values, text_runs
+from matchlens.llm.batches import cut_at_spaces, offsets_of, owners, ranges, raw_values, text_runs
 from matchlens.llm.samples import Sample
 from matchlens.llm.tables import broadcast_model, text_or_empty
 
@@ -19,6 +19,7 @@ UNDETERMINED = "und"
 MIN_SCORE = 0.5
 SAMPLE = Sample(max_documents=2000, max_bytes=16 << 20)
 
+BYTES_AT_ONCE = 1 << 18
 BUCKET_BITS = 18
 DIMENSIONS = 16
 PASSAGE_WORDS = 32
@@ -41,7 +42,7 @@ def subword_bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     A subword is 2 to 4 bytes of a lower-cased word, counting the borders before and after the word.
     """
-    for run in text_runs(texts, 1 << 18):
+    for run in text_runs(texts, BYTES_AT_ONCE):
         data, offsets = raw_values(pc.binary_join_element_wise(" ", pc.utf8_lower(texts[run]), " ", ""))
         data = _LETTERS_ONLY[data]
         inside = data != _SPACE
@@ -83,10 +84,13 @@ class LanguageModel:
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's raw logits, its number of subwords (1 at least), and the share of them that is familiar."""
-        logits, sizes, familiar = np.zeros((len(texts), len(self.languages))), np.ones(len(texts)), np.zeros(len(texts))
-        for row, (buckets, counts) in enumerate(subword_bags(texts)):
-            logits[row] = counts @ self.embeddings.take(buckets, axis=0) @ self.output
-            sizes[row], familiar[row] = max(counts.sum(), 1), counts @ self.is_seen[buckets]
+        logits, (sizes, familiar) = np.zeros((len(texts), len(self.languages))), np.zeros((2, len(texts)))
+        parts, rows = cut_at_spaces(texts, BYTES_AT_ONCE)
+        for row, (buckets, counts) in zip(rows, subword_bags(parts)):
+            logits[row] += counts @ self.embeddings.take(buckets, axis=0) @ self.output
+            sizes[row] += counts.sum()
+            familiar[row] += counts @ self.is_seen[buckets]
+        sizes = np.maximum(sizes, 1)
         return logits / sizes[:, None], sizes, familiar / sizes
 
     def predict(self, texts: pa.Array, min_score: float = MIN_SCORE) -> pa.StructArray:

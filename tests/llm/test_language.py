@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matchlens.llm import jobs
+from matchlens.llm import jobs, language
 from matchlens.llm.language import drop_unidentified, identify_languages, subword_bags, train_language_model
 from matchlens.llm.samples import Sample
 from matchlens.llm.tables import read_table
@@ -27,6 +27,13 @@ def test_a_text_has_the_same_subwords_in_any_company():
     assert sum(bags(["abc"])[0][1]) == 4 + 3 + 2
 
 
+def test_a_long_text_gives_the_same_evidence_in_parts(model, monkeypatch):
+    texts = pa.array([*ODD_TEXTS[1:], prose(300, 1, "cc"), ""])
+    whole = model.evidence(texts)
+    monkeypatch.setattr(language, "BYTES_AT_ONCE", 7)
+    assert all(np.allclose(*both, atol=1e-4) for both in zip(model.evidence(texts), whole))
+
+
 def test_odd_rows(spark, model):
     rows = [*odd_rows(), (50, "1234 ?! 🙂"), (51, "совсем другой язык " * 9)]
     rows.append((52, f"{prose(9, 1)} {prose(900, 2, 'cc')}"))
