@@ -94,10 +94,11 @@ def text_runs(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches, cut by :func:`text_runs`."""
+    """The rows of all batches, cut by :func:`text_runs`. The memory that a slice needed is given back after it."""
     for batch in batches:
         for run in text_runs(batch[column], max_bytes):
             yield batch[run]
+            pa.default_memory_pool().release_unused()
 
 
 def cut_at_spaces(texts: pa.Array, part_bytes: int) -> tuple[pa.Array, np.ndarray]:

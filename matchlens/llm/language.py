@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlens.llm.batches import cut_at_spaces, offsets_of, owners, ranges, raw_values, text_runs
 from matchlens.llm.samples import Sample
-from matchlens.llm.tables import broadcast_model, text_or_empty
+from matchlens.llm.tables import broadcast_model, limit_batches, text_or_empty
 
 UNDETERMINED = "und"
 # Below this calibrated probability, a prediction is likelier wrong than right.
@@ -185,6 +185,7 @@ def train_language_model(docs: DataFrame, sample: Sample = SAMPLE) -> LanguageMo
 
 
 def _verdict(spark: SparkSession, model: LanguageModel, min_score: float) -> Column:
+    limit_batches(spark)
     shared = broadcast_model(spark, model)
 
     def predict(texts: pa.Array) -> pa.Array:

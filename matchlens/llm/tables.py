@@ -15,6 +15,7 @@ SCHEMAS = {
 }
 SPACE = r"\x20\x09-\x0D"
 MAX_BROADCAST_ROWS = 1_000_000
+BATCH_BYTES = 6 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,8 +34,19 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python small batches of texts, unless its owner has chosen a size.
+
+    A batch is held outside the heap by both the executor and its worker.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, so that no other column is read or can clash with a working column."""
+    """Just ``doc_id`` and ``text``, in limited batches. No other column is read or can clash with a working column."""
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
 
 

@@ -14,9 +14,9 @@ from matchlens.llm.batches import as_binary, as_lists, hash_strings, offsets_of,
 
 # How a binary column of a result holds token ids.
 ID_TYPE = np.dtype("<u4")
-ENCODE_BYTES = 4 << 20
-MEMORY_BYTES = 48 << 20
-MEMORY_SLOTS = 1 << 23
+ENCODE_BYTES = 2 << 20
+MEMORY_BYTES = 40 << 20
+MEMORY_SLOTS = 1 << 22
 WORDS_PER_CALL = 1000
 # Made-up text with the kinds of word border at which tokenizers differ.
 _PROBE = "It's  of the end.\nNext line,\n\n 12 345 \t x; a.b 'll  (é) größer\r\n-- y   z \n"
