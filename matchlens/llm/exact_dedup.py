@@ -29,6 +29,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Otherwise each partition's store reserves megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # A run has one batch, so no store needs to stay open while later jobs use the executors.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 _DOCUMENTS = "doc_id bigint, text string"
