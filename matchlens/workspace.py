@@ -3,12 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.errors import OutputExistsError
 
 _RUN_FOLDER = f"matchlens-{uuid.uuid4().hex}"
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,8 +32,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A scratch path that nothing else uses."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{name}-{uuid.uuid4().hex}"
+    """A scratch path that nothing else uses. Inside :func:`scratch_space`, it lasts until that block ends."""
+    path = f"{shared_folder(spark)}/{_RUN_FOLDER}/{name}-{uuid.uuid4().hex}"
+    if (made := _short_lived.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that :func:`new_folder` gave this thread in it, and no others.
+
+    Whatever is to outlast the block has to be written to a path from outside it.
+    """
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for location in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def unused(spark: SparkSession, path: str) -> str:
@@ -56,6 +79,13 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, name))
 
 
+def stage_result(spark: SparkSession, work: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Like :func:`stage` for the result of ``work``, but the scratch tables that led to it are given back."""
+    path = new_folder(spark, name)
+    with scratch_space(spark):
+        return write_table(work(), path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once. Unlike :func:`stage`, this keeps their partitions and their order."""
     shared_folder(rows.sparkSession)
