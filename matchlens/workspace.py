@@ -5,14 +5,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.errors import OutputExistsError
 
 _RUN_FOLDER = f"matchlens-{uuid.uuid4().hex}"
-_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+_CURRENT_SPACE = "matchlens.scratchSpace"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,26 +32,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A scratch path that nothing else uses. Inside :func:`scratch_space`, it lasts until that block ends."""
-    path = f"{shared_folder(spark)}/{_RUN_FOLDER}/{name}-{uuid.uuid4().hex}"
-    if (made := _short_lived.get()) is not None:
-        made.append(path)
-    return path
+    parent = spark.sparkContext.getLocalProperty(_CURRENT_SPACE) or f"{shared_folder(spark)}/{_RUN_FOLDER}"
+    return f"{parent}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """At the end of the block, remove the folders that :func:`new_folder` gave this thread in it, and no others.
+    """Keep this thread's scratch tables in a new folder, and remove that folder when the block ends.
 
     Whatever is to outlast the block has to be written to a path from outside it.
     """
-    made: list[str] = []
-    outer = _short_lived.set(made)
+    context, folder = spark.sparkContext, new_folder(spark, "scratch")
+    outer = context.getLocalProperty(_CURRENT_SPACE)
+    context.setLocalProperty(_CURRENT_SPACE, folder)
     try:
         yield
     finally:
-        _short_lived.reset(outer)
-        for location in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+        context.setLocalProperty(_CURRENT_SPACE, outer)
+        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
 
 
 def unused(spark: SparkSession, path: str) -> str:
