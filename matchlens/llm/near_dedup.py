@@ -179,7 +179,7 @@ class NearDuplicates:
             return self._link_tile(tile.sort_by("block"))
 
         seats = seats.select("hub", "tile", "block", "component_id", "signature", "shingles")
-        tiles = seats.repartition(task_count(seats.sparkSession), "hub", "tile").groupBy("hub", "tile")
+        tiles = deal_tiles(seats, task_count(seats.sparkSession)).groupBy("task", "hub", "tile")
         return tiles.applyInArrow(link, LINK_SCHEMA)
 
     def _link_tile(self, tile: pa.Table) -> pa.Table:
@@ -207,5 +207,11 @@ class NearDuplicates:
         return pa.table({"doc_id": before[before != component], "component_id": component[before != component]})
 
 
+def deal_tiles(seats: DataFrame, tasks: int) -> DataFrame:
+    """Deal each hub's tiles to the tasks in turn, adding ``task``. Hashing would give some tasks several full ones."""
+    turn = F.hash("hub").cast("bigint") + F.pmod("tile", F.lit(tasks))
+    return seats.withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))

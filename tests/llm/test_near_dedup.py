@@ -3,11 +3,12 @@ from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from matchlens.llm import jobs, jobs_sql
 from matchlens.llm.components import connected_components
 from matchlens.llm.minhash import MinHash
-from matchlens.llm.near_dedup import NearDuplicates
+from matchlens.llm.near_dedup import NearDuplicates, deal_tiles
 from tests.llm.corpus import bag, documents, odd_rows, prose, run_sql, shingles_of
 from tests.support import assert_same_rows
 
@@ -61,6 +62,12 @@ def test_crowded_buckets_lose_no_link(spark, many_slices, percent, documents_per
     assert bag(found.collect()) == brute_force(rows, percent)
 
 
+def test_the_tiles_of_a_crowded_neighbourhood_are_shared_evenly(spark):
+    seats = spark.range(2200).selectExpr("7L AS hub", "id % 22 AS tile")
+    loads = deal_tiles(seats, 11).groupBy(F.spark_partition_id()).count()
+    assert [row["count"] for row in loads.collect()] == [200] * 11
+
+
 def test_components_of_a_long_chain_and_a_large_star(spark, many_slices):
     chain = random.Random(1).sample(range(500), 500)
     links = [*pairwise(chain), *((5000, leaf) for leaf in range(1000, 2000)), (7000, 7000)]
