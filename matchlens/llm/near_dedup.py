@@ -50,13 +50,14 @@ class NearDuplicates:
         ignored. Shingles are compared as 64-bit hashes.
         """
         docs = id_and_text(docs)
-        schema = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
+        schema = "doc_ids array<bigint>, n_shingles bigint, digest binary, bands array<bigint>"
         sketches = stage(docs.mapInArrow(self._sketch, schema), "sketches")
-        linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        originals = linkable.groupBy("digest", "n_shingles", "bands").agg(F.min("doc_id").alias("doc_id"))
+        least_id, each_id = F.array_min("doc_ids"), F.explode("doc_ids").alias("doc_id")
+        linkable = sketches.where(least_id.isNotNull() & (F.col("n_shingles") > 0))
+        originals = linkable.groupBy("digest", "n_shingles", "bands").agg(F.min(least_id).alias("doc_id"))
         originals = stage(originals, "originals")
         copies = linkable.join(originals.select("digest", F.col("doc_id").alias("original")), "digest")
-        copies = copies.select("doc_id", "original").where(F.col("doc_id") != F.col("original"))
+        copies = copies.select(each_id, "original").where(F.col("doc_id") != F.col("original"))
 
         members = stage(self._neighbourhoods(originals), "neighbourhoods")
         candidates = prefilter(docs, members, "doc_id").join(members, "doc_id", "left_semi").distinct()
@@ -68,7 +69,7 @@ class NearDuplicates:
         if not (crowded := members.where(F.col("blocks") > 1)).isEmpty():
             links = self._links_between_blocks(crowded, sets, components)
             components = components if links.isEmpty() else connected_components(components.union(links))
-        grouped = _with_component(sketches.select("doc_id", "n_shingles"), components)
+        grouped = _with_component(sketches.select(each_id, "n_shingles"), components)
         return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
     def drop(self, docs: DataFrame) -> DataFrame:
@@ -76,15 +77,22 @@ class NearDuplicates:
         return kept_documents(docs, self.find(docs))
 
     def _sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per distinct set of each slice, so that copies are gathered before anything is shuffled."""
         for batch in slices(batches):
             shingles, offsets = self.minhash.shingle_sets(batch["text"])
-            keys = self.minhash.band_keys(self.minhash.minima(shingles, offsets))
+            digests = [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(offsets)]
+            digests = pa.array(digests).dictionary_encode()
+            set_no = digests.indices.to_numpy()
+            _, firsts, copies = np.unique(set_no, return_index=True, return_counts=True)
+            doc_ids, sizes = batch["doc_id"].take(np.argsort(set_no)), np.diff(offsets)[firsts]
+            minima = self.minhash.minima(shingles[ranges(offsets[firsts], sizes)], offsets_of(sizes))
+            keys = self.minhash.band_keys(minima)
             borders = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
-                    "n_shingles": np.diff(offsets),
-                    "digest": [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(offsets)],
+                    "doc_ids": pa.ListArray.from_arrays(offsets_of(copies).astype(np.int32), doc_ids),
+                    "n_shingles": sizes,
+                    "digest": digests.dictionary,
                     "bands": pa.ListArray.from_arrays(borders, keys.ravel()),
                 }
             )
