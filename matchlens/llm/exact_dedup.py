@@ -15,7 +15,7 @@ from matchlens.llm.tables import SPACE, id_and_text, kept_documents, never_broad
 from matchlens.operators.joins import prefilter
 from matchlens.sources.commits import AppendTable
 from matchlens.streaming.arrivals import drain
-from matchlens.workspace import new_folder, stage
+from matchlens.workspace import new_folder, scratch_space, stage
 
 FILES_PER_BATCH = 1000
 MAX_NAMED_FILES = 10_000
@@ -111,8 +111,13 @@ class StreamingDeduplicator:
         # The aggregate has a map-side step, so the copies of a hot text reach its state as one row per task.
         state = arrivals.groupBy("digest").agg(F.min(F.struct("seen_at", "doc_id", *_LOCATOR)).alias("first"))
         both = arrivals.unionByName(state, allowMissingColumns=True)
+
+        def admit(batch: DataFrame, number: int) -> None:
+            with scratch_space(self._spark):
+                self._admit(batch, number)
+
         with _settings(self._spark, STATE_SETTINGS):
-            drain(both.writeStream.outputMode("update").foreachBatch(self._admit), f"{self._folder}/state")
+            drain(both.writeStream.outputMode("update").foreachBatch(admit), f"{self._folder}/state")
         return self
 
     def decisions(self) -> DataFrame:
@@ -197,4 +202,4 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; see :func:`kept_documents` for repeated and null ids."""
-    return kept_documents(docs, find_exact_copies(docs))
+    return kept_documents(docs, find_exact_copies)

@@ -74,7 +74,7 @@ class NearDuplicates:
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """The first document of each group, with all its columns; see :func:`kept_documents` for repeated ids."""
-        return kept_documents(docs, self.find(docs))
+        return kept_documents(docs, self.find)
 
     def _sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per distinct set of each slice, so that copies are gathered before anything is shuffled."""

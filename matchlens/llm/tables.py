@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.workspace import stage
+from matchlens.workspace import stage_result
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -81,15 +81,19 @@ def broadcast_model[M](spark: SparkSession, model: M) -> Callable[[], M]:
     return lambda: kind(**fields.value)
 
 
-def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``decisions`` (doc_id, kept) keeps, with all their columns.
+def kept_documents(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that the (doc_id, kept) of ``decide(docs)`` keep, with all their columns.
 
     Rows that share an id stay if any of them is kept, once per text. Rows without an id cannot be told apart by the
-    decisions, and all stay.
+    decisions, and all stay. Of all scratch tables, only the list of dropped and repeated ids remains.
     """
-    verdicts = decisions.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
-    verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
-    touched = stage(verdicts.where(~F.col("kept") | (F.col("copies") > 1)), "touched")
+
+    def dropped_or_repeated() -> DataFrame:
+        verdicts = decide(docs).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+        verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+        return verdicts.where(~F.col("kept") | (F.col("copies") > 1))
+
+    touched = stage_result(docs.sparkSession, dropped_or_repeated, "touched")
     count, repeated = touched.agg(F.count("*"), F.count_if("kept")).first()
     kept = docs.join(broadcast_if_few(touched.select("doc_id"), count), "doc_id", "left_anti")
     if repeated:

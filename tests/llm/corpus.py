@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -64,6 +65,11 @@ def bag(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
+def scratch_tables(spark) -> set[Path]:
+    """The complete tables in the session's shared folder."""
+    return {marker.parent for marker in Path(spark.conf.get("spark.checkpoint.dir")).glob("matchlens-*/**/_SUCCESS")}
+
+
 def unpacked(ids: bytes) -> list[int]:
     return np.frombuffer(ids, "<u4").tolist()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matchlens.llm import jobs, jobs_sql
 from matchlens.llm.exact_dedup import STATE_SETTINGS, StreamingDeduplicator, drop_exact_copies, find_exact_copies
 from matchlens.sources.commits import AppendTable
-from tests.llm.corpus import bag, documents, odd_rows, run_sql, words_of
+from tests.llm.corpus import bag, documents, odd_rows, run_sql, scratch_tables, words_of
 from tests.support import assert_same_rows
 
 
@@ -54,8 +54,17 @@ def test_a_plain_scan_is_streamed_in_place_and_a_filtered_one_is_not(spark, tmp_
 
     deliver(spark, tmp_path / "a table", [(1, "a"), (2, "a")])
     docs, before = spark.read.parquet(str(tmp_path / "a table")), landings()
-    assert [row.doc_id for row in drop_exact_copies(docs).collect()] == [1] and landings() == before
+    assert [row.doc_id for row in drop_exact_copies(docs).collect()] == [1]
     assert [row.doc_id for row in drop_exact_copies(docs.where("doc_id > 1")).collect()] == [2]
+    assert find_exact_copies(docs).count() == 2 and landings() == before
+    assert find_exact_copies(docs.where("doc_id > 1")).count() == 1 and landings() > before
+
+
+def test_a_batch_leaves_no_scratch_tables(spark, tmp_path):
+    deliver(spark, tmp_path / "source", [(1, "a"), (2, "a")])
+    before = scratch_tables(spark)
+    job = StreamingDeduplicator(spark, str(tmp_path / "source"), str(tmp_path / "job")).catch_up()
+    assert job.decisions().count() == 2 and scratch_tables(spark) == before
 
 
 def test_state_outlasts_restarts_and_bytes_tell_colliding_digests_apart(spark, tmp_path):
