@@ -15,7 +15,7 @@ from matchlens.llm.near_dedup import NearDuplicates
 from matchlens.llm.packing import pack_documents
 from matchlens.llm.tables import read_table, spread
 from matchlens.llm.tokenizing import tokenizer_file
-from matchlens.workspace import stage
+from matchlens.workspace import stage_result
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +67,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read again.
+
+    The results go to the shared folder, and each is removed once the next is complete.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        name, step = STAGES[stages - 1]
+
+        def work() -> DataFrame:
+            return step(spark, after(stages - 1), sf_dir)
+
+        return stage_result(spark, work, name)
+
+    return after(len(STAGES))
