@@ -2,7 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from matchlens.workspace import stage
-from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
+from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, scratch_tables
 
 
 def ids_after_each_stage(spark, docs):
@@ -36,6 +36,8 @@ def test_an_empty_table_passes_through_all_stages(spark):
     assert not any(ids_after_each_stage(spark, documents(spark, [])).values())
 
 
-def test_the_run_fills_all_sequences_but_the_last(spark, small_dir):
+def test_the_run_fills_all_sequences_but_the_last_and_keeps_only_its_result(spark, small_dir):
+    before = scratch_tables(spark)
     filled = corpus_pipeline.run(spark, small_dir).groupBy("sequence_id").sum("length").orderBy("sequence_id").collect()
     assert len(filled) > 100 and [tuple(row) for row in filled[:-1]] == [(n, 1024) for n in range(len(filled) - 1)]
+    assert [table.name.partition("-")[0] for table in scratch_tables(spark) - before] == ["packing"]
