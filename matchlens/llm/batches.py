@@ -99,6 +99,8 @@ def slices(
         for run in text_runs(batch[column], max_bytes):
             yield batch[run]
             pa.default_memory_pool().release_unused()
+        # NumPy and the tokenizers allocate from the system's heap, which a reused worker would otherwise keep.
+        pa.system_memory_pool().release_unused()
 
 
 def cut_at_spaces(texts: pa.Array, part_bytes: int) -> tuple[pa.Array, np.ndarray]:

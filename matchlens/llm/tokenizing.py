@@ -10,12 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from matchlens.llm.batches import as_binary, as_lists, hash_strings, offsets_of, raw_values
+from matchlens.llm.batches import as_binary, as_lists, hash_strings, offsets_of, ranges, raw_values
 
 # How a binary column of a result holds token ids.
 ID_TYPE = np.dtype("<u4")
-ENCODE_BYTES = 2 << 20
-MEMORY_BYTES = 40 << 20
+ENCODE_BYTES = 1 << 20
+MEMORY_BYTES = 30 << 20
 MEMORY_SLOTS = 1 << 22
 WORDS_PER_CALL = 1000
 # Made-up text with the kinds of word border at which tokenizers differ.
@@ -43,6 +43,32 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return as_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
 
+class _GrowingLists:
+    """Lists of integers, the first of them empty, that grow in place rather than by copying all of them."""
+
+    def __init__(self, kind: np.dtype):
+        self._kind = np.dtype(kind)
+        self._values, self._offsets = bytearray(), bytearray(np.zeros(2, np.int32).tobytes())
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._values) + len(self._offsets)
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Add lists, and return their places."""
+        first = len(np.frombuffer(self._offsets, np.int32)) - 1
+        self._offsets += (len(self._values) // self._kind.itemsize + offsets[1:]).astype(np.int32).tobytes()
+        self._values += values.astype(self._kind).tobytes()
+        return first + np.arange(len(offsets) - 1)
+
+    def take(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A copy of the values of these lists, and their offsets."""
+        offsets = np.frombuffer(self._offsets, np.int32)
+        starts = offsets[places]
+        sizes = offsets[places + 1] - starts
+        return np.frombuffer(self._values, self._kind)[ranges(starts, sizes)], offsets_of(sizes)
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, but encodes each distinct word once.
 
@@ -55,6 +81,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._forget()
         self._by_word = self._splits_between_words()
 
@@ -74,7 +101,7 @@ class Encoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
+        self._known, self._known_ids = _GrowingLists(np.uint8), _GrowingLists(self._id_type)
         self._place_by_hash = np.zeros(MEMORY_SLOTS, np.int32)
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
@@ -83,15 +110,16 @@ class Encoder:
             self._forget()
         slots = hash_strings(words) % len(self._place_by_hash)
         places = self._place_by_hash[slots]
-        is_new = pc.not_equal(self._known.take(places), words).to_numpy(zero_copy_only=False)
+        found = as_binary(*self._known.take(places)).view(pa.string())
+        is_new = pc.not_equal(found, words).to_numpy(zero_copy_only=False)
         new = words.filter(is_new)
-        self._place_by_hash[slots[is_new]] = places[is_new] = len(self._known) + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
-        return self._known_ids.take(places)
+        ids = self._encode_each(new)
+        self._known_ids.extend(ids.values.to_numpy(), ids.offsets.to_numpy())
+        self._place_by_hash[slots[is_new]] = places[is_new] = self._known.extend(*raw_values(new))
+        return as_lists(*self._known_ids.take(places))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [self._known_ids[:0]]
+        parts = [pa.array([], pa.list_(pa.int32()))]
         for start in range(0, len(texts), WORDS_PER_CALL):
             some = texts[start : start + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
