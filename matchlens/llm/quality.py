@@ -128,11 +128,13 @@ def train_quality_model(
     """Learn from a bounded ``sample`` of the documents to whose ``doc_id`` the column ``label`` gives a 0 or a 1.
 
     Other labels, null included, and labels of unknown documents teach nothing. Without any, all scores are 0.5.
+    Rows that share an id are one example, with the last of their texts in code point order.
     """
     docs = id_and_text(docs)
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
-    drawn = sample.draw(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id")
-    texts, marks = sample.fetch(docs.join(F.broadcast(drawn), "doc_id"))
+    drawn = sample.first(sample.draw(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id"))
+    examples = docs.join(F.broadcast(drawn), "doc_id").groupBy("draw", "label").agg(F.max("text").alias("text"))
+    texts, marks = sample.fetch(examples)
     return fit(texts, np.array(marks, float), sample.seed)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matchlens.functions.draws import uniform
 from matchlens.llm.flow import capped_shares
+from matchlens.workspace import scratch_space, stage
 
 MAX_LABELS = 10_000
 # Draw a little more than is needed, since copies drop out.
@@ -23,7 +24,7 @@ class Sample:
     seed: int = 42
 
     def draw(self, rows: DataFrame, key: str, balanced: bool = False) -> DataFrame:
-        """Up to ``max_documents`` distinct rows, with their ``draw``. Only about that many are shuffled.
+        """A little over ``max_documents`` distinct rows, with their ``draw``. No others are shuffled.
 
         If ``balanced``, every ``label`` gets the same share, as far as it has the rows.
         """
@@ -35,12 +36,20 @@ class Sample:
             population = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("label")]
             quota = max(capped_shares(self.max_documents, dict.fromkeys(counts, 1), counts).values())
         drawn = rows.withColumn("draw", uniform([key, "label"], "sample", self.seed) * population)
-        return drawn.where(F.col("draw") < _MARGIN * quota).distinct().orderBy("draw").limit(self.max_documents)
+        return drawn.where(F.col("draw") < _MARGIN * quota).distinct()
+
+    def first(self, drawn: DataFrame) -> DataFrame:
+        """The ``max_documents`` rows with the least draws. They meet in one task, so they must hold no texts."""
+        return drawn.orderBy("draw").limit(self.max_documents)
 
     def fetch(self, drawn: DataFrame) -> tuple[pa.Array, list]:
-        """The texts and labels of drawn rows, in the order of their draws."""
-        so_far = Window.orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        bytes_before = F.sum(F.octet_length("text")).over(so_far) - F.octet_length("text")
-        fits = (bytes_before < self.max_bytes) & (F.count("*").over(so_far) <= self.max_documents)
-        table = drawn.select("draw", "text", "label", fits.alias("fits")).where("fits").toArrow().sort_by("draw")
+        """The texts and labels of the drawn rows that fit both bounds, in the order of their draws.
+
+        They are chosen by their sizes alone, so no more text is gathered in any place than is returned.
+        """
+        bytes_before = F.sum("bytes").over(Window.orderBy("draw")) - F.col("bytes")
+        with scratch_space(drawn.sparkSession):
+            texts = stage(drawn.select("draw", "text", "label", F.octet_length("text").alias("bytes")), "sample")
+            sizes = self.first(texts.select("draw", "bytes")).withColumn("fits", bytes_before < self.max_bytes)
+            table = texts.join(F.broadcast(sizes.where("fits")), "draw", "left_semi").toArrow().sort_by("draw")
         return table["text"].combine_chunks(), table["label"].to_pylist()

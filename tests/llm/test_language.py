@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -8,7 +10,8 @@ from matchlens.llm import jobs, language
 from matchlens.llm.language import drop_unidentified, identify_languages, subword_bags, train_language_model
 from matchlens.llm.samples import Sample
 from matchlens.llm.tables import read_table
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, bag, documents, odd_rows, prose
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, bag, documents, odd_rows, prose, scratch_tables
+from tests.support import physical_plan
 
 LABELLED = [(100 + seed, prose(60, seed, lang), lang) for seed, lang in enumerate([*SYLLABLES] * 16)]
 
@@ -72,6 +75,15 @@ def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
     assert len(by_bytes.fetch(by_bytes.draw(rows, "text"))[1]) == 25
 
 
+def test_long_texts_are_drawn_without_meeting_in_one_task(spark):
+    rows = spark.range(200).selectExpr("lpad(string(id), 50000, 'x') AS text", "1 AS label")
+    sample, before = Sample(100, 120_000), scratch_tables(spark)
+    drawn = sample.draw(rows, "text")
+    assert not re.search("TakeOrdered|SinglePartition", physical_plan(drawn))
+    assert sample.fetch(drawn)[0].to_pylist() == [row.text for row in drawn.orderBy("draw").take(3)]
+    assert scratch_tables(spark) == before
+
+
 def test_scores_of_single_words_are_calibrated(spark, medium_dir):
     docs = read_table(spark, medium_dir, "documents")
     trained, tested = train_language_model(docs.where("doc_id % 2 = 0")), docs.where("doc_id % 2 = 1").collect()

@@ -68,6 +68,14 @@ def test_odd_rows_and_labels(spark):
     assert scores[119] < 0.3 and scores[118] > 0.7
 
 
+def test_an_id_with_many_rows_is_one_example(spark):
+    rows = [(seed, with_junk(seed, 1, 0) if seed % 2 else prose(64, seed)) for seed in range(8)]
+    marks = labels(spark, [(seed, 1 - seed % 2) for seed in range(8)])
+    crowded = [*rows, *[rows[0]] * 3000, (0, None)]
+    one, other = (train_quality_model(documents(spark, table), marks) for table in (rows, crowded))
+    assert all((one.weights[name] == other.weights[name]).all() for name in one.weights)
+
+
 def test_without_labels_or_documents(spark):
     docs = documents(spark, [(1, "some text")])
     model = train_quality_model(docs, labels(spark, []))
