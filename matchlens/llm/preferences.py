@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlens.llm.batches import as_lists, item_sums, offsets_of, ranges, runs
-from matchlens.llm.tables import text_or_empty
+from matchlens.llm.tables import broadcast_if_few, limit_batches, text_or_empty
 from matchlens.llm.tokenizing import ENCODE_BYTES, Encoder, SharedTokenizer
+from matchlens.operators.ordering import number_rows
+from matchlens.workspace import stage
 
-PARTS = ("prompt", "chosen", "rejected")
+TURNS_PER_ROW = 1024
+SIDES = ("chosen", "rejected")
+PARTS = ("prompt", *SIDES)
+HEADER = ("conv_id", "first_turn", "shared_turns", "usable")
 PAIR_SCHEMA = (
-    "conv_id bigint, shared_turns int, prompt string, prompt_ids array<int>, "
+    "conv_id bigint, first_turn bigint, shared_turns bigint, usable boolean, prompt string, prompt_ids array<int>, "
     "chosen string, chosen_ids array<int>, chosen_mask array<int>, "
     "rejected string, rejected_ids array<int>, rejected_mask array<int>"
 )
@@ -70,52 +75,94 @@ def _text_bytes(turns: pa.ListArray) -> np.ndarray:
     return item_sums(pc.binary_length(turns.flatten().field("text")).to_numpy(), _turn_offsets(turns))
 
 
-def split_at_divergence(chosen: DataFrame, rejected: DataFrame, missing_role: str) -> DataFrame:
-    """Per ``conv_id``, the turns that both sides begin with as ``prompt``, and what is left of either side."""
+def _sortable_turns(turns: DataFrame, side: str, missing_role: str) -> DataFrame:
     message = F.struct(F.coalesce("role", F.lit(missing_role)).alias("role"), text_or_empty()).alias("message")
-    turn = F.struct(F.col("turn").isNull().alias("is_last"), F.col("turn").cast("bigint").alias("turn"), message)
+    turn = F.struct(F.col("turn").isNull().alias("is_last"), F.col("turn").cast("bigint").alias("number"), message)
+    return turns.select(F.col("conv_id").cast("bigint"), F.lit(side).alias("side"), turn.alias("turn")).dropna()
+
+
+def _compare_sides(turns: DataFrame, trained_role: str) -> DataFrame:
+    """Gather the turns of each row, with the places where its sides first differ and where each last replies."""
+    first = F.col("first_turn")
 
     def in_order(side: str) -> Column:
-        return F.sort_array(F.collect_set(side))["message"].alias(side)
-
-    conv_id = F.col("conv_id").cast("bigint")
-    turns = chosen.select(conv_id, turn.alias("chosen"))
-    turns = turns.unionByName(rejected.select(conv_id, turn.alias("rejected")), allowMissingColumns=True)
-    pairs = turns.where(conv_id.isNotNull()).groupBy("conv_id").agg(in_order("chosen"), in_order("rejected"))
-    agree = F.array_append(F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other)), False)
-    shared = F.col("shared_turns")
-    return pairs.withColumn("shared_turns", (F.array_position(agree, False) - 1).cast("int")).select(
-        "conv_id",
-        shared,
+        return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn"))))["message"].alias(side)
+
+    def last_reply(side: str) -> Column:
+        replies = F.transform(side, lambda turn, place: F.when(turn["role"] == trained_role, first + place))
+        return F.array_max(replies).alias(f"last_{side}")
+
+    agree = F.array_append(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), False)
+    shared = (first + F.array_position(agree, False) - 1).alias("shared_turns")
+    return turns.groupBy("conv_id", first).agg(*map(in_order, SIDES)).select("*", shared, *map(last_reply, SIDES))
+
+
+def _compare_long_sides(turns: DataFrame, conversations: int, trained_role: str, turns_per_row: int) -> DataFrame:
+    """As :func:`_compare_sides`, for pairs of several rows. Their turns are numbered by a sort across tasks."""
+    numbered = number_rows(turns.distinct(), ["conv_id", "side"], ["turn"], "place")
+    numbered = numbered.withColumn("first_turn", F.col("place") - F.col("place") % turns_per_row)
+    rows, shared = stage(_compare_sides(numbered, trained_role), "long-pairs"), F.col("shared_turns")
+    divergence = F.min(F.when(shared < F.col("first_turn") + turns_per_row, shared))
+    places = rows.groupBy("conv_id").agg(
+        F.coalesce(divergence, F.max(shared)).alias("shared_turns"),
+        *(F.max(f"last_{side}").alias(f"last_{side}") for side in SIDES),
+    )
+    return rows.select("conv_id", "first_turn", *SIDES).join(broadcast_if_few(places, conversations), "conv_id", "left")
+
+
+def split_at_divergence(
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, turns_per_row: int = TURNS_PER_ROW
+) -> DataFrame:
+    """Per ``conv_id``, the turns that both sides begin with as ``prompt``, and what is left of either side."""
+    sides = (_sortable_turns(rows, side, template.missing_role) for rows, side in zip((chosen, rejected), SIDES))
+    turns = DataFrame.union(*sides)
+    long_ids = stage(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_row), "long-conversations")
+    count = long_ids.count()
+    short, long = (turns.join(broadcast_if_few(long_ids, count), "conv_id", how) for how in ("anti", "semi"))
+    pairs = _compare_sides(short.withColumn("first_turn", F.lit(0).cast("bigint")), template.trained_role)
+    if count:
+        pairs = pairs.unionByName(_compare_long_sides(long, count, template.trained_role, turns_per_row))
+
+    replies = [F.coalesce(F.col(f"last_{side}") >= F.col("shared_turns"), F.lit(False)) for side in SIDES]
+    shared = F.least(F.greatest(F.col("shared_turns") - F.col("first_turn"), F.lit(0)), F.size("chosen")).cast("int")
+    return pairs.withColumn("usable", replies[0] & replies[1]).select(
+        *HEADER,
         F.slice("chosen", 1, shared).alias("prompt"),
-        *(F.slice(side, shared + 1, F.size(side)).alias(side) for side in PARTS[1:]),
+        *(F.slice(side, shared + 1, F.size(side)).alias(side) for side in SIDES),
     )
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate()
+    chosen: DataFrame,
+    rejected: DataFrame,
+    tokenizer_path: str,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_row: int = TURNS_PER_ROW,
 ) -> DataFrame:
-    """Pair two tables of turns (conv_id, turn, role, text) by ``conv_id``, in one shuffle. One row per pair.
+    """Pair two tables of turns (conv_id, turn, role, text) by ``conv_id``. An ordinary pair is shuffled once.
 
     The ``shared_turns`` that both conversations begin with, equal in role and text, are rendered once as ``prompt``.
     The rest of each is its completion. All three come as text and as ids, and the completions with a loss mask.
     A pair is ``usable`` if both masks hold a 1, which excludes equal conversations and those that lack a side.
 
+    A row holds up to ``turns_per_row`` turns of either side, from ``first_turn`` on. A longer pair has several rows,
+    whose texts, ids and masks join up in that order, so nothing is truncated and no task holds all of it.
+
     Turns go by number, null last, then by role and text. A repeated row counts once. A null text is empty and a
-    null role is the template's ``missing_role``. Rows without a ``conv_id`` and other columns are ignored. Nothing
-    is truncated, so a pair has to fit in one row.
+    null role is the template's ``missing_role``. Rows without a ``conv_id`` and other columns are ignored, and no
+    turns give no rows.
     """
+    limit_batches(chosen.sparkSession)
     tokenizer = SharedTokenizer(chosen.sparkSession, tokenizer_path)
 
     def format_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer.encoder(specials_as_text=True)
         for batch in batches:
             for run in runs(sum(_text_bytes(batch[part]) for part in PARTS), ENCODE_BYTES):
-                columns = {name: batch[name][run] for name in ("conv_id", "shared_turns")}
+                columns = {name: batch[name][run] for name in HEADER}
                 for part in PARTS:
                     ids, mask = template.encode(batch[part][run], encoder, tokenizer.size)
                     columns |= {part: template.render(batch[part][run]), f"{part}_ids": ids, f"{part}_mask": mask}
                 yield pa.record_batch(columns).drop_columns("prompt_mask")
 
-    pairs = split_at_divergence(chosen, rejected, template.missing_role).mapInArrow(format_pairs, PAIR_SCHEMA)
-    return pairs.withColumn("usable", F.array_contains("chosen_mask", 1) & F.array_contains("rejected_mask", 1))
+    return split_at_divergence(chosen, rejected, template, turns_per_row).mapInArrow(format_pairs, PAIR_SCHEMA)
