@@ -1,24 +1,29 @@
 """Exact nearest neighbours of binary codes by multi-index hashing (Norouzi, Punjani and Fleet, 2014).
 
 Spark deals the codes into shards and the queries into blocks, both of bounded size. A task indexes one shard and
-searches it for one block, and a window merges the shards' answers.
+searches it for one block, and a window merges the shards' answers. The shards are searched in growing waves. The
+k-th neighbour so far limits the radius in the next wave, so the answers to merge grow with the logarithm of the
+number of shards.
 """
 
 import math
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from matchlens.llm.batches import as_binary, offsets_of, ranges, raw_values, runs
 from matchlens.workspace import stage
 
 CODES_PER_SHARD = 1_000_000
-QUERIES_PER_BLOCK = 20_000
+QUERIES_PER_BLOCK = 200_000
 CANDIDATES_AT_ONCE = 1 << 19
+WAVE_GROWTH = 8
+_FINDS = "query_id bigint, vec_id bigint, distance bigint"
 
 
 def sign_codes(vectors: DataFrame) -> DataFrame:
@@ -55,12 +60,16 @@ class MultiIndex:
             keys = _segment_keys(codes, segment)
             self._tables.append((np.argsort(keys), offsets_of(np.bincount(keys, minlength=1 << len(segment)))))
 
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distances and rows of up to ``k`` nearest codes for each query. Earlier rows win ties."""
+    def search(self, queries: np.ndarray, k: int, limits: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The distances and rows of up to ``k`` nearest codes for each query. Earlier rows win ties.
+
+        A query looks no further than its limit. The places that it cannot fill get a distance beyond that.
+        """
+        limits = np.full(len(queries), self._bits) if limits is None else limits
         size, words = len(self._words), _as_words(queries)
         keys = [_segment_keys(queries, segment) for segment in self._segments]
         # A neighbour is held as distance * size + row. The first entries stand beyond every real one.
-        best = np.tile((self._bits + 1) * size + np.arange(min(k, size)), (len(queries), 1))
+        best = (limits[:, None] + 1) * size + np.arange(min(k, size))
         pending = np.arange(len(queries))
         for covered in count():
             radius, table = divmod(covered, len(self._tables))
@@ -74,7 +83,7 @@ class MultiIndex:
                     asker, row = np.repeat(askers[part], sizes[part]), rows[ranges(starts[part], sizes[part])]
                     distance = np.bitwise_count(words[asker] ^ self._words[row]).sum(axis=1, dtype=np.int64)
                     _keep_best(best, asker, distance * size + row)
-            pending = pending[best[pending, -1] // size > covered]
+            pending = pending[np.minimum(best[pending, -1] // size, limits[pending]) > covered]
             if not len(pending):
                 return np.divmod(best, size)
 
@@ -105,6 +114,7 @@ def _code_matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, width: int) -> pa.Table:
+    """Each query's ``k`` nearest codes, without those that rank behind its (``last_distance``, ``last_id``)."""
     if not len(shard) or not len(block):
         return pa.table(dict.fromkeys(["query_id", "vec_id", "distance"], pa.array([], pa.int64())))
     shard = shard.sort_by([("code", "ascending"), ("vec_id", "ascending")])
@@ -113,14 +123,31 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, width: int) -> pa.Ta
     useful = np.flatnonzero(np.append(np.ones(min(k, len(ids)), bool), (codes[k:] != codes[:-k]).any(axis=1)))
     useful = useful[np.argsort(ids[useful])]
     queries, which = np.unique(_code_matrix(block["code"], width), axis=0, return_inverse=True)
-    distances, rows = MultiIndex(codes[useful]).search(queries, k)
-    return pa.table(
-        {
-            "query_id": np.repeat(block["vec_id"].to_numpy(), rows.shape[1]),
-            "vec_id": ids[useful][rows[which]].ravel(),
-            "distance": distances[which].ravel(),
-        }
-    )
+    last_distance, last_id = (block[name].to_numpy()[:, None] for name in ("last_distance", "last_id"))
+    limits = np.zeros(len(queries), np.int64)
+    np.maximum.at(limits, which, last_distance.ravel())
+    distances, rows = MultiIndex(codes[useful]).search(queries, k, limits)
+    distances, found = distances[which], ids[useful][rows[which]]
+    ahead = np.nonzero((distances < last_distance) | ((distances == last_distance) & (found <= last_id)))
+    return pa.table({"query_id": block["vec_id"].take(ahead[0]), "vec_id": found[ahead], "distance": distances[ahead]})
+
+
+def _waves(shards: int) -> Iterator[range]:
+    """Runs of shards, each of which multiplies the number searched so far by :data:`WAVE_GROWTH`."""
+    wave = range(0)
+    while wave.stop < shards:
+        wave = range(wave.stop, min(shards, WAVE_GROWTH * max(wave.stop, 1)))
+        yield wave
+
+
+def _tiles(codes: DataFrame, queries: DataFrame, wave: range, blocks: int) -> Iterator[GroupedData]:
+    """The codes and the queries, copied so that each ``shard`` of the wave meets each ``block`` in its own task."""
+    codes = codes.where(F.col("shard").between(wave[0], wave[-1]))
+    tile = ((F.col("shard") - wave.start) * blocks + F.col("block")).cast("int")
+    for rows, other, numbers in ((codes, "block", range(blocks)), (queries, "shard", wave)):
+        copied = rows.withColumn(other, F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))))
+        tiled = copied.withColumn("tile", tile).drop("shard", "block")
+        yield tiled.repartitionById(len(wave) * blocks, "tile").groupBy("tile")
 
 
 def _one_code_per_id(codes: DataFrame) -> DataFrame:
@@ -145,18 +172,21 @@ def nearest_codes(
     sizes = F.count("*"), F.coalesce(F.max(F.octet_length("code")), F.lit(1))
     (n_codes, code_bytes), (n_queries, query_bytes) = codes.agg(*sizes).first(), queries.agg(*sizes).first()
     side = math.ceil(math.sqrt(2 * codes.sparkSession.sparkContext.defaultParallelism))
-    parts = {"shard": max(side, -(-n_codes // codes_per_shard)), "block": max(side, -(-n_queries // queries_per_block))}
-
-    def dealt(rows: DataFrame, into: str, copied_to: str):
-        rows = rows.withColumn(into, F.pmod(F.hash("vec_id"), F.lit(parts[into])))
-        rows = rows.withColumn(copied_to, F.explode(F.sequence(F.lit(0), F.lit(parts[copied_to] - 1))))
-        return rows.repartition(parts["shard"] * parts["block"], *parts).groupBy(*parts)
+    shards, blocks = max(side, -(-n_codes // codes_per_shard)), max(side, -(-n_queries // queries_per_block))
+    codes = codes.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
+    queries = queries.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
+    width = max(code_bytes, query_bytes)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k + 1, max(code_bytes, query_bytes))
+        return _search_shard(shard, block, k + 1, width)
 
-    tiles = dealt(codes, "shard", "block").cogroup(dealt(queries, "block", "shard"))
-    found = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, distance bigint")
+    unlimited = {"last_distance": 8 * width, "last_id": np.iinfo(np.int64).max}
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    ranked = found.where(F.col("query_id") != F.col("vec_id")).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "distance")
+    best = codes.sparkSession.createDataFrame([], f"{_FINDS}, rank int").limit(0)
+    for wave in _waves(shards):
+        best = stage(best, "nearest") if wave.start else best
+        lasts = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "last_id", "last_distance")
+        indexed, asked = _tiles(codes, queries.join(lasts, "vec_id", "left").fillna(unlimited), wave, blocks)
+        found = indexed.cogroup(asked).applyInArrow(search, _FINDS).where(F.col("query_id") != F.col("vec_id"))
+        best = found.union(best.drop("rank")).withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", "distance")

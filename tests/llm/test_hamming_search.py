@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from matchlens.llm import hamming_search, jobs, jobs_sql
 from matchlens.llm.hamming_search import MultiIndex, nearest_codes, sign_codes
 from tests.llm.corpus import bag, run_sql
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.mark.parametrize("size, width, k", [(1, 8, 3), (5, 1, 5), (400, 1, 7), (3000, 8, 10), (300, 33, 4)])
@@ -35,7 +35,19 @@ def test_the_search_stops_once_close_neighbours_are_covered(monkeypatch):
     assert (distances == 3).all() and sum(verified) < 200
 
 
-def test_odd_codes_across_many_shards(spark):
+def test_a_limit_loses_nothing_within_it():
+    draw = np.random.default_rng(2)
+    codes, limits = draw.integers(256, size=(2000, 4), dtype=np.uint8), draw.integers(12, size=200)
+    index, queries = MultiIndex(codes), ~codes[:200]
+    (distances, rows), (limited, limited_rows) = index.search(queries, 6), index.search(queries, 6, limits)
+    within = distances <= limits[:, None]
+    assert 0 < within.mean() < 1 and (within == (limited <= limits[:, None])).all()
+    assert (limited_rows[within] == rows[within]).all()
+
+
+@pytest.mark.parametrize("wave_growth", [2, 8])
+def test_odd_codes_across_many_shards(spark, monkeypatch, wave_growth):
+    monkeypatch.setattr(hamming_search, "WAVE_GROWTH", wave_growth)
     draw = random.Random(1)
     codes = {number: b"hot" if number % 3 == 0 else draw.randbytes(3) for number in range(-5, 300)} | {300: b"h"}
     rows = [*codes.items(), (7, codes[7]), (8, b"\xff\xff\xff"), (None, b"hot"), (310, None), (320, b"")]
@@ -55,6 +67,12 @@ def test_few_or_no_codes(spark):
     assert nearest_codes(two.limit(0), two).count() == nearest_codes(two, two.limit(0)).count() == 0
 
 
+def test_tiles_are_not_shuffled_again_for_the_search(spark):
+    codes = spark.createDataFrame([(1, b"a"), (2, b"b")], "vec_id bigint, code binary")
+    plan = physical_plan(nearest_codes(codes, codes))
+    assert plan[plan.index("CoGroups") :].count("Exchange") == 2
+
+
 def test_sign_codes(spark):
     rows = [(1, [1.0, -1.0, 0.0, None, float("nan"), 2.0, 0.0, 0.0, 3.0]), (2, None), (3, []), (4, [0.5])]
     codes = sign_codes(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").coalesce(1))
