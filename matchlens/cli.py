@@ -66,7 +66,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     def read(path: str) -> DataFrame:
         if args.format == "parquet":
             return spark.read.schema(SCHEMAS["normal_documents"]).parquet(path)
-        return read_training_documents(spark, path, multi_line=False if args.format == "jsonl" else None)
+        return read_training_documents(spark, path, multi_line={"jsonl": False, "json-value": True}.get(args.format))
 
     candidates = tuning.draw_candidates(args.candidates)
     return training.train_from_documents(read(args.normal), read(args.banned), args.output, candidates)
@@ -118,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", _train, "tune, evaluate and save a detector", reads_tables=False)
     train.add_argument("--normal", required=True, help="documents of normal players")
     train.add_argument("--banned", required=True, help="documents of banned players")
-    train.add_argument("--format", choices=("json", "jsonl", "parquet"), default="json")
+    train.add_argument("--format", choices=("json", "json-value", "jsonl", "parquet"), default="json")
     train.add_argument("--candidates", type=int, default=tuning.CANDIDATES, help="grid points to try")
     train.add_argument("--output", required=True, help="new folder for the model and its evaluation")
 

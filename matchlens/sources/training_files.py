@@ -2,27 +2,29 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlens.functions.json_text import WHITE_SPACE, parse_as_list, parse_whole
 from matchlens.functions.values import with_costly_column
 from matchlens.operators.ordering import number_rows
 from matchlens.schema import STATISTICS, participant_type
+from matchlens.sources.json_parts import CONTINUED, read_json_parts
 from matchlens.workspace import stage
 
 log = logging.getLogger(__name__)
 
 COHORTS = ("normal", "banned")
 ITEMS_PER_ROW = 1000
+MAX_WHOLE_BYTES = 16 << 20
 DOCUMENT_TYPE = f"struct<participants: array<{participant_type()}>>"
 
 
-def parse_training_files(files: DataFrame) -> DataFrame:
+def parse_training_files(files: DataFrame, document_type: str = DOCUMENT_TYPE) -> DataFrame:
     """Replace ``content``, one document or an array of them, by ``documents``: null if it does not parse."""
-    many = parse_whole("content", f"array<{DOCUMENT_TYPE}>")
+    many = parse_whole("content", f"array<{document_type}>")
     is_array = F.btrim("content", F.lit(WHITE_SPACE)).startswith("[")
-    documents = F.when(is_array, many).otherwise(parse_as_list("content", DOCUMENT_TYPE))
+    documents = F.when(is_array, many).otherwise(parse_as_list("content", document_type))
     return with_costly_column(files, "documents", documents).drop("content")
 
 
@@ -42,18 +44,64 @@ def documents_in_files(files: DataFrame) -> DataFrame:
 
     parts = F.transform(F.sequence(F.lit(0), F.array_size(items), F.lit(ITEMS_PER_ROW)), part)
     rows = stage(documents.select(*kept, "is_broken", "doc_pos", F.inline_outer(parts)), "training-files")
-    broken, example = rows.where("is_broken").agg(F.count("*"), F.min("file_id")).first()
+    _report_broken(rows.where("is_broken"))
+    return rows.where(F.col("first_pos").isNotNull()).drop("is_broken")
+
+
+def _report_broken(files: DataFrame) -> None:
+    broken, example = files.agg(F.count("*"), F.min("file_id")).first()
     if broken:
         log.warning("Skipped %d training files that do not parse, such as %s", broken, example)
-    return rows.where(F.col("first_pos").isNotNull()).drop("is_broken")
+
+
+def _documents_in_large_files(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`documents_in_files` for the files of over :data:`MAX_WHOLE_BYTES`, none of which is ever whole."""
+    parts = read_json_parts(spark, path, MAX_WHOLE_BYTES, filler=f'{{"playerId":"{CONTINUED}"}}')
+    lists = ", ".join(f"{name}: array<{participant_type()}>" for name in ("participants", CONTINUED))
+    parsed = stage(parse_training_files(parts, f"struct<{lists}>"), "training-parts")
+    places = stage(_places_of_parts(parsed), "training-places")
+    _report_broken(places.where(F.col("is_broken") & (F.col("part_no") == 0)))
+
+    placed = parsed.hint("merge").join(places.where(~F.col("is_broken")), ["file_id", "part_no"])
+    own, rest = F.col("document.participants"), F.when(F.col("in_participants"), F.col("document")[CONTINUED])
+    return placed.select("*", F.posexplode("documents").alias("doc_no", "document")).select(
+        "file_id",
+        (F.col("documents_before") + F.col("doc_no")).cast("int").alias("doc_pos"),
+        F.when(own.isNull(), F.col("items_before")).otherwise(0).cast("int").alias("first_pos"),
+        F.filter(F.coalesce(own, rest), lambda item: ~item["playerId"].eqNullSafe(CONTINUED)).alias("participants"),
+    )
+
+
+def _places_of_parts(parsed: DataFrame) -> DataFrame:
+    """Where each part begins: after how many documents, whether ``in_participants``, and after how many of those."""
+
+    def items_up_to_cut(name: str) -> Column:
+        items = F.try_element_at("documents", F.lit(-1))[name]
+        return F.when(F.try_element_at(items, F.lit(-1))["playerId"] == CONTINUED, F.array_size(items) - 1)
+
+    ends = {"begun": items_up_to_cut("participants"), "passed_on": items_up_to_cut(CONTINUED)}
+    parts = parsed.withColumns({**ends, "finished": F.array_size("documents") - 1}).drop("documents")
+    file = Window.partitionBy("file_id")
+    before = file.orderBy("part_no").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("items", F.coalesce(F.sum(F.coalesce("begun", "passed_on")).over(before), F.lit(0)))
+    # A part that lies wholly within a list only passes it on. The latest other part tells which list that is.
+    origin = F.last(F.when(F.col("passed_on").isNull(), F.struct("begun", "items")), ignorenulls=True).over(before)
+    return parts.select(
+        "file_id",
+        "part_no",
+        F.bool_or(F.col("finished").isNull()).over(file).alias("is_broken"),
+        F.coalesce(F.sum("finished").over(before), F.lit(0)).alias("documents_before"),
+        origin["begun"].isNotNull().alias("in_participants"),
+        (F.col("items") - origin["items"]).alias("items_before"),
+    )
 
 
 def read_training_documents(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """The documents in a file or folder, with ``doc_id`` and ``participants``, ready for the trainer.
 
-    With ``multi_line`` each file is one JSON value, which one task has to read whole. Otherwise the files are
-    JSON Lines as :func:`write_training_documents` writes them, and are split freely. By default they count as JSON
-    Lines if every line is an object.
+    With ``multi_line`` each file is one JSON value, and a large one is cut into parts for many tasks to parse.
+    Otherwise the files are JSON Lines as :func:`write_training_documents` writes them. By default they count as JSON
+    Lines if every line is an object; only that test and JSON Lines need each line to fit one task.
     """
     if multi_line is None:
         lines, line = spark.read.text(path, recursiveFileLookup=True), F.btrim("value", F.lit(WHITE_SPACE))
@@ -61,9 +109,14 @@ def read_training_documents(spark: SparkSession, path: str, multi_line: bool | N
     if not multi_line:
         return _read_lines(spark, path)
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    files = files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("content"))
+    is_large = F.col("_metadata.file_size") > MAX_WHOLE_BYTES
+    small = files.where(~is_large).select("_metadata.file_path", "value").toDF("file_id", "content")
+    documents = documents_in_files(small)
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    if not listing.where(is_large).isEmpty():
+        documents = documents.unionByName(_documents_in_large_files(spark, path))
     doc_id = F.concat_ws("#", "file_id", "doc_pos").alias("doc_id")
-    return documents_in_files(files).select(doc_id, "first_pos", "participants").repartition("doc_id", "first_pos")
+    return documents.select(doc_id, "first_pos", "participants").repartition("doc_id", "first_pos")
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
