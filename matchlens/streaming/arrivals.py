@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchlens.operators.joins import prefilter
+from matchlens.operators.joins import MAX_BROADCAST_KEYS, prefilter
 from matchlens.sources.commits import AppendTable
 from matchlens.sources.seen import SeenKeys
 from matchlens.sources.tables import SCHEMAS
+from matchlens.workspace import checkpoint
 
 FILES_PER_BATCH = 1000
 DELIVERIES = 3
@@ -35,6 +36,24 @@ def ids_seen_before(batch: DataFrame, written: AppendTable, key: str) -> DataFra
     return prefilter(ids.where(F.col(key).between(first, last)), batch, key).distinct()
 
 
+def with_arrival(rows: DataFrame) -> DataFrame:
+    """Add ``arrival`` to rows that are read from files. It tells the copies of a row apart."""
+    return rows.withColumn("arrival", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
+def without_repeats(batch: DataFrame, written: AppendTable, key: str) -> DataFrame:
+    """One ``arrival`` of each id that ``written`` lacks.
+
+    The repeats are found among the ids alone. The rows are shuffled only if there are too many repeats to broadcast.
+    """
+    ids = checkpoint(batch.select(key, "arrival"))
+    firsts = ids.groupBy(key).agg(F.min("arrival").alias("arrival"))
+    fresh = firsts.join(ids_seen_before(ids, written, key), key, "left_anti")
+    repeats = checkpoint(ids.join(fresh, ids.columns, "left_anti"))
+    strategy = "broadcast" if repeats.count() <= MAX_BROADCAST_KEYS else "merge"
+    return batch.join(repeats.hint(strategy), ids.columns, "left_anti")
+
+
 def drain(job: DataStreamWriter, progress: str) -> None:
     """Process all that has arrived and stop. The next call resumes from what was saved in ``progress``."""
     query = job.option("checkpointLocation", progress).trigger(availableNow=True).start()

@@ -10,7 +10,7 @@ from matchlens.operators.scoring import Scorer, score_rows
 from matchlens.sources.commits import AppendTable
 from matchlens.sources.matches import keep_active_squad, parse_matches, participant_rows
 from matchlens.sources.responses import is_usable
-from matchlens.streaming.arrivals import ids_seen_before
+from matchlens.streaming.arrivals import with_arrival, without_repeats
 
 SCORE_SCHEMA = (
     "response_id bigint, item_pos int, match_id string, platform string, playerId string, "
@@ -19,17 +19,15 @@ SCORE_SCHEMA = (
 
 
 def score_matches(responses: DataFrame, models: Mapping[str, Scorer], scores: AppendTable) -> DataStreamWriter:
-    """Append probabilities and tiers for the active squad participants of each new usable response."""
+    """Append probabilities and tiers for the active squad participants of each new usable response.
+
+    ``responses`` is a stream of files. Repeats are dropped before any body is parsed.
+    """
     columns = ("response_id", "match_id", "platform")
 
     def score(batch: DataFrame, _: int) -> None:
-        fresh = (
-            keep_active_squad(parse_matches(batch).where(is_usable()))
-            .select(*columns, "participants")
-            .dropDuplicates(["response_id"])
-            .join(ids_seen_before(batch, scores, "response_id"), "response_id", "left_anti")
-        )
+        fresh = keep_active_squad(parse_matches(without_repeats(batch, scores, "response_id")).where(is_usable()))
         scored = score_rows(participant_rows(fresh, *columns), models)
         scores.append(scored.withColumns({f"{model}_tier": risk_tier(probability_of(model)) for model in models}))
 
-    return responses.writeStream.foreachBatch(score)
+    return with_arrival(responses).writeStream.foreachBatch(score)

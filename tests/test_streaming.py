@@ -11,6 +11,7 @@ from matchlens.plans import collection_sql, streams, streams_sql
 from matchlens.sources import seen
 from matchlens.sources.commits import AppendTable
 from matchlens.sources.model_nodes import load_ensembles
+from matchlens.streaming import arrivals
 from matchlens.streaming.risk import RiskBook
 from tests.builders import as_arrow, as_frame, match_body, model_nodes, response, stats
 from tests.odd_tables import odd_tables
@@ -71,6 +72,16 @@ def test_a_table_of_several_files_is_streamed_in_place(spark, odd_dir, tmp_path)
     assert not (tmp_path / "out" / "landing").exists()
 
 
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_repeats_are_dropped_within_and_across_batches(spark, tmp_path, monkeypatch, most_broadcast):
+    monkeypatch.setattr(arrivals, "MAX_BROADCAST_KEYS", most_broadcast)
+    written = AppendTable(spark, str(tmp_path / "out"), "id bigint")
+    written.append(spark.range(3))
+    spark.range(20).selectExpr("id % 6 AS id").write.parquet(str(tmp_path / "in"))
+    batch = arrivals.with_arrival(spark.read.parquet(str(tmp_path / "in")))
+    assert tuples(arrivals.without_repeats(batch, written, "id").select("id")) == [(3,), (4,), (5,)]
+
+
 def test_an_earlier_response_takes_back_what_later_ones_added(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(seen, "MERGE_FROM_COMMITS", 2)
     book = RiskBook(spark, str(tmp_path), load_ensembles(as_frame(spark, "model_nodes", model_nodes()))["forest"])
