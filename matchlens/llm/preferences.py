@@ -78,7 +78,8 @@ def _text_bytes(turns: pa.ListArray) -> np.ndarray:
 def _sortable_turns(turns: DataFrame, side: str, missing_role: str) -> DataFrame:
     message = F.struct(F.coalesce("role", F.lit(missing_role)).alias("role"), text_or_empty()).alias("message")
     turn = F.struct(F.col("turn").isNull().alias("is_last"), F.col("turn").cast("bigint").alias("number"), message)
-    return turns.select(F.col("conv_id").cast("bigint"), F.lit(side).alias("side"), turn.alias("turn")).dropna()
+    conv_id = F.col("conv_id").cast("bigint")
+    return turns.where(conv_id.isNotNull()).select(conv_id, F.lit(side).alias("side"), turn.alias("turn"))
 
 
 def _compare_sides(turns: DataFrame, trained_role: str) -> DataFrame:
