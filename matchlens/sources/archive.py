stream_archive_matches: keep match bodies out of the shuffles

Symptom: The job wrote and read 125.0 MB of shuffle for 0.041 GB of input, three times the size of its tables.
Evidence: Raw bodies crossed two shuffles, 65 MB to pick each match's earliest response and 60 MB to skip stored matches, with a checkpoint between them. Neither step looks at a body.
Fix: Make both choices on rows that hold a body's file position, then copy the chosen bodies from the arriving files through a Bloom filter of bounded size. Its few false hits are removed exactly, by a broadcast only while their count allows.
Effect: at 1 GB of input CPU 327 -> 257 s, shuffle 1.24 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.70 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 304 -> 75 MB; at 6 GB of input CPU 972 -> 689 s, shuffle 7.50 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 4.19 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 675 -> 87 MB; with hot keys, at 1 GB of input CPU 249 -> 340 s, shuffle 1.24 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.70 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 304 -> 75 MB.

@@ -1,6 +1,6 @@
 """The match archive: every collected match document, stored once and never changed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,16 +52,26 @@ class MatchArchive:
         latest = self._keys.read().agg(F.max("run_no")).first()[0] if self._added.commits() else None
         return (latest or 0) + 1
 
-    def add(self, documents: DataFrame, run_no: int, is_batch: bool = False) -> DataFrame:
+    def add(
+        self,
+        documents: DataFrame,
+        run_no: int,
+        is_batch: bool = False,
+        load: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """Store the documents whose match is new, all or none, and return them as stored.
 
         ``documents`` has one row per match. If it has a ``settings`` column, that is stamped on each body.
+        Given ``load``, the rows need no bodies: it gets those of the new matches and returns their whole documents.
         """
+        documents = self.lacking(documents, is_batch)
+        if load is not None:
+            documents = load(documents)
         if "settings" in documents.columns:
             documents = documents.withColumn("body", set_key(F.col("body"), SETTINGS_KEY, F.col("settings")))
         else:
             documents = documents.withColumn("settings", F.lit(None).cast(SETTINGS_TYPE))
-        return self._added.append(self.lacking(documents, is_batch).withColumn("run_no", F.lit(run_no)))
+        return self._added.append(documents.withColumn("run_no", F.lit(run_no)))
 
 
 def read_match_files(spark: SparkSession, folder: str, platform: str) -> DataFrame:

@@ -90,12 +90,14 @@ def thin_out_hot_matches(responses: DataFrame, hot_from: int = HOT_FROM_FETCHES)
     return responses.join(F.broadcast(settled.select("match_id")), "match_id", "left_anti").unionByName(settled)
 
 
-def documents_and_rejects(parsed: DataFrame) -> DataFrame:
-    """Each match's earliest usable response with its raw body, and each rejected response without one."""
-    marked = parsed.withColumns(
-        {"rejected_id": F.when(~is_usable(), F.col("response_id")), "body": F.when(is_usable(), F.col("body"))}
-    )
-    columns = ["usable", "reason", "response_id", "platform", "body"]
+def documents_and_rejects(parsed: DataFrame, content: Sequence[str] = ("body",)) -> DataFrame:
+    """Each match's earliest usable response with its ``content``, and each rejected response without any.
+
+    The content is the raw body, or columns that tell where to find it.
+    """
+    if_usable = {name: F.when(is_usable(), F.col(name)) for name in content}
+    marked = parsed.withColumns({"rejected_id": F.when(~is_usable(), F.col("response_id")), **if_usable})
+    columns = ["usable", "reason", "response_id", "platform", *content]
     return first_per_key(marked, ["match_id", "rejected_id"], fetch_order(), columns).drop("rejected_id")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from matchlens.sources.archive import MatchArchive
 from matchlens.sources.matches import documents_and_rejects, parse_matches
 from matchlens.sources.responses import is_usable, report_unusable
+from matchlens.streaming.arrivals import POSITION, rows_at, with_position
 from matchlens.workspace import checkpoint
 
 
@@ -13,12 +14,17 @@ def archive_matches(responses: DataFrame, archive: MatchArchive) -> DataStreamWr
     """Store each unseen match of a stream of match responses.
 
     The archive itself is the record of what was seen, so a replayed batch finds nothing new.
+
+    ``responses`` is a stream of files. What to store is decided on rows that hold a body's position instead of the
+    body, and the chosen bodies are then copied from the files.
     """
     run_no = archive.next_run_no()
+    columns = ("match_id", "response_id", "platform", "fetched_at", "usable", "reason", *POSITION)
 
     def store(batch: DataFrame, _: int) -> None:
-        fetches = checkpoint(documents_and_rejects(parse_matches(batch, statistics=())))
+        parsed = checkpoint(parse_matches(batch, statistics=()).select(*columns))
+        fetches = checkpoint(documents_and_rejects(parsed, content=POSITION))
         report_unusable(match=fetches)
-        archive.add(fetches.where(is_usable()), run_no, is_batch=True)
+        archive.add(fetches.where(is_usable()), run_no, is_batch=True, load=lambda new: rows_at(batch, new, parsed))
 
-    return responses.writeStream.foreachBatch(store)
+    return with_position(responses).writeStream.foreachBatch(store)

@@ -15,6 +15,8 @@ from matchlens.workspace import checkpoint
 
 FILES_PER_BATCH = 1000
 DELIVERIES = 3
+MAX_BROADCAST_STRAYS = 500_000
+POSITION = ["file_key", "row_index"]
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -54,6 +56,24 @@ def without_repeats(batch: DataFrame, written: AppendTable, key: str) -> DataFra
     return batch.join(repeats.hint(strategy), ids.columns, "left_anti")
 
 
+def with_position(rows: DataFrame) -> DataFrame:
+    """Add the :data:`POSITION` columns to rows that are read from files. They find a row again without any id."""
+    return rows.select("*", F.xxhash64("_metadata.file_path").alias("file_key"), "_metadata.row_index")
+
+
+def rows_at(batch: DataFrame, wanted: DataFrame, positions: DataFrame) -> DataFrame:
+    """The rows of the batch at the ``wanted`` ones of all its ``positions``.
+
+    A filter of bounded size drops nearly all other rows where they are read. The few strays that it lets pass are
+    found among the positions alone, since every pass over a stream's batch reads all its columns. The rows are
+    shuffled only if there are too many strays to broadcast.
+    """
+    wanted = checkpoint(wanted.select(POSITION))
+    strays = checkpoint(prefilter(positions.select(POSITION), wanted, *POSITION).join(wanted, POSITION, "left_anti"))
+    strategy = "broadcast" if strays.count() <= MAX_BROADCAST_STRAYS else "merge"
+    return prefilter(batch, wanted, *POSITION).join(strays.hint(strategy), POSITION, "left_anti")
+
+
 def drain(job: DataStreamWriter, progress: str) -> None:
     """Process all that has arrived and stop. The next call resumes from what was saved in ``progress``."""
     query = job.option("checkpointLocation", progress).trigger(availableNow=True).start()
